@@ -221,8 +221,11 @@ def _seller_pages(pages: DataFrame) -> DataFrame:
 def _seller_last_pages(parsed: DataFrame) -> DataFrame:
     """Per store, the last page the reader must read: the first that does not lead on."""
     leads_on = parsed.where(F.col("_ok") & (F.col("_total_pages") > F.col("page") + 1))
-    return (first_missing_page(leads_on.withColumnRenamed("store_id", "entity_id"))
-            .withColumnRenamed("entity_id", "store_id"))
+    stops = (first_missing_page(leads_on.withColumnRenamed("store_id", "entity_id"))
+             .withColumnRenamed("entity_id", "store_id"))
+    stores = parsed.select("store_id").distinct()
+    return (stores.join(stops, "store_id", "left")
+                  .select("store_id", F.coalesce("stop_page", F.lit(0)).alias("stop_page")))
 
 
 def _seller_failures(parsed: DataFrame, last: DataFrame) -> DataFrame:
@@ -273,3 +276,137 @@ def failed_stores(pages: DataFrame) -> DataFrame:
     parsed = _seller_pages(pages)
     seller = _seller_failures(parsed, _seller_last_pages(parsed))
     return listing.unionByName(seller)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _latest_sql(feed: str) -> str:
+    return f"""SELECT * FROM feed_pages WHERE feed = '{feed}'
+    QUALIFY row_number() OVER (PARTITION BY entity_id, page ORDER BY fetched_at DESC, fetch_id DESC) = 1"""
+
+
+def _stop_sql(pages: str, key: str) -> str:
+    """Smallest page >= 0 missing from ``pages`` per key, as rows (key, stop)."""
+    return f"""SELECT {key}, min(page) AS stop FROM (
+        SELECT {key}, page + 1 AS page FROM {pages} UNION SELECT {key}, 0 FROM {pages}
+        EXCEPT SELECT {key}, page FROM {pages}) GROUP BY {key}"""
+
+
+INGEST_PRODUCT_REVIEWS_SQL = f"""
+WITH latest AS ({_latest_sql(PRODUCT_FEED)}),
+usable AS (
+    SELECT entity_id AS product_id, page, json_extract(body, '$.result.productReviews.content') AS content
+    FROM latest
+    WHERE json_valid(body) AND json_type(body, '$.result.productReviews.content') = 'ARRAY'
+      AND json_array_length(body, '$.result.productReviews.content') > 0),
+stops AS ({_stop_sql('usable', 'product_id')}),
+kept AS (SELECT u.* FROM usable u JOIN stops s USING (product_id) WHERE u.page < s.stop),
+items AS (SELECT product_id, page, i AS pos, json_extract(content, '$[' || i || ']') AS e
+          FROM (SELECT *, unnest(range(json_array_length(content)::BIGINT)) AS i FROM kept))
+SELECT product_id, page, pos::INTEGER AS pos,
+       json_extract(e, '$.id')::BIGINT AS review_id,
+       CASE WHEN json_exists(e, '$.commentDateISOtype') THEN json_extract_string(e, '$.commentDateISOtype')
+            ELSE '' END AS comment_date,
+       CASE WHEN json_type(e, '$.rate') IN ('UBIGINT', 'BIGINT') THEN json_extract(e, '$.rate')::INTEGER
+            WHEN json_type(e, '$.rate') = 'DOUBLE' AND json_extract(e, '$.rate')::DOUBLE
+                 = floor(json_extract(e, '$.rate')::DOUBLE) THEN json_extract(e, '$.rate')::DOUBLE::INTEGER
+       END AS rate,
+       coalesce(json_extract_string(e, '$.comment'), '') AS comment,
+       CASE WHEN json_exists(e, '$.sellerName') THEN json_extract_string(e, '$.sellerName') ELSE '' END
+           AS seller_name
+FROM items
+"""
+
+INGEST_STORE_LISTINGS_SQL = f"""
+WITH latest AS ({_latest_sql(LISTING_FEED)}),
+not_end AS (
+    SELECT entity_id AS store_id, page, status, body FROM latest
+    WHERE NOT regexp_full_match(body, '\\s*(\\[\\s*\\]|\\{{\\s*\\}})\\s*')),
+stops AS ({_stop_sql('not_end', 'store_id')}),
+read_pages AS (SELECT n.* FROM not_end n JOIN stops s USING (store_id) WHERE n.page < s.stop),
+failed AS (SELECT DISTINCT store_id FROM read_pages
+           WHERE status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'ARRAY'),
+good AS (SELECT * FROM read_pages WHERE store_id NOT IN (SELECT store_id FROM failed)),
+items AS (SELECT store_id, page, i AS pos, json_extract(body, '$[' || i || ']') AS e
+          FROM (SELECT *, unnest(range(json_array_length(body)::BIGINT)) AS i FROM good))
+SELECT store_id, page, pos::INTEGER AS pos, json_extract(e, '$.id')::BIGINT AS id,
+       json_extract_string(e, '$.brand') AS brand, json_extract_string(e, '$.title') AS title,
+       json_extract(e, '$.price.current')::DOUBLE AS current,
+       json_extract(e, '$.rating.total')::BIGINT AS total_rating,
+       printf('%.2f', json_extract(e, '$.rating.average')::DOUBLE)::DECIMAL(3,2) AS average_rating,
+       '{SITE_ORIGIN}' || json_extract_string(e, '$.link') AS link
+FROM items
+WHERE json_extract_string(e, '$.rating.total') IS NOT NULL
+  AND json_extract_string(e, '$.rating.average') IS NOT NULL
+  AND json_extract(e, '$.rating.total')::BIGINT > 1
+"""
+
+_SELLER_PARSED_SQL = f"""
+latest AS ({_latest_sql(SELLER_FEED)}),
+parsed AS (
+    SELECT entity_id AS store_id, page, status, body, (status = 200 AND json_valid(body)) AS ok,
+           CASE WHEN status = 200 AND json_valid(body)
+                THEN coalesce(json_extract(body, '$.sellerReviews.totalPages')::BIGINT, 0) END AS total_pages
+    FROM latest),
+leads AS (SELECT store_id, page FROM parsed WHERE ok AND total_pages > page + 1),
+lead_stops AS ({_stop_sql('leads', 'store_id')}),
+last_pages AS (
+    SELECT s.store_id, coalesce(l.stop, 0) AS stop
+    FROM (SELECT DISTINCT store_id FROM parsed) s LEFT JOIN lead_stops l USING (store_id)),
+seller_failed AS (
+    SELECT l.store_id, l.stop AS page,
+           CASE WHEN p.store_id IS NULL THEN 'missing' WHEN p.status <> 200 THEN 'status'
+                WHEN NOT p.ok THEN 'unparsable' END AS reason
+    FROM last_pages l LEFT JOIN parsed p ON p.store_id = l.store_id AND p.page = l.stop
+    WHERE p.store_id IS NULL OR NOT p.ok)"""
+
+INGEST_SELLER_REVIEWS_SQL = f"""
+WITH {_SELLER_PARSED_SQL},
+read_pages AS (
+    SELECT p.* FROM parsed p JOIN last_pages l USING (store_id)
+    WHERE p.page <= l.stop AND p.store_id NOT IN (SELECT store_id FROM seller_failed)),
+items AS (
+    SELECT store_id, page, unnest(range(coalesce(json_array_length(body, '$.sellerReviews.content'), 0)::BIGINT))
+               AS pos, body
+    FROM read_pages),
+elems AS (SELECT store_id, page, pos, json_extract(body, '$.sellerReviews.content[' || pos || ']') AS e FROM items),
+typed AS (
+    SELECT store_id, page, pos, json_extract(e, '$.id')::BIGINT AS review_id,
+           json_extract(e, '$.creationDate')::BIGINT AS creation_ms,
+           from_json(json_extract(e, '$.ratings'),
+                     '[{{"voteType": "VARCHAR", "vote": {{"rate": "INTEGER"}}}}]') AS ratings,
+           json_extract_string(e, '$.comment') AS comment
+    FROM elems)
+SELECT store_id, page, pos::INTEGER AS pos, review_id, creation_ms,
+       CAST(make_timestamp(creation_ms * 1000) + INTERVAL 3 HOUR AS DATE) AS review_date,
+       list_filter(ratings, lambda x: x.voteType = 'SELLER')[1].vote.rate AS seller_rate,
+       list_filter(ratings, lambda x: x.voteType = 'CARGO')[1].vote.rate AS cargo_rate,
+       comment
+FROM typed
+"""
+
+FEED_PAGE_REJECTS_SQL = """
+WITH latest AS (
+    SELECT * FROM feed_pages
+    QUALIFY row_number() OVER (PARTITION BY feed, entity_id, page ORDER BY fetched_at DESC, fetch_id DESC) = 1)
+SELECT fetch_id, feed, entity_id, page, status,
+       CASE WHEN status <> 200 THEN 'status' ELSE 'unparsable' END AS reason
+FROM latest WHERE status <> 200 OR NOT json_valid(body)
+"""
+
+FAILED_STORES_SQL = f"""
+WITH {_SELLER_PARSED_SQL},
+listing_latest AS ({_latest_sql(LISTING_FEED)}),
+not_end AS (
+    SELECT entity_id AS store_id, page, status, body FROM listing_latest
+    WHERE NOT regexp_full_match(body, '\\s*(\\[\\s*\\]|\\{{\\s*\\}})\\s*')),
+stops AS ({_stop_sql('not_end', 'store_id')}),
+read_pages AS (SELECT n.* FROM not_end n JOIN stops s USING (store_id) WHERE n.page < s.stop),
+bad AS (SELECT store_id, page, CASE WHEN status <> 200 THEN 'status' ELSE 'unparsable' END AS reason
+        FROM read_pages WHERE status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'ARRAY'),
+listing_failed AS (SELECT store_id, arg_min(page, page) AS page, arg_min(reason, page) AS reason
+                   FROM bad GROUP BY store_id)
+SELECT '{LISTING_FEED}' AS feed, store_id, page::INTEGER AS page, reason FROM listing_failed
+UNION ALL
+SELECT '{SELLER_FEED}' AS feed, store_id, page::INTEGER AS page, reason FROM seller_failed
+"""
