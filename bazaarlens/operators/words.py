@@ -129,3 +129,90 @@ def approx_heavy_hitters(tokens: DataFrame, capacity: int = SKETCH_CAPACITY,
     return (words.join(F.broadcast(total), "_one")
                  .where(F.col("est_occurrences") >= F.col("_total") * F.lit(share))
                  .select("word", F.col("est_occurrences").cast("bigint")))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _sql_list(words) -> str:
+    return "(" + ", ".join(f"'{w}'" for w in words) + ")"
+
+
+def tokens_sql(source: str, key: str, removed=REMOVED_WORDS, carry: str = "") -> str:
+    """DuckDB tokens of ``source`` (a relation with ``key`` columns and ``comment``).
+
+    DuckDB lowercases İ to a plain i, so it is first spelled as i plus U+0307.
+    """
+    from bazaarlens.functions.text import PUNCTUATION_PATTERN, SEPARATOR_PATTERN
+    extra = f", {carry}" if carry else ""
+    return f"""
+    SELECT {key}{extra}, token_pos, word FROM (
+        SELECT {key}{extra}, i::INTEGER AS token_pos,
+               regexp_replace(pieces[i + 1], '[.'']+$', '') AS piece,
+               lower(replace(regexp_replace(pieces[i + 1], '[.'']+$', ''), 'İ', 'i' || chr(775))) AS word
+        FROM (SELECT {key}{extra}, pieces, unnest(range(len(pieces))) AS i FROM (
+            SELECT {key}{extra},
+                   regexp_split_to_array(regexp_replace(coalesce(comment, ''), '{PUNCTUATION_PATTERN}', ' ', 'g'),
+                                         '{SEPARATOR_PATTERN}') AS pieces
+            FROM {source})))
+    WHERE regexp_full_match(piece, '\\p{{L}}+') AND word NOT IN {_sql_list(removed)}"""
+
+
+def top_words_sql(tokens: str, group: str, k: int = TOP_WORDS) -> str:
+    """DuckDB top words per ``group`` over a tokens relation with page, pos and token_pos."""
+    return f"""
+    SELECT {group}, rank::INTEGER AS rank, word, occurrences FROM (
+        SELECT {group}, word, occurrences,
+               row_number() OVER (PARTITION BY {group} ORDER BY occurrences DESC, first_seen) AS rank
+        FROM (SELECT {group}, word, count(*)::BIGINT AS occurrences, min((page, pos, token_pos)) AS first_seen
+              FROM {tokens} GROUP BY ALL))
+    WHERE rank <= {k}"""
+
+
+_SLOTS = """product_slots AS (SELECT DISTINCT ON (product_id, page, pos) * FROM product_reviews)"""
+
+REVIEW_TOKENS_SQL = f"""
+WITH {_SLOTS}
+{tokens_sql('product_slots', 'product_id, page, pos')}
+"""
+
+WORD_COUNTS_SQL = f"""
+WITH {_SLOTS}, tokens AS ({tokens_sql('product_slots', 'product_id, page, pos')})
+SELECT product_id, word, count(*)::BIGINT AS occurrences FROM tokens GROUP BY ALL
+"""
+
+TOP_WORDS_SQL = f"""
+WITH {_SLOTS}, tokens AS ({tokens_sql('product_slots', 'product_id, page, pos')})
+{top_words_sql('tokens', 'product_id')}
+"""
+
+TAIL_TOP_WORDS_SQL = f"""
+WITH {_SLOTS},
+tail AS (SELECT * FROM product_slots
+         QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY page DESC, pos DESC) <= 70),
+tokens AS ({tokens_sql('tail', 'product_id, page, pos', EXTENDED_REMOVED_WORDS)})
+{top_words_sql('tokens', 'product_id')}
+"""
+
+ISSUES_NEEDING_ACTION_SQL = f"""
+WITH {_SLOTS},
+low AS (SELECT * FROM product_slots WHERE rate IN (1, 2)),
+low_counts AS (SELECT product_id, count(*)::BIGINT AS low_reviews FROM low GROUP BY ALL),
+tokens AS ({tokens_sql('low', 'product_id, page, pos')}),
+top AS ({top_words_sql('tokens', 'product_id')})
+SELECT product_id, rank, word, occurrences, low_reviews FROM top JOIN low_counts USING (product_id)
+"""
+
+TOP_WORDS_BY_RATE_SQL = f"""
+WITH {_SLOTS},
+rated AS (SELECT * FROM product_slots WHERE rate IS NOT NULL),
+tokens AS ({tokens_sql('rated', 'product_id, page, pos', carry='rate')})
+SELECT product_id, rate, rank, word, occurrences FROM ({top_words_sql('tokens', 'product_id, rate')})
+"""
+
+MARKETPLACE_TOP_WORDS_SQL = f"""
+WITH {_SLOTS}, tokens AS ({tokens_sql('product_slots', 'product_id, page, pos')})
+SELECT (row_number() OVER (ORDER BY occurrences DESC, word))::INTEGER AS rank, word, occurrences, products
+FROM (SELECT word, count(*)::BIGINT AS occurrences, count(DISTINCT product_id)::BIGINT AS products
+      FROM tokens GROUP BY word)
+QUALIFY rank <= {MARKETPLACE_TOP_WORDS}
+"""
