@@ -79,3 +79,12 @@ def merge_product_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def write_merged_reviews(spark: SparkSession, folder: str, table_dir: str) -> str:
     """Write the merged review table as a new snapshot version (visible once complete)."""
     return write_snapshot(merge_product_reviews(spark, folder), table_dir)
+
+
+MERGE_PRODUCT_REVIEWS_SQL = f"""
+WITH crawled AS ({feeds.INGEST_PRODUCT_REVIEWS_SQL}),
+kept AS (SELECT DISTINCT ON (product_id, page, pos) product_id, page, pos, review_id, comment_date, rate,
+                comment, seller_name
+         FROM product_reviews WHERE product_id NOT IN (SELECT product_id FROM crawled))
+SELECT * FROM crawled UNION ALL SELECT * FROM kept
+"""

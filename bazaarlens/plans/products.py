@@ -126,3 +126,29 @@ def product_report_tables(slots: DataFrame) -> dict[str, DataFrame]:
 def product_report(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of every product: counts, mean, sellers, top seller, top words."""
     return product_report_tables(product_slots(spark, folder))["product_report"]
+
+
+# Reference SQL (DuckDB) for the report headline.
+def _product_report_sql() -> str:
+    from bazaarlens.operators.words import TOP_WORDS_SQL
+    top = TOP_WORDS_SQL.replace("WITH product_slots AS", "WITH product_slots_w AS", 1) \
+                       .replace("FROM product_slots", "FROM product_slots_w")
+    return f"""
+WITH product_slots AS (SELECT DISTINCT ON (product_id, page, pos) * FROM product_reviews),
+stats AS (SELECT product_id, seller_name, count(rate) AS total_reviews FROM product_slots
+          WHERE seller_name IS NOT NULL GROUP BY ALL),
+top_seller AS (SELECT product_id, count(*) AS seller_count,
+                      arg_min(seller_name, (-total_reviews, seller_name)) AS most_reviewed_seller
+               FROM stats GROUP BY product_id),
+words AS (SELECT product_id, list(word ORDER BY rank) AS top_words FROM ({top}) GROUP BY product_id)
+SELECT p.product_id, count(*)::BIGINT AS review_count, count(rate)::BIGINT AS rated_count,
+       avg(rate)::DOUBLE AS average_rate,
+       coalesce(any_value(t.seller_count), 0)::BIGINT AS seller_count,
+       any_value(t.most_reviewed_seller) AS most_reviewed_seller,
+       coalesce(any_value(w.top_words), []::VARCHAR[]) AS top_words
+FROM product_slots p LEFT JOIN top_seller t USING (product_id) LEFT JOIN words w USING (product_id)
+GROUP BY p.product_id
+"""
+
+
+PRODUCT_REPORT_SQL = _product_report_sql()

@@ -37,3 +37,23 @@ def registered_store_reports(spark: SparkSession, folder: str) -> DataFrame:
     means = listings.store_mean_rating(rated(spark, folder))
     return registry.registered_store_reports(read_table(spark, folder, STORE_REGISTRY), means,
                                              seller_slots(spark, folder))
+
+
+def _registered_store_reports_sql() -> str:
+    rated_sql = listings.RATED_PRODUCTS_SQL
+    return f"""
+WITH rated AS ({rated_sql}),
+means AS (SELECT store_id, count(*) AS n, sum(average_rating)::DOUBLE / count(average_rating) AS mean_rating
+          FROM rated GROUP BY store_id),
+seller_counts AS (SELECT store_id, count(*) AS n FROM
+                  (SELECT DISTINCT store_id, page, pos FROM seller_reviews) GROUP BY store_id),
+users AS (SELECT user_email, user_login, {registry.STORE_ID_SQL.format(url='store_url')} AS store_id
+          FROM store_registry)
+SELECT u.user_email, u.user_login, u.store_id, coalesce(m.n, 0)::BIGINT AS rated_products,
+       m.mean_rating::DOUBLE AS mean_rating, coalesce(c.n, 0)::BIGINT AS seller_reviews
+FROM users u LEFT JOIN means m USING (store_id) LEFT JOIN seller_counts c USING (store_id)
+WHERE u.store_id IS NOT NULL
+"""
+
+
+REGISTERED_STORE_REPORTS_SQL = _registered_store_reports_sql()

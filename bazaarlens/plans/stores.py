@@ -139,3 +139,27 @@ def store_report_tables(rated_rows: DataFrame, seller_facts: DataFrame) -> dict[
 def store_report(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of every store with rated products."""
     return store_report_tables(rated(spark, folder), facts(spark, folder))["store_report"]
+
+
+# Reference SQL (DuckDB) for the store report headline.
+def _store_report_sql() -> str:
+    rated_sql = listings.RATED_PRODUCTS_SQL
+    return f"""
+WITH rated AS ({rated_sql}),
+seller_counts AS (SELECT store_id, count(*) AS n FROM
+                  (SELECT DISTINCT store_id, page, pos FROM seller_reviews) GROUP BY store_id),
+starred AS (SELECT *, CASE WHEN average_rating >= 1 AND average_rating <= 5
+                           THEN floor(average_rating + 0.5)::INTEGER END AS star FROM rated)
+SELECT store_id, count(*)::BIGINT AS rated_products,
+       (sum(average_rating)::DOUBLE / count(average_rating))::DOUBLE AS mean_rating,
+       arg_min(id, (average_rating, page, pos)) AS lowest_id,
+       arg_max(id, (average_rating, page, pos)) AS highest_id,
+       [count(*) FILTER (WHERE star = 1), count(*) FILTER (WHERE star = 2), count(*) FILTER (WHERE star = 3),
+        count(*) FILTER (WHERE star = 4), count(*) FILTER (WHERE star = 5)]::BIGINT[] AS star_counts,
+       coalesce(any_value(c.n), 0)::BIGINT AS seller_reviews
+FROM starred LEFT JOIN seller_counts c USING (store_id)
+GROUP BY store_id
+"""
+
+
+STORE_REPORT_SQL = _store_report_sql()
