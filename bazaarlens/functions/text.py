@@ -42,10 +42,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Replacing punctuation by a space and then splitting on separator runs gives
+# the same pieces as splitting once on runs of separators or punctuation,
+# since the two kinds of match never share a character.
+PIECE_BREAK_PATTERN = rf"(?:[\s\p{{Z}}]|{PUNCTUATION_PATTERN})+"
+
+
 def comment_pieces(comment: Column | str) -> Column:
-    """The comment split into pieces after punctuation became spaces; null counts as ''."""
-    cleaned = F.regexp_replace(F.coalesce(_col(comment), F.lit("")), PUNCTUATION_PATTERN, " ")
-    return F.split(cleaned, SEPARATOR_PATTERN)
+    """The comment split into pieces at runs of separators and punctuation; null counts as ''."""
+    return F.split(F.coalesce(_col(comment), F.lit("")), PIECE_BREAK_PATTERN)
 
 
 def strip_trailing(piece: Column | str) -> Column:

@@ -17,13 +17,19 @@ STORE_SLOT = ("store_id", "page", "pos")
 DEFAULT_SPREAD = 64
 
 
-def distinct_slots(df: DataFrame, key: Sequence[str] = PRODUCT_SLOT) -> DataFrame:
-    """One row per feed slot.  Rows equal on the slot key are copies, so any one is kept.
-
-    The shuffle is hashed on the whole slot key, which spreads a hot product
-    over all tasks.
+def distinct_slots(df: DataFrame, key: Sequence[str] = PRODUCT_SLOT,
+                   columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per feed slot, carrying ``columns`` (default: all but ``fetched_at``).
+
+    Rows equal on the slot key are copies, so a ``distinct`` over the key and
+    the carried columns keeps exactly one row per slot.  It is a hash
+    aggregate (no sort), combined map-side and shuffled on all its columns,
+    which spreads a hot product over every task; and since only the carried
+    columns are grouped, the scan below still reads just those columns.
     """
-    return df.dropDuplicates(list(key))
+    if columns is None:
+        columns = [c for c in df.columns if c not in set(key) | {"fetched_at"}]
+    return df.select(*key, *columns).distinct()
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,

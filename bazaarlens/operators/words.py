@@ -48,15 +48,29 @@ def word_counts(tokens: DataFrame, group: Sequence[str] = ("product_id",)) -> Da
     return tokens.groupBy(*group, "word").agg(F.count("*").alias("occurrences"))
 
 
-def top_words(tokens: DataFrame, group: Sequence[str] = ("product_id",), k: int = TOP_WORDS,
-              order_key: Sequence[str] = ("page", "pos", "token_pos")) -> DataFrame:
-    """The ``k`` most frequent words per group; ties go to the earlier first occurrence."""
+def first_seen_counts(tokens: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Occurrences of each word per group with its first (page, pos, token_pos).
+
+    Two hash aggregations: per (group, word, slot) the count and first token
+    position, then per (group, word) the total and the earliest slot with its
+    first position.  ``min`` over a struct would force a sort-based aggregate.
+    """
+    slot = F.col("page").cast("long") * F.lit(1 << 32) + F.col("pos").cast("long")
+    per_slot = (tokens.groupBy(*group, "word", slot.alias("_slot"))
+                      .agg(F.count("*").alias("_n"), F.min("token_pos").alias("_token")))
+    return (per_slot.groupBy(*group, "word")
+                    .agg(F.sum("_n").alias("occurrences"),
+                         F.min("_slot").alias("_first_slot"),
+                         F.min_by("_token", "_slot").alias("_first_token")))
+
+
+def top_words(tokens: DataFrame, group: Sequence[str] = ("product_id",), k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` most frequent words per group; ties go to the earlier first occurrence
+    in (page, pos, token_pos) order."""
     group = list(group)
-    counts = (tokens.groupBy(*group, "word")
-                    .agg(F.count("*").alias("occurrences"),
-                         F.min(F.struct(*order_key)).alias("_first")))
-    ranked = top_k_per_group(counts, group, [F.col("occurrences").desc(), F.col("_first").asc()],
-                             k, spread_by=["word"])
+    counts = first_seen_counts(tokens, group)
+    order = [F.col("occurrences").desc(), F.col("_first_slot").asc(), F.col("_first_token").asc()]
+    ranked = top_k_per_group(counts, group, order, k, spread_by=["word"])
     return ranked.select(*group, F.col("rank").cast("int"), "word", "occurrences")
 
 

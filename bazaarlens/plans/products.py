@@ -15,34 +15,43 @@ from bazaarlens.operators.common import PRODUCT_SLOT, distinct_slots, ranked_lis
 from bazaarlens.sources.tables import PRODUCT_REVIEWS, read_table
 
 
-def product_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (product, page, position) of the stored review table."""
-    return distinct_slots(read_table(spark, folder, PRODUCT_REVIEWS), PRODUCT_SLOT)
+# Columns each kind of job carries past the slot de-duplication.
+SELLER_COLUMNS = ("rate", "seller_name")
+DATE_COLUMNS = ("comment_date", "rate")
+TEXT_COLUMNS = ("comment", "rate")
+TAIL_COLUMNS = ("review_id", "rate", "comment", "seller_name")
+ALL_COLUMNS = ("review_id", "comment_date", "rate", "comment", "seller_name")
+
+
+def product_slots(spark: SparkSession, folder: str,
+                  columns: tuple[str, ...] = ALL_COLUMNS) -> DataFrame:
+    """One row per (product, page, position) of the stored review table, with ``columns``."""
+    return distinct_slots(read_table(spark, folder, PRODUCT_REVIEWS), PRODUCT_SLOT, columns)
 
 
 def seller_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Rated reviews and mean rating of every seller of every product."""
-    return sellers.seller_stats(product_slots(spark, folder))
+    return sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS))
 
 
 def seller_review_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each seller's percentage of its product's rated reviews."""
-    return sellers.seller_review_share(sellers.seller_stats(product_slots(spark, folder)))
+    return sellers.seller_review_share(sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS)))
 
 
 def seller_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers of every product ranked by mean rating, best first."""
-    return sellers.seller_leaderboard(sellers.seller_stats(product_slots(spark, folder)))
+    return sellers.seller_leaderboard(sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS)))
 
 
 def most_reviewed_seller(spark: SparkSession, folder: str) -> DataFrame:
     """The seller with the most rated reviews of every product."""
-    return sellers.most_reviewed_seller(sellers.seller_stats(product_slots(spark, folder)))
+    return sellers.most_reviewed_seller(sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS)))
 
 
 def seller_marketplace_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Every seller across the marketplace: products, rated reviews, mean rating."""
-    return sellers.seller_marketplace_stats(product_slots(spark, folder))
+    return sellers.seller_marketplace_stats(product_slots(spark, folder, SELLER_COLUMNS))
 
 
 def approx_seller_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,32 +61,32 @@ def approx_seller_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count and percentage of reviews per star rating of every product."""
-    return reviews.rating_distribution(product_slots(spark, folder))
+    return reviews.rating_distribution(product_slots(spark, folder, ("rate",)))
 
 
 def product_reviews_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews per month of the year of every product, years pooled."""
-    return reviews.reviews_by_month(product_slots(spark, folder))
+    return reviews.reviews_by_month(product_slots(spark, folder, DATE_COLUMNS))
 
 
 def monthly_review_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Zero-filled calendar-month review counts of every product."""
-    return reviews.monthly_review_counts(product_slots(spark, folder))
+    return reviews.monthly_review_counts(product_slots(spark, folder, DATE_COLUMNS))
 
 
 def review_count_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Next month's review count of every product from a straight-line trend."""
-    return reviews.review_count_forecast(reviews.monthly_review_counts(product_slots(spark, folder)))
+    return reviews.review_count_forecast(reviews.monthly_review_counts(product_slots(spark, folder, DATE_COLUMNS)))
 
 
 def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Mean star rating of every product per calendar month."""
-    return reviews.monthly_rating_trend(product_slots(spark, folder))
+    return reviews.monthly_rating_trend(product_slots(spark, folder, DATE_COLUMNS))
 
 
 def tail_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The last 70 reviews of every product in feed order."""
-    tail = reviews.tail_reviews(product_slots(spark, folder))
+    tail = reviews.tail_reviews(product_slots(spark, folder, TAIL_COLUMNS))
     return tail.select("product_id", "tail_rank", "page", "pos", "review_id", "rate",
                        "comment", "seller_name")
 

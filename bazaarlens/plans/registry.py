@@ -36,7 +36,7 @@ def registered_store_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The store headline of every registered user's own store."""
     means = listings.store_mean_rating(rated(spark, folder))
     return registry.registered_store_reports(read_table(spark, folder, STORE_REGISTRY), means,
-                                             seller_slots(spark, folder))
+                                             seller_slots(spark, folder, ()))
 
 
 def _registered_store_reports_sql() -> str:

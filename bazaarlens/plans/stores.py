@@ -11,14 +11,22 @@ from bazaarlens.operators.common import STORE_SLOT, distinct_slots
 from bazaarlens.sources.tables import SELLER_REVIEWS, STORE_PRODUCTS, read_table
 
 
+LISTING_COLUMNS = ("id", "brand", "title", "link", "price", "rating")
+SELLER_REVIEW_COLUMNS = ("review_id", "creation_ms", "ratings", "comment")
+
+
 def store_slots(spark: SparkSession, folder: str) -> DataFrame:
     """One row per (store, page, position) of the stored listing table."""
-    return distinct_slots(read_table(spark, folder, STORE_PRODUCTS), STORE_SLOT)
+    return distinct_slots(read_table(spark, folder, STORE_PRODUCTS), STORE_SLOT, LISTING_COLUMNS)
+
 
+def seller_slots(spark: SparkSession, folder: str,
+                 columns: tuple[str, ...] = SELLER_REVIEW_COLUMNS) -> DataFrame:
+    """One row per (store, page, position) of the stored seller review table.
 
-def seller_slots(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per (store, page, position) of the stored seller review table."""
-    return distinct_slots(read_table(spark, folder, SELLER_REVIEWS), STORE_SLOT)
+    Only the columns the reports use are carried; personal fields are never read.
+    """
+    return distinct_slots(read_table(spark, folder, SELLER_REVIEWS), STORE_SLOT, columns)
 
 
 def rated(spark: SparkSession, folder: str, base_url: str = SITE_ORIGIN) -> DataFrame:

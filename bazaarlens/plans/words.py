@@ -8,38 +8,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import reviews, summaries, words
-from bazaarlens.plans.products import product_slots
+from bazaarlens.plans.products import TEXT_COLUMNS, product_slots
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept word of every review with its position."""
-    return words.review_tokens(product_slots(spark, folder))
+    return words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS))
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word in each product's reviews."""
-    return words.word_counts(words.review_tokens(product_slots(spark, folder)))
+    return words.word_counts(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of every product."""
-    return words.top_words(words.review_tokens(product_slots(spark, folder)))
+    return words.top_words(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
 
 
 def tail_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of every product's last 70 reviews (longer filler list)."""
-    tail = reviews.tail_reviews(product_slots(spark, folder))
+    tail = reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS))
     return words.top_words(words.tail_tokens(tail))
 
 
 def summary_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The summariser prompt of every product."""
-    return reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder)))
+    return reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS)))
 
 
 def issues_needing_action(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent words of every product's one- and two-star reviews."""
-    low = product_slots(spark, folder).where(F.col("rate").isin(1, 2))
+    low = product_slots(spark, folder, TEXT_COLUMNS).where(F.col("rate").isin(1, 2))
     counts = low.groupBy("product_id").agg(F.count("*").alias("low_reviews"))
     top = words.top_words(words.review_tokens(low))
     return top.join(counts, "product_id").select("product_id", "rank", "word", "occurrences",
@@ -48,25 +48,25 @@ def issues_needing_action(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_by_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words per product and star rating."""
-    rated = product_slots(spark, folder).where(F.col("rate").isNotNull())
+    rated = product_slots(spark, folder, TEXT_COLUMNS).where(F.col("rate").isNotNull())
     tokens = words.review_tokens(rated, carry=["rate"])
     return words.top_words(tokens, group=["product_id", "rate"])
 
 
 def marketplace_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most frequent words of the whole marketplace."""
-    return words.marketplace_top_words(words.review_tokens(product_slots(spark, folder)))
+    return words.marketplace_top_words(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
 
 
 def approx_marketplace_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter words of the whole marketplace from bounded per-task sketches."""
-    return words.approx_heavy_hitters(words.review_tokens(product_slots(spark, folder)))
+    return words.approx_heavy_hitters(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
 
 
 def summarize_reviews(spark: SparkSession, folder: str,
                       summarizer: Callable[[str], str] | None = None,
                       store: str | None = None) -> DataFrame:
     """One summary per product from its prompt, answered once and kept for reuse."""
-    prompts = reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder)))
+    prompts = reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS)))
     return summaries.summarize_reviews(spark, prompts, summarizer or summaries.lead_sentence,
                                        store=store)

@@ -24,3 +24,17 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one stored table; filters and projections push down to the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_store_registry(spark: SparkSession, source: str, table: str = "store_registry",
+                        **jdbc_options: str) -> DataFrame:
+    """The registry of dashboard users from a Parquet folder or a JDBC database URL.
+
+    Only the login email, display login, store URL and sign-up time are read;
+    password columns of the source are never selected.
+    """
+    if source.startswith("jdbc:"):
+        df = spark.read.jdbc(source, table, properties=jdbc_options)
+    else:
+        df = read_table(spark, source, table)
+    return df.select("user_email", "user_login", "store_url", "registered_at")

@@ -53,7 +53,8 @@ def _placeholders(spark: SparkSession, schema: T.StructType, buckets: list[int])
 
 
 def _replace_buckets(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite exactly the buckets present in ``df``, one file set per bucket."""
+    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy("bucket").parquet(path))
 
 
@@ -71,7 +72,7 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
         touched = [r["bucket"] for r in pages.select("bucket").distinct().collect()]
         if not touched:
             return
-        (pages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (pages.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
               .partitionBy("bucket", "batch_id").parquet(log_dir))
         log_schema = T.StructType(FEED_PAGE_SCHEMA.fields + [
             T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
