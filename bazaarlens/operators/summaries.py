@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.session import work_path
+from bazaarlens.session import ship_package, work_path
 from bazaarlens.sources.storage import path_exists
 
 ANSWER_SCHEMA = "product_id string, prompt_hash string, summary string, error string"
@@ -58,6 +58,7 @@ def summarize_reviews(spark: SparkSession, prompts: DataFrame,
         pending = keyed.join(done, ["product_id", "prompt_hash"], "left_anti")
     else:
         pending = keyed
+    ship_package(spark)
     answers = pending.mapInPandas(_answer(summarizer), ANSWER_SCHEMA)
     answers.write.mode("append").parquet(store)
     stored = spark.read.parquet(store).dropDuplicates(["product_id", "prompt_hash"])

@@ -17,6 +17,7 @@ from bazaarlens.functions.text import (
     EXTENDED_REMOVED_WORDS, REMOVED_WORDS, comment_pieces, is_letters, lowercase, strip_trailing,
 )
 from bazaarlens.operators.common import top_k_per_group
+from bazaarlens.session import ship_package
 
 TOP_WORDS = 10
 MARKETPLACE_TOP_WORDS = 100
@@ -133,6 +134,7 @@ def approx_heavy_hitters(tokens: DataFrame, capacity: int = SKETCH_CAPACITY,
     within 0.05% of N of the truth, so every word above 0.6% is reported and
     none below 0.4% is.
     """
+    ship_package(tokens.sparkSession)
     sketches = tokens.select("word").mapInPandas(
         lambda it: _misra_gries(it, capacity), "word string, count long, words long")
     merged = (sketches.groupBy("word")

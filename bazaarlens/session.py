@@ -8,6 +8,8 @@ only when it is unset (a laptop or a test run) is a fresh local folder made.
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -76,3 +78,25 @@ def ensure_window_group_limit(spark: SparkSession, k: int) -> None:
     current = int(spark.conf.get(key, "1000"))
     if current <= k:
         spark.conf.set(key, str(k + 1))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per application).
+
+    Jobs that run Python inside tasks (``mapInPandas``) refer to functions of
+    this package; workers import them by name.  When the package is not
+    installed on the workers, a zip of it is added with ``addPyFile``, which
+    Spark distributes to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="bazaarlens-package-")
+    archive = shutil.make_archive(os.path.join(folder, "bazaarlens"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="bazaarlens")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
