@@ -137,3 +137,36 @@ def approx_seller_reach(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
                    .groupBy("seller_name")
                    .agg(F.approx_count_distinct("product_id", rsd).cast("bigint")
                         .alias("est_products")))
+
+
+SELLER_MONTHLY_RATING_SQL = f"""
+WITH {PRODUCT_SLOTS_CTE},
+dated AS (
+    SELECT seller_name, rate, product_id,
+           date_trunc('month', CASE WHEN regexp_full_match(substr(comment_date, 1, 10), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                    THEN try_strptime(substr(comment_date, 1, 10), '%Y-%m-%d')::DATE END)::DATE AS m
+    FROM product_slots WHERE seller_name IS NOT NULL)
+SELECT seller_name, m AS month_start, count(DISTINCT product_id)::BIGINT AS products,
+       count(*)::BIGINT AS reviews, count(rate)::BIGINT AS rated, avg(rate)::DOUBLE AS average_rate
+FROM dated WHERE m IS NOT NULL GROUP BY seller_name, m
+"""
+
+
+def seller_monthly_rating(slots: DataFrame) -> DataFrame:
+    """Each seller's dated reviews, rated reviews and mean rate per calendar month, across products.
+
+    Follows a competitor over time.  Aggregated per (seller, month, product)
+    first, so the distinct product count needs no extra distinct pass.
+    """
+    from bazaarlens.functions.calendar import month_start, review_date
+    dated = (slots.where(F.col("seller_name").isNotNull())
+                  .withColumn("_month", month_start(review_date("comment_date")))
+                  .where(F.col("_month").isNotNull()))
+    per_product = dated.groupBy("seller_name", "_month", "product_id").agg(
+        F.count("*").alias("_n"), F.count("rate").alias("_rated"), F.sum("rate").alias("_sum"))
+    return (per_product.groupBy("seller_name", F.col("_month").alias("month_start"))
+                       .agg(F.count("*").alias("products"), F.sum("_n").alias("reviews"),
+                            F.sum("_rated").alias("rated"), F.sum("_sum").alias("_s"))
+                       .select("seller_name", "month_start", "products", "reviews", "rated",
+                               F.try_divide(F.col("_s").cast("double"), F.col("rated").cast("double"))
+                               .alias("average_rate")))

@@ -232,3 +232,9 @@ FROM (SELECT word, count(*)::BIGINT AS occurrences, count(DISTINCT product_id)::
       FROM tokens GROUP BY word)
 QUALIFY rank <= {MARKETPLACE_TOP_WORDS}
 """
+
+STORE_COMMENT_WORDS_SQL = f"""
+WITH seller_slots AS (SELECT DISTINCT ON (store_id, page, pos) * FROM seller_reviews),
+tokens AS ({tokens_sql('seller_slots', 'store_id, page, pos')})
+{top_words_sql('tokens', 'store_id')}
+"""

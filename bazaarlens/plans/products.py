@@ -59,6 +59,11 @@ def approx_seller_reach(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.approx_seller_reach(read_table(spark, folder, PRODUCT_REVIEWS))
 
 
+def seller_monthly_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller's mean star rating per calendar month across its products."""
+    return sellers.seller_monthly_rating(product_slots(spark, folder, DATE_COLUMNS + ("seller_name",)))
+
+
 def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count and percentage of reviews per star rating of every product."""
     return reviews.rating_distribution(product_slots(spark, folder, ("rate",)))

@@ -119,6 +119,13 @@ def store_monthly_votes(spark: SparkSession, folder: str) -> DataFrame:
     return seller_reviews.store_monthly_votes(facts(spark, folder))
 
 
+def store_comment_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent words of each store's seller review comments."""
+    from bazaarlens.operators import words
+    slots = seller_slots(spark, folder, ("comment",))
+    return words.top_words(words.review_tokens(slots, key=("store_id", "page", "pos")), group=["store_id"])
+
+
 def store_report_tables(rated_rows: DataFrame, seller_facts: DataFrame) -> dict[str, DataFrame]:
     """All tables of the store report."""
     means = listings.store_mean_rating(rated_rows)

@@ -68,12 +68,18 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
         spark = batch.sparkSession
         pages = (batch.where(F.col("feed") == feed)
                       .withColumn("bucket", _bucket("entity_id", buckets))
-                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
-        touched = [r["bucket"] for r in pages.select("bucket").distinct().collect()]
+                      .withColumn("batch_id", F.lit(batch_id).cast("long"))
+                      .persist())
+        try:
+            touched = [r["bucket"] for r in pages.select("bucket").distinct().collect()]
+            if touched:
+                (pages.repartition("bucket").write.mode("overwrite")
+                      .option("partitionOverwriteMode", "dynamic")
+                      .partitionBy("bucket", "batch_id").parquet(log_dir))
+        finally:
+            pages.unpersist()
         if not touched:
             return
-        (pages.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("bucket", "batch_id").parquet(log_dir))
         log_schema = T.StructType(FEED_PAGE_SCHEMA.fields + [
             T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
         logged = (spark.read.schema(log_schema).parquet(log_dir)
