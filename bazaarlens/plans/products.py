@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators import quality, reviews, sellers, words
 from bazaarlens.operators.common import PRODUCT_SLOT, distinct_slots, ranked_list
+from bazaarlens.session import stage
 from bazaarlens.sources.tables import PRODUCT_REVIEWS, read_table
 
 
@@ -138,8 +139,13 @@ def product_report_tables(slots: DataFrame) -> dict[str, DataFrame]:
 
 
 def product_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Headline figures of every product: counts, mean, sellers, top seller, top words."""
-    return product_report_tables(product_slots(spark, folder))["product_report"]
+    """Headline figures of every product: counts, mean, sellers, top seller, top words.
+
+    The review table is read and de-duplicated once: the slots are staged in
+    the shared folder and every branch scans only its columns of them.
+    """
+    slots = stage(product_slots(spark, folder), spark, "product_slots")
+    return product_report_tables(slots)["product_report"]
 
 
 # Reference SQL (DuckDB) for the report headline.
