@@ -6,6 +6,10 @@ Arrow batches through ``mapInPandas``; a failure of one prompt is recorded in
 ``error`` and does not fail the job.  Answers are appended to a store keyed
 by product and prompt hash, and prompts already answered are never sent
 again, so reruns reuse earlier answers instead of asking the model twice.
+
+The summariser is shipped to the executors with the task: lambdas and
+closures travel by value, module-level functions by reference, so their
+module must be importable on the executors.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from bazaarlens.session import ship_package, work_path
 from bazaarlens.sources.storage import path_exists
 
-ANSWER_SCHEMA = "product_id string, prompt_hash string, summary string, error string"
+ANSWER_SCHEMA = "{key} {key_type}, prompt_hash string, summary string, error string"
 
 
 def lead_sentence(prompt: str) -> str:
@@ -32,7 +36,7 @@ def lead_sentence(prompt: str) -> str:
     return body[:200]
 
 
-def _answer(summarizer: Callable[[str], str]):
+def _answer(summarizer: Callable[[str], str], key: str):
     def run(batches):
         for pdf in batches:
             out_summary, out_error = [], []
@@ -43,24 +47,26 @@ def _answer(summarizer: Callable[[str], str]):
                 except Exception as exc:  # one bad prompt must not fail the job
                     out_summary.append(None)
                     out_error.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({"product_id": pdf["product_id"], "prompt_hash": pdf["prompt_hash"],
+            yield pd.DataFrame({key: pdf[key], "prompt_hash": pdf["prompt_hash"],
                                 "summary": out_summary, "error": out_error})
     return run
 
 
 def summarize_reviews(spark: SparkSession, prompts: DataFrame,
-                      summarizer: Callable[[str], str], store: str | None = None) -> DataFrame:
-    """``product_id, summary, error`` for every prompt; new prompts are answered and stored."""
-    store = store or work_path(spark, "summaries")
-    keyed = prompts.select("product_id", "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
+                      summarizer: Callable[[str], str], store: str | None = None,
+                      key: str = "product_id") -> DataFrame:
+    """``key, summary, error`` for every prompt; new prompts are answered and stored."""
+    store = store or work_path(spark, "summaries", key)
+    keyed = prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
     if path_exists(spark, store):
-        done = spark.read.parquet(store).select("product_id", "prompt_hash")
-        pending = keyed.join(done, ["product_id", "prompt_hash"], "left_anti")
+        done = spark.read.parquet(store).select(key, "prompt_hash")
+        pending = keyed.join(done, [key, "prompt_hash"], "left_anti")
     else:
         pending = keyed
     ship_package(spark)
-    answers = pending.mapInPandas(_answer(summarizer), ANSWER_SCHEMA)
+    schema = ANSWER_SCHEMA.format(key=key, key_type=prompts.schema[key].dataType.simpleString())
+    answers = pending.mapInPandas(_answer(summarizer, key), schema)
     answers.write.mode("append").parquet(store)
-    stored = spark.read.parquet(store).dropDuplicates(["product_id", "prompt_hash"])
-    return (keyed.join(stored, ["product_id", "prompt_hash"])
-                 .select("product_id", "summary", "error"))
+    stored = spark.read.parquet(store).dropDuplicates([key, "prompt_hash"])
+    return (keyed.join(stored, [key, "prompt_hash"])
+                 .select(key, "summary", "error"))

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaarlens.operators import summaries
 from bazaarlens.plans.products import product_report_tables, product_slots
+from bazaarlens.plans.requests import filtered_product_report_tables
 from bazaarlens.plans.stores import facts, rated, store_report_tables
 from bazaarlens.session import stage, work_path
 from bazaarlens.sources.sinks import manifest, write_report
+from bazaarlens.sources.tables import REPORT_REQUESTS, read_table
 
 
 def report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -24,3 +29,36 @@ def export_report_tables(spark: SparkSession, folder: str, out_dir: str | None =
     out_dir = out_dir or work_path(spark, "reports", unique=True)
     paths = write_report(report_tables(spark, folder), out_dir, fmt)
     return manifest(spark, paths, fmt)
+
+
+def write_product_report(spark: SparkSession, folder: str, out_dir: str,
+                         fmt: str = "parquet") -> dict[str, str]:
+    """Write the product report: headline, seller figures in name order, rating mix, months,
+    top words and seller shares, all from one staged read of the review table."""
+    slots = stage(product_slots(spark, folder), spark, "product_slots")
+    return write_report(product_report_tables(slots), out_dir, fmt)
+
+
+def write_store_report(spark: SparkSession, folder: str, out_dir: str,
+                       fmt: str = "parquet") -> dict[str, str]:
+    """Write the store report: headline, ranked products, star histogram, bubble points and
+    seller review calendars."""
+    rated_rows = stage(rated(spark, folder), spark, "rated_products")
+    seller_facts = stage(facts(spark, folder), spark, "seller_review_facts")
+    return write_report(store_report_tables(rated_rows, seller_facts), out_dir, fmt)
+
+
+def write_filtered_product_report(spark: SparkSession, folder: str, out_dir: str,
+                                  summarizer: Callable[[str], str] | None = None,
+                                  fmt: str = "parquet") -> dict[str, str]:
+    """Write the filtered report of every request, with one summary per request prompt.
+
+    Prompts are answered once through the caller's summariser and kept, so
+    rewriting the report does not ask again.
+    """
+    slots = stage(product_slots(spark, folder), spark, "product_slots")
+    tables = filtered_product_report_tables(read_table(spark, folder, REPORT_REQUESTS), slots)
+    prompts = stage(tables["request_summary_prompts"], spark, "request_prompts")
+    tables["request_summaries"] = summaries.summarize_reviews(
+        spark, prompts, summarizer or summaries.lead_sentence, key="request_id")
+    return write_report(tables, out_dir, fmt)

@@ -23,6 +23,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.optimizer.windowGroupLimitThreshold": "10000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -31,7 +33,12 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "bazaarlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or fetch a session with the recommended settings."""
+    """Create or fetch a session with the recommended settings.
+
+    For large inputs also set ``spark.sql.shuffle.partitions`` to about the
+    shuffled bytes divided by 256 MB (adaptive execution coalesces small
+    partitions back, so erring high is cheap).
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
