@@ -6,6 +6,7 @@ from bazaarlens.sources import feeds
 from helpers import PAGE_SCHEMA
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
+# Saved pages, reviews and sellers below are made up for the tests.
 
 
 def _pages(spark, rows):

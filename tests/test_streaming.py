@@ -14,6 +14,7 @@ from bazaarlens.streaming import counts, pages, registry
 from helpers import PAGE_SCHEMA, REVIEW_SCHEMA
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
+# Pages, reviews and submissions below are made up for the tests.
 
 
 def _review_page(*ids):
