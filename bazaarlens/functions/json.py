@@ -10,15 +10,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def is_complete_json(body: Column | str) -> Column:
+def parse_body(body: Column | str) -> Column:
+    """The body parsed once into a VARIANT; null when it is not JSON.
+
+    Typed fields are then taken with ``try_variant_get`` and a fixed type, so
+    each body is parsed a single time however many fields are read.
+    """
+    return F.try_parse_json(_col(body))
+
+
+def is_complete_json(body: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is one complete JSON value.
 
     ``try_parse_json`` rejects truncated and non-JSON text but stops after the
     first value, so a body whose outer object or array is not closed at the
-    very end (trailing text) is rejected here as well.
+    very end (trailing text) is rejected here as well.  ``parsed`` reuses an
+    earlier ``parse_body`` of the same text.
     """
     b = F.trim(_col(body))
-    parses = F.try_parse_json(_col(body)).isNotNull()
+    parses = (parse_body(body) if parsed is None else parsed).isNotNull()
     first = F.substring(b, 1, 1)
     last = F.substring(b, -1, 1)
     closed = (F.when(first == "{", last == "}")
@@ -27,9 +37,9 @@ def is_complete_json(body: Column | str) -> Column:
     return F.coalesce(parses & closed, F.lit(False))
 
 
-def is_json_array_text(body: Column | str) -> Column:
+def is_json_array_text(body: Column | str, parsed: Column | None = None) -> Column:
     """True when the text is a complete JSON array."""
-    return is_complete_json(body) & F.trim(_col(body)).startswith("[")
+    return is_complete_json(body, parsed) & F.trim(_col(body)).startswith("[")
 
 
 def is_empty_json_container(body: Column | str) -> Column:

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarlens.functions.calendar import DEFAULT_TZ, epoch_ms_to_local_date
-from bazaarlens.functions.json import is_complete_json, is_empty_json_container, is_json_array_text
+from bazaarlens.functions.json import (
+    is_complete_json, is_empty_json_container, is_json_array_text, parse_body,
+)
 from bazaarlens.functions.urls import SITE_ORIGIN
 from bazaarlens.functions.votes import CARGO_VOTE, SELLER_VOTE, vote_rate
 from bazaarlens.operators.listings import rated_products
@@ -120,10 +122,12 @@ def feed_page_rejects(pages: DataFrame) -> DataFrame:
 
 def _product_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, PRODUCT_FEED)
-    content = F.from_json("body", PRODUCT_PAGE_SCHEMA)["result"]["productReviews"]["content"]
+    parsed = parse_body("body")
+    content_type = PRODUCT_PAGE_SCHEMA["result"].dataType["productReviews"].dataType["content"].dataType
+    content = F.try_variant_get(parsed, "$.result.productReviews.content", content_type.simpleString())
     return latest.select(
         F.col("entity_id").alias("product_id"), "page",
-        F.when(is_complete_json("body"), content).alias("content"))
+        F.when(is_complete_json("body", parsed), content).alias("content"))
 
 
 def read_product_reviews(pages: DataFrame) -> DataFrame:
@@ -159,9 +163,12 @@ def read_product_reviews(pages: DataFrame) -> DataFrame:
 
 def _listing_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, LISTING_FEED)
+    parsed = parse_body("body")
     return latest.select(
-        F.col("entity_id").alias("store_id"), "page", "status", "body",
-        is_empty_json_container("body").alias("_end"))
+        F.col("entity_id").alias("store_id"), "page", "status",
+        is_empty_json_container("body").alias("_end"),
+        is_json_array_text("body", parsed).alias("_array"),
+        F.try_variant_get(parsed, "$", LISTING_PAGE_SCHEMA.simpleString()).alias("items"))
 
 
 def _listing_read_pages(pages: DataFrame) -> DataFrame:
@@ -177,7 +184,7 @@ def _listing_failures(read: DataFrame) -> DataFrame:
     bad = read.select(
         "store_id", "page",
         F.when(F.col("status") != 200, F.lit("status"))
-         .when(~is_json_array_text("body"), F.lit("unparsable")).alias("reason")
+         .when(~F.col("_array"), F.lit("unparsable")).alias("reason")
     ).where(F.col("reason").isNotNull())
     first = F.min_by(F.struct("page", "reason"), F.col("page"))
     return (bad.groupBy("store_id").agg(first.alias("_f"))
@@ -195,8 +202,7 @@ def read_store_listings(pages: DataFrame) -> DataFrame:
     read = _listing_read_pages(pages)
     failed = _listing_failures(read).select("store_id")
     good = read.join(failed, "store_id", "left_anti")
-    items = good.select("store_id", "page",
-                        F.posexplode(F.from_json("body", LISTING_PAGE_SCHEMA)).alias("pos", "item"))
+    items = good.select("store_id", "page", F.posexplode("items").alias("pos", "item"))
     return items.select("store_id", F.col("page").cast("int"), F.col("pos").cast("int"), "item.*")
 
 
@@ -209,13 +215,15 @@ def ingest_store_listings(pages: DataFrame, base_url: str = SITE_ORIGIN) -> Data
 
 def _seller_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, SELLER_FEED)
-    parsed = F.from_json("body", SELLER_PAGE_SCHEMA)["sellerReviews"]
-    ok = (F.col("status") == 200) & is_complete_json("body")
+    parsed = parse_body("body")
+    reviews_type = SELLER_PAGE_SCHEMA["sellerReviews"].dataType.simpleString()
+    section = F.try_variant_get(parsed, "$.sellerReviews", reviews_type)
+    ok = (F.col("status") == 200) & is_complete_json("body", parsed)
     return latest.select(
         F.col("entity_id").alias("store_id"), "page", "status",
         ok.alias("_ok"),
-        F.when(ok, parsed["content"]).alias("content"),
-        F.when(ok, F.coalesce(parsed["totalPages"], F.lit(0))).alias("_total_pages"))
+        F.when(ok, section["content"]).alias("content"),
+        F.when(ok, F.coalesce(section["totalPages"], F.lit(0))).alias("_total_pages"))
 
 
 def _seller_last_pages(parsed: DataFrame) -> DataFrame:
