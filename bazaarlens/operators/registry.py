@@ -41,9 +41,12 @@ FROM users u LEFT JOIN store_registry r USING (user_email)
 """
 
 
+SUBMISSION_COLUMNS = ("submission_id", "user_email", "submitted_at", "url")
+
+
 def distinct_submissions(submissions: DataFrame) -> DataFrame:
-    """One row per submission; rows with equal ``submission_id`` are copies."""
-    return submissions.dropDuplicates(["submission_id"])
+    """One row per submission; rows with equal ``submission_id`` are copies (a hash distinct)."""
+    return submissions.select(*SUBMISSION_COLUMNS).distinct()
 
 
 def submission_store_ids(submissions: DataFrame) -> DataFrame:

@@ -65,8 +65,7 @@ def merge_reviews(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     columns = list(feeds.PRODUCT_REVIEW_COLUMNS)
     crawled_products = crawled.select("product_id").distinct()
     kept = (stored.join(crawled_products, "product_id", "left_anti")
-                  .dropDuplicates(["product_id", "page", "pos"])
-                  .select(*columns))
+                  .select(*columns).distinct())
     return crawled.select(*columns).unionByName(kept)
 
 

@@ -10,6 +10,10 @@ rule reduces to "pages below the first page number that is absent or
 flagged", the smallest non-negative integer missing from a set of page
 numbers.  That number is found with an anti-join of {0} and {p + 1} against
 the set, so no task ever holds all pages of one entity.
+
+The newest copies are parsed once (one VARIANT parse per body) and staged in
+the shared checkpoint folder: the stop rule and the row extraction both read
+the staged pages, so no branch repeats the copy selection or the parse.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from bazaarlens.functions.json import (
 from bazaarlens.functions.urls import SITE_ORIGIN
 from bazaarlens.functions.votes import CARGO_VOTE, SELLER_VOTE, vote_rate
 from bazaarlens.operators.listings import rated_products
+from bazaarlens.session import stage
 
 PRODUCT_FEED = "product_reviews"
 LISTING_FEED = "store_products"
@@ -121,6 +126,10 @@ def feed_page_rejects(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- product reviews
 
 def _product_pages(pages: DataFrame) -> DataFrame:
+    return stage(_parse_product_pages(pages), pages.sparkSession, "product_pages")
+
+
+def _parse_product_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, PRODUCT_FEED)
     parsed = parse_body("body")
     content_type = PRODUCT_PAGE_SCHEMA["result"].dataType["productReviews"].dataType["content"].dataType
@@ -162,6 +171,10 @@ def read_product_reviews(pages: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- store listings
 
 def _listing_pages(pages: DataFrame) -> DataFrame:
+    return stage(_parse_listing_pages(pages), pages.sparkSession, "listing_pages")
+
+
+def _parse_listing_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, LISTING_FEED)
     parsed = parse_body("body")
     return latest.select(
@@ -214,6 +227,10 @@ def ingest_store_listings(pages: DataFrame, base_url: str = SITE_ORIGIN) -> Data
 # ---------------------------------------------------------------- seller reviews
 
 def _seller_pages(pages: DataFrame) -> DataFrame:
+    return stage(_parse_seller_pages(pages), pages.sparkSession, "seller_pages")
+
+
+def _parse_seller_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, SELLER_FEED)
     parsed = parse_body("body")
     reviews_type = SELLER_PAGE_SCHEMA["sellerReviews"].dataType.simpleString()
