@@ -217,3 +217,19 @@ def approx_store_rating_median(rated: DataFrame, accuracy: int = 10000) -> DataF
     return rated.groupBy("store_id").agg(
         F.count("*").alias("n"),
         F.percentile_approx("average_rating", 0.5, accuracy).cast("double").alias("est_median"))
+
+
+def store_headline(rated: DataFrame) -> DataFrame:
+    """Rated count, plain mean, lowest and highest product id and the five star counts per store.
+
+    One aggregation over the rated rows (partial per task, then per store), so
+    the headline needs a single scan and shuffle rather than one per figure.
+    """
+    order = F.struct("average_rating", "page", "pos")
+    star = star_bucket("average_rating")
+    return rated.groupBy("store_id").agg(
+        F.count("*").alias("rated_products"),
+        _decimal_mean("average_rating").alias("mean_rating"),
+        F.min_by("id", order).alias("lowest_id"),
+        F.max_by("id", order).alias("highest_id"),
+        F.array(*[F.count_if(star == s) for s in range(1, 6)]).alias("star_counts"))

@@ -126,25 +126,22 @@ def store_comment_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.top_words(words.review_tokens(slots, key=("store_id", "page", "pos")), group=["store_id"])
 
 
+def store_headline_report(rated_rows: DataFrame, seller_rows: DataFrame) -> DataFrame:
+    """The store report's headline row per store with rated products."""
+    reviews = seller_rows.groupBy("store_id").agg(F.count("*").alias("_reviews"))
+    return (listings.store_headline(rated_rows)
+            .join(reviews, "store_id", "left")
+            .select("store_id", "rated_products", "mean_rating", "lowest_id", "highest_id",
+                    "star_counts",
+                    F.coalesce("_reviews", F.lit(0)).cast("bigint").alias("seller_reviews")))
+
+
 def store_report_tables(rated_rows: DataFrame, seller_facts: DataFrame) -> dict[str, DataFrame]:
     """All tables of the store report."""
-    means = listings.store_mean_rating(rated_rows)
-    low = listings.lowest_rated_product(rated_rows).select("store_id", F.col("id").alias("lowest_id"))
-    high = listings.highest_rated_product(rated_rows).select("store_id", F.col("id").alias("highest_id"))
-    histogram = listings.store_star_histogram(rated_rows)
-    star_counts = (histogram.groupBy("store_id")
-                   .agg(F.array_sort(F.collect_list(F.struct("star", "product_count"))).alias("_h"))
-                   .select("store_id", F.transform("_h", lambda x: x["product_count"]).alias("star_counts")))
-    reviews = seller_facts.groupBy("store_id").agg(F.count("*").alias("_reviews"))
-    report = (means.join(low, "store_id").join(high, "store_id").join(star_counts, "store_id")
-                   .join(reviews, "store_id", "left")
-                   .select("store_id", "rated_products", "mean_rating", "lowest_id", "highest_id",
-                           "star_counts",
-                           F.coalesce("_reviews", F.lit(0)).cast("bigint").alias("seller_reviews")))
     return {
-        "store_report": report,
+        "store_report": store_headline_report(rated_rows, seller_facts),
         "products_by_rating": listings.products_by_rating(rated_rows),
-        "store_star_histogram": histogram,
+        "store_star_histogram": listings.store_star_histogram(rated_rows),
         "rating_bubble_points": listings.rating_bubble_points(rated_rows),
         "seller_reviews_by_month": seller_reviews.seller_reviews_by_month(seller_facts),
         "seller_reviews_by_weekday": seller_reviews.seller_reviews_by_weekday(seller_facts),
@@ -153,7 +150,7 @@ def store_report_tables(rated_rows: DataFrame, seller_facts: DataFrame) -> dict[
 
 def store_report(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures of every store with rated products."""
-    return store_report_tables(rated(spark, folder), facts(spark, folder))["store_report"]
+    return store_headline_report(rated(spark, folder), seller_slots(spark, folder, ()))
 
 
 # Reference SQL (DuckDB) for the store report headline.
