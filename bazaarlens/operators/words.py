@@ -65,13 +65,18 @@ def first_seen_counts(tokens: DataFrame, group: Sequence[str]) -> DataFrame:
                          F.min_by("_token", "_slot").alias("_first_token")))
 
 
-def top_words(tokens: DataFrame, group: Sequence[str] = ("product_id",), k: int = TOP_WORDS) -> DataFrame:
+def top_words(tokens: DataFrame, group: Sequence[str] = ("product_id",), k: int = TOP_WORDS,
+              bounded: bool = False) -> DataFrame:
     """The ``k`` most frequent words per group; ties go to the earlier first occurrence
-    in (page, pos, token_pos) order."""
+    in (page, pos, token_pos) order.
+
+    ``bounded=True`` says every group holds the words of a bounded number of
+    reviews (a 70-review tail), so the hash-bucket round of the cut is skipped.
+    """
     group = list(group)
     counts = first_seen_counts(tokens, group)
     order = [F.col("occurrences").desc(), F.col("_first_slot").asc(), F.col("_first_token").asc()]
-    ranked = top_k_per_group(counts, group, order, k, spread_by=["word"])
+    ranked = top_k_per_group(counts, group, order, k, spread_by=None if bounded else ["word"])
     return ranked.select(*group, F.col("rank").cast("int"), "word", "occurrences")
 
 

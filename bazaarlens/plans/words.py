@@ -29,7 +29,7 @@ def top_words(spark: SparkSession, folder: str) -> DataFrame:
 def tail_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of every product's last 70 reviews (longer filler list)."""
     tail = reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS))
-    return words.top_words(words.tail_tokens(tail))
+    return words.top_words(words.tail_tokens(tail), bounded=True)
 
 
 def summary_prompts(spark: SparkSession, folder: str) -> DataFrame:
