@@ -25,7 +25,7 @@ PROMPT_PREFIX = "Özetle: ***"
 REVIEW_DATE_SQL = """CASE WHEN regexp_full_match(substr(comment_date, 1, 10), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
      THEN try_strptime(substr(comment_date, 1, 10), '%Y-%m-%d')::DATE END"""
 
-# DuckDB list of Turkish month names, for the reference SQL.
+# DuckDB list of Turkish month names, for the check SQL.
 MONTH_NAMES_SQL = ("['Ocak','Şubat','Mart','Nisan','Mayıs','Haziran','Temmuz','Ağustos',"
                    "'Eylül','Ekim','Kasım','Aralık']")
 

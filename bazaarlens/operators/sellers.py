@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.ratings import share_pct
 from bazaarlens.operators.common import rank_within
 
-# Reference SQL (DuckDB) over the stored tables, for checking the jobs.
+# Equivalent DuckDB SQL over the stored tables, used to check the jobs.
 PRODUCT_SLOTS_CTE = """product_slots AS (
     SELECT DISTINCT ON (product_id, page, pos) * FROM product_reviews)"""
 

@@ -152,7 +152,7 @@ def approx_heavy_hitters(tokens: DataFrame, capacity: int = SKETCH_CAPACITY,
                  .select("word", F.col("est_occurrences").cast("bigint")))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 def _sql_list(words) -> str:
     return "(" + ", ".join(f"'{w}'" for w in words) + ")"

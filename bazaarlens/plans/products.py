@@ -148,7 +148,7 @@ def product_report(spark: SparkSession, folder: str) -> DataFrame:
     return product_report_tables(slots)["product_report"]
 
 
-# Reference SQL (DuckDB) for the report headline.
+# Equivalent DuckDB SQL for the report headline, used to check it.
 def _product_report_sql() -> str:
     from bazaarlens.operators.words import TOP_WORDS_SQL
     top = TOP_WORDS_SQL.replace("WITH product_slots AS", "WITH product_slots_w AS", 1) \

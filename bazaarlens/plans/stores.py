@@ -153,7 +153,7 @@ def store_report(spark: SparkSession, folder: str) -> DataFrame:
     return store_headline_report(rated(spark, folder), seller_slots(spark, folder, ()))
 
 
-# Reference SQL (DuckDB) for the store report headline.
+# Equivalent DuckDB SQL for the store report headline, used to check it.
 def _store_report_sql() -> str:
     rated_sql = listings.RATED_PRODUCTS_SQL
     return f"""

@@ -303,7 +303,7 @@ def failed_stores(pages: DataFrame) -> DataFrame:
     return listing.unionByName(seller)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- DuckDB check SQL
 
 def _latest_sql(feed: str) -> str:
     return f"""SELECT * FROM feed_pages WHERE feed = '{feed}'
