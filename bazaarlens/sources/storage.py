@@ -59,3 +59,17 @@ def read_snapshot(spark: SparkSession, table_dir: str, fmt: str = "parquet") ->
     if not versions:
         return None
     return spark.read.format(fmt).load(f"{table_dir.rstrip('/')}/v={versions[-1]:08d}")
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Integer values of the ``column=<n>`` sub-folders of ``folder`` (none when it is absent).
+
+    With dynamic partition overwrite a partition folder appears only when its
+    job commits, so every listed value is complete.
+    """
+    fs, hpath = _fs_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    prefix = f"{column}="
+    return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(hpath)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))

@@ -17,6 +17,13 @@ old rows.  Readers drop placeholders (``read_ingested``).  Progress lives in
 the streaming checkpoint; a restart replays at most the last batch, whose
 writes are idempotent.  The number of buckets bounds how much one batch
 recomputes.
+
+Every ``compact_every`` batches the newest page copies of the touched
+buckets are written as a compacted snapshot (``upto=<batch>``); later
+batches read a bucket's newest snapshot plus only the log batches after it,
+so the pages read per batch stop growing with superseded copies.  A batch
+never reads the snapshot it writes itself, so a replayed batch rewrites the
+same snapshot from the same input.
 """
 
 from __future__ import annotations
@@ -29,6 +36,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.sources import feeds
+from bazaarlens.sources.storage import partition_values
 
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -41,6 +49,12 @@ FEED_PAGE_SCHEMA = T.StructType([
 ])
 
 DEFAULT_BUCKETS = 64
+DEFAULT_COMPACT_EVERY = 10
+
+_LOG_SCHEMA = T.StructType(FEED_PAGE_SCHEMA.fields + [
+    T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+_SNAPSHOT_SCHEMA = T.StructType(FEED_PAGE_SCHEMA.fields + [
+    T.StructField("bucket", T.IntegerType()), T.StructField("upto", T.LongType())])
 
 
 def _bucket(col: str, buckets: int):
@@ -58,9 +72,37 @@ def _replace_buckets(df: DataFrame, path: str) -> None:
        .partitionBy("bucket").parquet(path))
 
 
+def _any_of(conditions):
+    out = F.lit(False)
+    for c in conditions:
+        out = out | c
+    return out
+
+
+def _logged_pages(spark: SparkSession, log_dir: str, snapshot_dir: str, touched: list[int],
+                  batch_id: int) -> DataFrame:
+    """Pages of the touched buckets: newest earlier snapshot plus the log batches after it."""
+    points = {}
+    for b in touched:
+        earlier = [u for u in partition_values(spark, f"{snapshot_dir}/bucket={b}", "upto") if u < batch_id]
+        if earlier:
+            points[b] = max(earlier)
+    bucket, batch = F.col("bucket"), F.col("batch_id")
+    logged = (spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
+                   .where(_any_of([(bucket == b) & (batch > points.get(b, -1)) for b in touched]))
+                   .drop("batch_id"))
+    if not points:
+        return logged
+    snapshots = (spark.read.schema(_SNAPSHOT_SCHEMA).parquet(snapshot_dir)
+                      .where(_any_of([(bucket == b) & (F.col("upto") == u) for b, u in points.items()]))
+                      .drop("upto"))
+    return logged.unionByName(snapshots)
+
+
 def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, out_dir: str,
-                  buckets: int):
+                  buckets: int, compact_every: int):
     log_dir = f"{out_dir}/page_log"
+    snapshot_dir = f"{out_dir}/page_snapshots"
     table_dir = f"{out_dir}/table"
     rejects_dir = f"{out_dir}/rejects"
 
@@ -80,11 +122,13 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
             pages.unpersist()
         if not touched:
             return
-        log_schema = T.StructType(FEED_PAGE_SCHEMA.fields + [
-            T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
-        logged = (spark.read.schema(log_schema).parquet(log_dir)
-                       .where(F.col("bucket").isin(touched)))
-        logged_pages = logged.drop("bucket", "batch_id")
+        logged = _logged_pages(spark, log_dir, snapshot_dir, touched, batch_id)
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            (feeds.latest_pages(logged).withColumn("upto", F.lit(batch_id).cast("long"))
+                  .repartition("bucket").write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("bucket", "upto").parquet(snapshot_dir))
+        logged_pages = logged.drop("bucket")
         result = job(logged_pages).withColumn("bucket", _bucket(key, buckets))
         marks = _placeholders(spark, T.StructType(result.schema.fields[:-1]), touched)
         _replace_buckets(result.unionByName(marks), table_dir)
@@ -98,12 +142,13 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
 
 def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, feed: str,
            job: Callable[[DataFrame], DataFrame], key: str, buckets: int,
-           max_files_per_trigger: int | None, available_now: bool) -> StreamingQuery:
+           max_files_per_trigger: int | None, available_now: bool,
+           compact_every: int) -> StreamingQuery:
     reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source_dir).writeStream
-              .foreachBatch(_ingest_batch(feed, job, key, out_dir.rstrip("/"), buckets))
+              .foreachBatch(_ingest_batch(feed, job, key, out_dir.rstrip("/"), buckets, compact_every))
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -113,24 +158,26 @@ def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: s
 def start_product_review_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                                 checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
                                 max_files_per_trigger: int | None = None,
-                                available_now: bool = False) -> StreamingQuery:
+                                available_now: bool = False,
+                                compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep ``out_dir/table`` equal to the batch product review ingest of all pages seen."""
     return _start(spark, source_dir, out_dir, checkpoint_dir, feeds.PRODUCT_FEED,
                   feeds.read_product_reviews, "product_id", buckets, max_files_per_trigger,
-                  available_now)
+                  available_now, compact_every)
 
 
 def start_seller_review_ingest(spark: SparkSession, source_dir: str, out_dir: str,
                                checkpoint_dir: str, buckets: int = DEFAULT_BUCKETS,
                                max_files_per_trigger: int | None = None,
-                               available_now: bool = False) -> StreamingQuery:
+                               available_now: bool = False,
+                               compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep ``out_dir/table`` equal to the batch seller review ingest of all pages seen.
 
     A store that becomes failed under a newer copy loses its rows.
     """
     return _start(spark, source_dir, out_dir, checkpoint_dir, feeds.SELLER_FEED,
                   feeds.ingest_seller_reviews, "store_id", buckets, max_files_per_trigger,
-                  available_now)
+                  available_now, compact_every)
 
 
 def read_ingested(spark: SparkSession, out_dir: str, key: str, table: str = "table") -> DataFrame:

@@ -2,8 +2,11 @@
 
 import datetime as dt
 import json
+import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import registry as registry_ops
@@ -53,18 +56,20 @@ def _all_pages(spark, folder):
     return spark.read.schema(pages.FEED_PAGE_SCHEMA).parquet(folder)
 
 
-def test_page_streams_equal_batch_after_restart(spark):
+@pytest.mark.parametrize("compact_every", [1, 2, 10])
+def test_page_streams_equal_batch_after_restart(spark, compact_every):
     base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
     src = f"{base}/src"
     _write_arrivals(spark, src, ARRIVALS[:1])
     for start, out in ((pages.start_product_review_ingest, "prod"), (pages.start_seller_review_ingest, "sell")):
-        start(spark, src, f"{base}/{out}", f"{base}/{out}_ck", buckets=4, available_now=True).awaitTermination()
+        start(spark, src, f"{base}/{out}", f"{base}/{out}_ck", buckets=4, available_now=True,
+              compact_every=compact_every).awaitTermination()
     mid = pages.read_ingested(spark, f"{base}/sell", "store_id")
     assert sorted(r.review_id for r in mid.collect()) == [20]
     _write_arrivals(spark, src, ARRIVALS[1:])
     for start, out in ((pages.start_product_review_ingest, "prod"), (pages.start_seller_review_ingest, "sell")):
         start(spark, src, f"{base}/{out}", f"{base}/{out}_ck", buckets=4, max_files_per_trigger=1,
-              available_now=True).awaitTermination()
+              available_now=True, compact_every=compact_every).awaitTermination()
     everything = _all_pages(spark, src)
     prod = pages.read_ingested(spark, f"{base}/prod", "product_id")
     assert sorted(map(tuple, prod.collect())) == sorted(map(tuple, feeds.read_product_reviews(everything).collect()))
@@ -74,6 +79,7 @@ def test_page_streams_equal_batch_after_restart(spark):
     assert sorted(r.review_id for r in sell.collect()) == [10, 11]
     rejects = pages.read_ingested(spark, f"{base}/prod", "entity_id", table="rejects")
     assert rejects.count() == 0
+    assert os.path.isdir(f"{base}/prod/page_snapshots") == (compact_every <= 2)
 
 
 def test_month_count_stream_counts_late_and_repeated_rows_once(spark):
