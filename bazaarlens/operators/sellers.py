@@ -170,3 +170,24 @@ def seller_monthly_rating(slots: DataFrame) -> DataFrame:
                        .select("seller_name", "month_start", "products", "reviews", "rated",
                                F.try_divide(F.col("_s").cast("double"), F.col("rated").cast("double"))
                                .alias("average_rate")))
+
+
+PRODUCT_RATING_GAP_SQL = f"""
+WITH stats AS ({SELLER_STATS_SQL})
+SELECT product_id, seller_name, total_reviews, average_rating,
+       max(average_rating) OVER (PARTITION BY product_id) AS best_rating,
+       (average_rating - max(average_rating) OVER (PARTITION BY product_id))::DOUBLE AS gap
+FROM stats
+"""
+
+
+def product_rating_gap(stats: DataFrame, key: str = "product_id") -> DataFrame:
+    """Each seller's mean rating beside the best mean among the key's sellers, and the gap.
+
+    ``gap`` is 0 for the best seller(s) and negative for the rest; sellers
+    without rated reviews have a null gap.  ``stats`` is ``seller_stats``.
+    """
+    best = stats.groupBy(key).agg(F.max("average_rating").alias("best_rating"))
+    return (stats.join(best, key)
+                 .select(key, "seller_name", "total_reviews", "average_rating", "best_rating",
+                         (F.col("average_rating") - F.col("best_rating")).alias("gap")))

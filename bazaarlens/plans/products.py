@@ -60,6 +60,11 @@ def approx_seller_reach(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.approx_seller_reach(read_table(spark, folder, PRODUCT_REVIEWS))
 
 
+def product_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Every seller's mean rating against the best seller of the same product."""
+    return sellers.product_rating_gap(sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS)))
+
+
 def seller_monthly_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Every seller's mean star rating per calendar month across its products."""
     return sellers.seller_monthly_rating(product_slots(spark, folder, DATE_COLUMNS + ("seller_name",)))

@@ -88,3 +88,9 @@ def test_monthly_counts_zero_fill_and_forecast(spark):
     fc = reviews.review_count_forecast(series).first()
     assert fc.months == 3 and abs(fc.slope + 0.5) < 1e-12 and abs(fc.intercept - 1.5) < 1e-12
     assert str(fc.next_month) == "2023-04-01" and abs(fc.forecast - 0.0) < 1e-12
+
+
+def test_rating_gap_to_best_seller(spark):
+    gaps = sellers.product_rating_gap(sellers.seller_stats(product_reviews(spark)))
+    got = {r.seller_name: (r.best_rating, round(r.gap, 9)) for r in gaps.collect()}
+    assert got == {"Cem": (5.0, 0.0), "Alfa": (5.0, -0.5), "Beta": (5.0, round(8 / 3 - 5.0, 9))}
