@@ -120,39 +120,44 @@ def reviews_by_month(slots: DataFrame, key: str = "product_id") -> DataFrame:
     return counts.select(key, "month", month_name("month").alias("month_name"), "review_count")
 
 
-def monthly_review_counts(slots: DataFrame) -> DataFrame:
-    """Zero-filled review counts per calendar month, from each product's first to last dated month.
+def zero_filled_monthly_counts(dated: DataFrame, key: str, date_col: str) -> DataFrame:
+    """Counts per key and calendar month of ``date_col``, zero-filled from the key's first to last month.
 
-    Counts are aggregated first; only the per-product month series (one row
-    per month of its span) is generated and outer-joined to them.
+    ``dated`` has no null dates.  Counts are aggregated first; only the month
+    series of each key (one row per month of its span) is generated and
+    outer-joined to them.
     """
-    dated = with_review_date(slots).where(F.col("review_date").isNotNull())
-    counts = (dated.groupBy("product_id", month_start("review_date").alias("month_start"))
+    counts = (dated.groupBy(key, month_start(date_col).alias("month_start"))
                    .agg(F.count("*").alias("review_count")))
-    spans = counts.groupBy("product_id").agg(F.min("month_start").alias("lo"),
-                                             F.max("month_start").alias("hi"))
-    series = spans.select("product_id", F.explode(
+    spans = counts.groupBy(key).agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    series = spans.select(key, F.explode(
         F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    return (series.join(counts, ["product_id", "month_start"], "left")
-                  .select("product_id", "month_start",
+    return (series.join(counts, [key, "month_start"], "left")
+                  .select(key, "month_start",
                           F.coalesce("review_count", F.lit(0)).cast("bigint").alias("review_count")))
 
 
-def review_count_forecast(series: DataFrame) -> DataFrame:
+def monthly_review_counts(slots: DataFrame) -> DataFrame:
+    """Zero-filled review counts per calendar month, from each product's first to last dated month."""
+    dated = with_review_date(slots).where(F.col("review_date").isNotNull())
+    return zero_filled_monthly_counts(dated, "product_id", "review_date")
+
+
+def review_count_forecast(series: DataFrame, key: str = "product_id") -> DataFrame:
     """Least-squares line of monthly review counts on month number; next month's value.
 
-    ``series`` is the output of ``monthly_review_counts``.  Products need at
-    least two months.  The forecast is not clipped at zero.
+    ``series`` is a zero-filled monthly series (``monthly_review_counts``).
+    Keys need at least two months.  The forecast is not clipped at zero.
     """
-    first = F.min("month_start").over(Window.partitionBy("product_id"))
+    first = F.min("month_start").over(Window.partitionBy(key))
     numbered = series.withColumn("t", F.months_between("month_start", first).cast("double"))
-    fits = (numbered.groupBy("product_id")
+    fits = (numbered.groupBy(key)
                     .agg(F.count("*").alias("n"),
                          F.regr_slope(F.col("review_count").cast("double"), "t").alias("slope"),
                          F.regr_intercept(F.col("review_count").cast("double"), "t").alias("intercept"),
                          F.max("month_start").alias("last_month"))
                     .where(F.col("n") >= 2))
-    return fits.select("product_id", F.col("n").cast("int").alias("months"), "slope", "intercept",
+    return fits.select(key, F.col("n").cast("int").alias("months"), "slope", "intercept",
                        F.add_months("last_month", 1).alias("next_month"),
                        (F.col("intercept") + F.col("slope") * F.col("n")).alias("forecast"))
 

@@ -142,3 +142,53 @@ def store_monthly_votes(facts: DataFrame) -> DataFrame:
                  .agg(F.count("*").alias("reviews"),
                       F.avg("seller_rate").alias("avg_seller_rate"),
                       F.avg("cargo_rate").alias("avg_cargo_rate")))
+
+
+STORE_REPLY_RATE_SQL = f"""
+WITH {SELLER_SLOTS_CTE},
+dated AS (SELECT store_id, customer_satisfaction_response AS reply, {LOCAL_DATE_SQL} AS d FROM seller_slots)
+SELECT store_id, date_trunc('month', d)::DATE AS month_start, count(*)::BIGINT AS reviews,
+       count(*) FILTER (WHERE reply IS NOT NULL AND trim(reply) <> '')::BIGINT AS replied,
+       (count(*) FILTER (WHERE reply IS NOT NULL AND trim(reply) <> '') / count(*))::DOUBLE AS reply_rate
+FROM dated WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+STORE_REVIEW_FORECAST_SQL = f"""
+WITH {SELLER_SLOTS_CTE},
+dated AS (SELECT store_id, date_trunc('month', {LOCAL_DATE_SQL})::DATE AS m FROM seller_slots),
+counts AS (SELECT store_id, m, count(*) AS n FROM dated WHERE m IS NOT NULL GROUP BY ALL),
+spans AS (SELECT store_id, min(m) AS lo, max(m) AS hi FROM counts GROUP BY ALL),
+series AS (SELECT store_id, unnest(generate_series(lo, hi, INTERVAL 1 MONTH))::DATE AS m FROM spans),
+filled AS (SELECT s.store_id, s.m, coalesce(c.n, 0) AS n,
+                  date_diff('month', min(s.m) OVER (PARTITION BY s.store_id), s.m)::DOUBLE AS t
+           FROM series s LEFT JOIN counts c USING (store_id, m)),
+fits AS (SELECT store_id, count(*) AS k, regr_slope(n, t) AS slope, regr_intercept(n, t) AS intercept,
+                max(m) AS last_month
+         FROM filled GROUP BY store_id HAVING count(*) >= 2)
+SELECT store_id, k::INTEGER AS months, slope::DOUBLE AS slope, intercept::DOUBLE AS intercept,
+       (last_month + INTERVAL 1 MONTH)::DATE AS next_month, (intercept + slope * k)::DOUBLE AS forecast
+FROM fits
+"""
+
+
+def store_reply_rate(seller_slots: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Per store and calendar month: dated seller reviews, those with a store reply, and their share.
+
+    A reply counts when ``customer_satisfaction_response`` holds more than
+    blanks.  Slots carry only the store, date and reply columns.
+    """
+    reply = F.col("customer_satisfaction_response")
+    answered = reply.isNotNull() & (F.trim(reply) != "")
+    dated = (seller_slots.withColumn("_date", epoch_ms_to_local_date("creation_ms", tz))
+                         .where(F.col("_date").isNotNull()))
+    counts = dated.groupBy("store_id", month_start("_date").alias("month_start")).agg(
+        F.count("*").alias("reviews"), F.count_if(answered).alias("replied"))
+    return counts.withColumn("reply_rate", F.col("replied") / F.col("reviews"))
+
+
+def store_review_forecast(facts: DataFrame) -> DataFrame:
+    """Next month's seller review count per store from a straight-line trend of its zero-filled months."""
+    from bazaarlens.operators.reviews import review_count_forecast, zero_filled_monthly_counts
+    dated = facts.where(F.col("review_date").isNotNull())
+    series = zero_filled_monthly_counts(dated, "store_id", "review_date")
+    return review_count_forecast(series, key="store_id")

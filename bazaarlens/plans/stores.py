@@ -126,6 +126,17 @@ def store_comment_words(spark: SparkSession, folder: str) -> DataFrame:
     return words.top_words(words.review_tokens(slots, key=("store_id", "page", "pos")), group=["store_id"])
 
 
+def store_reply_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each store answers its seller reviews, per calendar month."""
+    slots = seller_slots(spark, folder, ("creation_ms", "customer_satisfaction_response"))
+    return seller_reviews.store_reply_rate(slots)
+
+
+def store_review_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next month's seller review count of every store from a straight-line trend."""
+    return seller_reviews.store_review_forecast(facts(spark, folder))
+
+
 def store_headline_report(rated_rows: DataFrame, seller_rows: DataFrame) -> DataFrame:
     """The store report's headline row per store with rated products."""
     reviews = seller_rows.groupBy("store_id").agg(F.count("*").alias("_reviews"))
