@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import decontaminate, hosts, mixing, surrogates, templates
+from bazaarlens.llm import decontaminate, hosts, language_model, mixing, near_duplicates, surrogates, templates, toxicity
 
 #: Host, path and verdict of the standing URL rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -15,6 +15,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _fold(key: str = "doc_id"):
+    """Fifth of the rows, from 0 to 4, by checksum of the id."""
+    return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(5))
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its words, those inside a benchmark passage, and a digest of the items found."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
@@ -47,3 +52,29 @@ def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines whose template recurs across documents."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     return templates.drop_recurring_lines(documents)
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier fitted to the labelled documents outside fold 0."""
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(_fold() != 0)
+    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the probability that it is toxic; fold 0 is held out from training."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity.score_texts(documents, toxicity_model(spark, folder))
+    return scored.select("doc_id", F.coalesce(_fold() == 0, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability under word frequencies and under a suffix tree; fold 1 is held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce(_fold() != 1, F.lit(True)).alias("train"))
+    scored = language_model.score_texts(documents, "train")
+    return scored.select("doc_id", F.coalesce(_fold() == 1, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its near-duplicate class, its exact copies and the different texts similar to it."""
+    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
