@@ -75,7 +75,8 @@ def _signatures(width: int, prefix: int, id_: str):
                 nodes[full, tree] = path
             flat = pa.array(nodes.ravel().view(np.int64))
             offsets = pa.array(np.arange(0, nodes.size + 1, TREES, dtype=np.int32))
-            yield pa.RecordBatch.from_arrays([rows.column(id_), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, flat)], ["id", "words", "nodes"])
+            yield pa.RecordBatch.from_arrays([rows.column(id_), rows.column("mark"), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(offsets, flat)],
+                                              ["id", "mark", "words", "nodes"])
 
     return run
 
@@ -155,17 +156,18 @@ def group_near_duplicates(documents: DataFrame, id_: str = "doc_id", text: str =
     Jaccard similarity of at least ``threshold``, and a class holds all texts
     connected by such links.  Returns, for each row, its id, ``class_id`` (the
     smallest id of its class), ``n_copies`` (rows with the same words, itself
-    included) and ``n_links`` (different texts similar to it).  Texts
+    included), ``n_links`` (different texts similar to it), ``text_hash`` (``xxhash64``
+    of the text) and ``is_first``, true for one text of each class (and for its repeated rows).  Texts
     without words, null ones included, are in a class of their own; rows
     without an id are only matched by equal words.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    rows = documents.select(F.col(id_).alias("id"), F.col(text).cast("binary").alias("text"))
+    rows = documents.select(F.col(id_).alias("id"), F.col(text).cast("binary").alias("text"), F.xxhash64(text).alias("mark"))
     kind = dict(rows.dtypes)["id"]
-    signed = stage(rows.mapInArrow(_signatures(width, prefix_length(threshold, recall), "id"), f"id {kind}, words binary, nodes array<long>"), spark, "signatures")
+    signed = stage(rows.mapInArrow(_signatures(width, prefix_length(threshold, recall), "id"), f"id {kind}, mark long, words binary, nodes array<long>"), spark, "signatures")
     known = signed.where("words is not null")
-    texts = known.groupBy("words").agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.min("nodes").alias("nodes"))
+    texts = known.groupBy("words").agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "mark"))).alias("first"), F.count("*").alias("copies"), F.min("nodes").alias("nodes"))
     texts = stage(texts, spark, "distinct-texts")
     under = texts.select("words", F.explode("nodes").alias("node"))
     hubs = under.groupBy("node").agg(F.min("words").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -173,8 +175,8 @@ def group_near_duplicates(documents: DataFrame, id_: str = "doc_id", text: str =
     sets = stage(connected_components(near), spark, "candidates")
 
     sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    chosen = sets.join(sizes, "component").join(texts.select(F.col("words").alias("node"), "first"), "node")
-    grams = (rows.join(chosen.select(F.col("first").alias("id"), F.col("node").alias("words")), "id")
+    chosen = sets.join(sizes, "component").join(texts.select(F.col("words").alias("node"), "first.id"), "node")
+    grams = (rows.join(chosen.select("id", F.col("node").alias("words")), "id")
              .select("words", "text").mapInArrow(_sets(width), "words binary, grams binary").dropDuplicates(["words"]))
     placed = (chosen.select(F.col("node").alias("words"), "component", "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -188,8 +190,10 @@ def group_near_duplicates(documents: DataFrame, id_: str = "doc_id", text: str =
     counts = linked.groupBy("words").agg(F.sum("links").alias("n_links"))
     whole = texts.select("words", "first", "copies").join(classes.withColumnRenamed("node", "words"), "words", "left").join(counts, "words", "left")
     whole = stage(whole.withColumn("component", F.coalesce("component", "words")), spark, "text-classes")
-    named = whole.groupBy("component").agg(F.min("first").alias("class_id"))
-    final = whole.join(named, "component").select("words", "class_id", F.col("copies").alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    named = whole.groupBy("component").agg(F.min("first").alias("class_first"))
+    final = whole.join(named, "component").select("words", "class_first", F.col("copies").alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    own = F.struct("id", "mark")
     return signed.join(final, "words", "left").select(
-        F.col("id").alias(id_), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.col("id").alias(id_), F.coalesce("class_first.id", "id").alias("class_id"), F.coalesce("n_copies", F.lit(1)).alias("n_copies"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.col("mark").alias("text_hash"),
+        (F.col("class_first").isNull() | (own == F.col("class_first"))).alias("is_first"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, surrogates, templates, toxicity
+from bazaarlens.llm import decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, repeats, surrogates, templates, toxicity
 
 #: Host, path and verdict of the standing URL rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -77,10 +77,17 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its near-duplicate class, its exact copies and the different texts similar to it."""
-    return near_duplicates.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    classes = near_duplicates.group_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    return classes.select("doc_id", "class_id", "n_copies", "n_links")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it repeats earlier documents, and a digest of what remains."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.coalesce("text", F.lit("").cast("binary")), 256).alias("kept_sha256"))
