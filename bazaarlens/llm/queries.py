@@ -57,7 +57,7 @@ def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
     """The classifier fitted to the labelled documents outside fold 0."""
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(_fold() != 0)
-    return toxicity.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.train(_table(spark, folder, "documents"), labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm.hashing import ALNUM, Texts, chunks
 from bazaarlens.llm.texts import add_columns
-from bazaarlens.session import ship_package
+from bazaarlens.session import ship_package, stage
 
 _BEGINNINGS = (4, 5, 6, 7, 8)
 _REPEATED = np.uint64(0x5851F42D4C957F2D)
@@ -132,18 +132,23 @@ def fit_linear(matrix: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rou
     return w[:-1], float(w[-1])
 
 
-def train(marked: DataFrame, max_rows: int = 20_000, max_voters: int = 600, min_documents: int = 5) -> ToxicityModel:
-    """Fit the classifier to texts with a mark ``toxic`` (1 or 0).
+def train(documents: DataFrame, labels: DataFrame, id_: str = "doc_id", max_rows: int = 20_000, max_voters: int = 600,
+          min_documents: int = 5) -> ToxicityModel:
+    """Fit the classifier to the documents that ``labels`` marks as ``toxic`` (1 or 0).
 
-    At most about ``max_rows`` rows are used, chosen by their hash; rows with a
-    null text or mark are left out.  Without marks of both kinds the model gives
+    About ``max_rows`` labels are used, chosen by the hash of their id, so the
+    training texts are bounded; null ids, texts and marks are left out.  Without marks of both kinds the model gives
     every text the share of toxic marks.
     """
-    ship_package(marked.sparkSession)
-    usable = marked.select("text", "toxic").where("text is not null and toxic in (0, 1)")
-    n = usable.count()
+    spark = documents.sparkSession
+    ship_package(spark)
+    marks = labels.select(F.col(id_).alias("id"), "toxic").where("id is not null and toxic in (0, 1)")
+    n = marks.count()
     if n > max_rows:
-        usable = usable.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
+        marks = marks.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(max_rows / n * (1 << 30)))
+    # the ids are bounded by ``max_rows``, so the texts need no shuffle
+    usable = documents.select(F.col(id_).alias("id"), "text").where("text is not null").join(F.broadcast(marks), "id").select("text", "toxic")
+    usable = stage(usable, spark, "marked-texts")
     kinds = {r["toxic"]: r["n"] for r in usable.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     toxic, clean = kinds.get(1, 0), kinds.get(0, 0)
     nothing = ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), float(np.log((toxic + 0.5) / (clean + 0.5))))

@@ -24,8 +24,7 @@ def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, fitted to the folder's labels, finds toxic."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return toxicity.score_texts(docs, model).where("score < 0.5").select(*docs.columns)
 
 
