@@ -34,6 +34,7 @@ from bazaarlens.session import ship_package, stage
 END = np.uint64(0x2545F4914F6CDD1D)
 ORDERS = (1, 2, 3)
 _GROUP_TOKENS = 3_000_000
+_LEAST = 4  # occurrences below which no divergence is evident
 
 
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -105,7 +106,7 @@ def _frequent(documents: DataFrame, share: float) -> tuple[pd.DataFrame, int]:
              .groupBy("length", "gram").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"), F.sum("n").alias("n")))
     found = stage(found, documents.sparkSession, "suffix-candidates")
     total = (found.where("length = 0").first() or {"n": 0})["n"]
-    return found.where((F.col("length") > 0) & (F.col("n") >= share / 2 * total)).toPandas(), total
+    return found.where((F.col("length") > 0) & (F.col("n") >= max(share / 2 * total, _LEAST))).toPandas(), total
 
 
 def _exact_counts(documents: DataFrame, tables: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
