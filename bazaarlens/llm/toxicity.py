@@ -95,14 +95,14 @@ def label_model(matrix: np.ndarray, marks: np.ndarray, rounds: int = 25) -> np.n
     most a few percent of the texts.  Voters that repeat one another within a class
     share one vote, by their correlations.
     """
-    votes_ = np.column_stack([matrix, marks]).astype(np.float64)
+    votes_ = np.column_stack([matrix, marks]).astype(np.float32)
     posterior = np.where(marks > 0, 0.9, 0.02)
     for _ in range(rounds):
         share = posterior.mean()
         p1 = (posterior @ votes_ + 0.5) / (posterior.sum() + 1)
         p0 = ((1 - posterior) @ votes_ + 0.5 * share) / ((1 - posterior).sum() + 1)
         p0[-1], p1[-1] = np.clip(p0[-1], 0.002, 0.02), np.clip(p1[-1], 0.9, 0.99)
-        rest = votes_ - np.outer(posterior, p1) - np.outer(1 - posterior, p0)
+        rest = (votes_ - np.outer(posterior, p1) - np.outer(1 - posterior, p0)).astype(np.float32)
         spread = np.sqrt((rest**2).sum(axis=0)) + 1e-9
         alike = np.clip((rest.T @ rest) / np.outer(spread, spread), 0, 1)
         alone = 1 / np.maximum(np.where(alike > 0.1, alike, 0).sum(axis=0), 1)
@@ -132,7 +132,7 @@ def fit_linear(matrix: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rou
     return w[:-1], float(w[-1])
 
 
-def train(documents: DataFrame, labels: DataFrame, id_: str = "doc_id", max_rows: int = 20_000, max_voters: int = 600,
+def train(documents: DataFrame, labels: DataFrame, id_: str = "doc_id", max_rows: int = 12_000, max_voters: int = 400,
           min_documents: int = 5) -> ToxicityModel:
     """Fit the classifier to the documents that ``labels`` marks as ``toxic`` (1 or 0).
 
