@@ -102,10 +102,11 @@ def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
     """For each part, which of its keys another text holds too."""
     keys = [np.frombuffer(k, np.uint32) for k in rows["keys"]]
     many = [np.unpackbits(np.frombuffer(m, np.uint8), count=len(k)).astype(bool) for m, k in zip(rows["many"], keys, strict=True)]
-    whole = np.concatenate(keys)
-    order = np.sort(whole)
-    twice = np.unique(np.concatenate([order[1:][order[1:] == order[:-1]], whole[np.concatenate(many)]]))
-    marks = [np.packbits(np.isin(k, twice)).tobytes() for k in keys]
+    whole, shared = np.concatenate(keys), np.concatenate(many)
+    order = np.argsort(whole, kind="stable")
+    same = np.flatnonzero(whole[order[1:]] == whole[order[:-1]])
+    shared[order[same]] = shared[order[same + 1]] = True
+    marks = [np.packbits(m).tobytes() for m in np.split(shared, np.cumsum([len(k) for k in keys])[:-1])]
     return pd.DataFrame({"part": rows["part"], "shard": rows["shard"], "marks": marks})
 
 
@@ -218,7 +219,7 @@ def remove_repeats(documents: DataFrame, id_: str = "doc_id", text: str = "text"
     """
     spark = documents.sparkSession
     ship_package(spark)
-    shards = shards or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    shards = shards or max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     rows = documents.select(F.col(id_).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id is not null")
     parts = stage(rows.mapInArrow(_pack_texts, "part string, ids binary, sizes binary, body binary"), spark, "text-parts")
     keys = parts.mapInArrow(_send_keys(width, shards), "shard long, part string, keys binary, many binary")
