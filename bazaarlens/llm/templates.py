@@ -27,10 +27,9 @@ def _tokens(line: Column) -> Column:
     return F.transform(F.filter(F.split(line, r"\s+"), lambda t: t != ""), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
 
 
-def _head(line: Column, depth: int) -> Column:
-    """Leading tokens of a trimmed line, those with a digit replaced by the field mark."""
-    lead = F.split(line, r"\s+", depth + 1)
-    return F.transform(F.slice(lead, 1, depth), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
+def _leaf(line: str, depth: int) -> Column:
+    """Key of a trimmed line in the tree: its number of tokens and the leading ones, fields masked."""
+    return F.xxhash64("n", F.regexp_replace(F.substring_index(line, " ", depth), r"\S*[0-9]\S*", FIELD))
 
 
 def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens: int, min_constant: float) -> DataFrame:
@@ -39,8 +38,8 @@ def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens:
     ``lines`` has ``row`` (a number per document), ``at`` (place of the line) and ``line`` (trimmed).
     """
     spark = lines.sparkSession
-    sized = lines.withColumn("n", F.regexp_count("line", F.lit(r"\S+"))).where(F.col("n") >= min_tokens)
-    placed = sized.withColumn("leaf", F.xxhash64("n", _head(F.col("line"), depth)))
+    sized = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).where(F.col("n") >= min_tokens)
+    placed = sized.withColumn("leaf", _leaf("line", depth))
     # a leaf seen in one document only cannot hold a recurring line; the test needs two numbers per leaf
     shared = (placed.groupBy("leaf").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("lines"))
               .where((F.col("a") != F.col("b")) & (F.col("lines") >= min_documents)).select("leaf"))
