@@ -15,13 +15,6 @@ from bazaarlens.functions.calendar import (
 )
 from bazaarlens.functions.votes import CARGO_VOTE, SELLER_VOTE, vote_rate
 
-# Feed fields that never reach a report: personal data (reviewer name,
-# shipment number) and unused pass-through fields.
-DROPPED_FIELDS = ("user_full_name", "shipment_number", "platform", "review_status",
-                  "order_type", "last_modified_ms", "last_edited_ms", "delivery_ms",
-                  "show_user_name", "forbidden_storage", "content_images", "media_files",
-                  "customer_satisfaction_response", "votes")
-
 SELLER_SLOTS_CTE = """seller_slots AS (
     SELECT DISTINCT ON (store_id, page, pos) * FROM seller_reviews)"""
 

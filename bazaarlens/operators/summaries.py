@@ -2,10 +2,10 @@
 
 The summariser is any function from prompt text to summary text (for
 example a client of a hosted language model).  It runs on the executors in
-Arrow batches through ``mapInPandas``; a failure of one prompt is recorded in
-``error`` and does not fail the job.  Answers are appended to a store keyed
-by product and prompt hash, and prompts already answered are never sent
-again, so reruns reuse earlier answers instead of asking the model twice.
+Arrow batches; a failure of one prompt is reported in ``error`` and does not
+fail the job.  Answers are kept under the summariser's name and the prompt's
+hash: equal prompts are asked once, reruns reuse earlier answers, another
+summariser gets its own, and failures are never kept, so the next run asks again.
 
 The summariser is shipped to the executors with the task: lambdas and
 closures travel by value, module-level functions by reference, so their
@@ -14,29 +14,29 @@ module must be importable on the executors.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.session import ship_package, work_path
+from bazaarlens.session import ship_package, stage, work_path
 from bazaarlens.sources.storage import path_exists
 
-ANSWER_SCHEMA = "{key} {key_type}, prompt_hash string, summary string, error string"
+ANSWER_SCHEMA = "summarizer string, prompt_hash string, summary string, error string"
 
 
-def lead_sentence(prompt: str) -> str:
-    """A small extractive summariser: the first sentence of the reviews, at most 200 characters."""
-    body = prompt.split("***", 1)[-1].strip()
-    for mark in ".!?":
-        cut = body.find(mark)
-        if 0 <= cut < 200:
-            body = body[:cut + 1]
-    return body[:200]
+def central_sentence(prompt: str) -> str:
+    """A small extractive summariser: the sentence whose words are the most common in all comments of the prompt."""
+    body = prompt.split("***", 1)[-1]
+    sentences = [s.strip() for s in re.split(r"(?<=[.!?])\s+|\n|\*{3}", body) if s.strip()]
+    counts = Counter(w for s in sentences for w in set(s.lower().split()))
+    return max(sentences, key=lambda s: sum(counts[w] for w in set(s.lower().split())) / (len(set(s.split())) + 3), default="")
 
 
-def _answer(summarizer: Callable[[str], str], key: str):
+def _answer(summarizer: Callable[[str], str], name: str):
     def run(batches):
         for pdf in batches:
             out_summary, out_error = [], []
@@ -47,26 +47,29 @@ def _answer(summarizer: Callable[[str], str], key: str):
                 except Exception as exc:  # one bad prompt must not fail the job
                     out_summary.append(None)
                     out_error.append(f"{type(exc).__name__}: {exc}")
-            yield pd.DataFrame({key: pdf[key], "prompt_hash": pdf["prompt_hash"],
+            yield pd.DataFrame({"summarizer": name, "prompt_hash": pdf["prompt_hash"],
                                 "summary": out_summary, "error": out_error})
     return run
 
 
 def summarize_reviews(spark: SparkSession, prompts: DataFrame,
                       summarizer: Callable[[str], str], store: str | None = None,
-                      key: str = "product_id") -> DataFrame:
-    """``key, summary, error`` for every prompt; new prompts are answered and stored."""
-    store = store or work_path(spark, "summaries", key)
-    keyed = prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
-    if path_exists(spark, store):
-        done = spark.read.parquet(store).select(key, "prompt_hash")
-        pending = keyed.join(done, [key, "prompt_hash"], "left_anti")
-    else:
-        pending = keyed
+                      key: str = "product_id", name: str | None = None, parallelism: int = 32) -> DataFrame:
+    """``key, summary, error`` for every prompt; new prompts are answered and stored.
+
+    ``name`` tells summarisers apart in the store (by default the function's own
+    name); prompts are spread over ``parallelism`` tasks.
+    """
+    store = store or work_path(spark, "summary-answers")
+    name = name or f"{summarizer.__module__}.{summarizer.__qualname__}"
     ship_package(spark)
-    schema = ANSWER_SCHEMA.format(key=key, key_type=prompts.schema[key].dataType.simpleString())
-    answers = pending.mapInPandas(_answer(summarizer, key), schema)
-    answers.write.mode("append").parquet(store)
-    stored = spark.read.parquet(store).dropDuplicates([key, "prompt_hash"])
-    return (keyed.join(stored, [key, "prompt_hash"])
-                 .select(key, "summary", "error"))
+    keyed = prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
+    pending = keyed.select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
+    known = None
+    if path_exists(spark, f"{store}/_SUCCESS"):
+        known = spark.read.schema(ANSWER_SCHEMA).parquet(store).where(F.col("summarizer") == name).dropDuplicates(["prompt_hash"])
+        pending = pending.join(known, "prompt_hash", "left_anti")
+    answers = stage(pending.repartition(parallelism, "prompt_hash").mapInPandas(_answer(summarizer, name), ANSWER_SCHEMA), spark, "answers")
+    answers.where("error is null").write.mode("append").parquet(store)
+    answers = answers if known is None else answers.unionByName(known)
+    return keyed.join(answers, "prompt_hash").select(key, "summary", "error")

@@ -22,7 +22,6 @@ from bazaarlens.session import ship_package
 TOP_WORDS = 10
 MARKETPLACE_TOP_WORDS = 100
 
-EXTRA_FILLER = ("bile", "ben", "olarak", "sadece")
 
 
 def review_tokens(slots: DataFrame, key: Sequence[str] = ("product_id", "page", "pos"),

@@ -60,5 +60,5 @@ def write_filtered_product_report(spark: SparkSession, folder: str, out_dir: str
     tables = filtered_product_report_tables(read_table(spark, folder, REPORT_REQUESTS), slots)
     prompts = stage(tables["request_summary_prompts"], spark, "request_prompts")
     tables["request_summaries"] = summaries.summarize_reviews(
-        spark, prompts, summarizer or summaries.lead_sentence, key="request_id")
+        spark, prompts, summarizer or summaries.central_sentence, key="request_id")
     return write_report(tables, out_dir, fmt)

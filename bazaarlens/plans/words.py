@@ -68,5 +68,5 @@ def summarize_reviews(spark: SparkSession, folder: str,
                       store: str | None = None) -> DataFrame:
     """One summary per product from its prompt, answered once and kept for reuse."""
     prompts = reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS)))
-    return summaries.summarize_reviews(spark, prompts, summarizer or summaries.lead_sentence,
+    return summaries.summarize_reviews(spark, prompts, summarizer or summaries.central_sentence,
                                        store=store)

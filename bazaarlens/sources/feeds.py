@@ -133,7 +133,7 @@ def _parse_product_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, PRODUCT_FEED)
     parsed = parse_body("body")
     content_type = PRODUCT_PAGE_SCHEMA["result"].dataType["productReviews"].dataType["content"].dataType
-    content = F.try_variant_get(parsed, "$.result.productReviews.content", content_type.simpleString())
+    content = F.try_variant_get(parsed, "$[0].result.productReviews.content", content_type.simpleString())
     return latest.select(
         F.col("entity_id").alias("product_id"), "page",
         F.when(is_complete_json("body", parsed), content).alias("content"))
@@ -181,7 +181,7 @@ def _parse_listing_pages(pages: DataFrame) -> DataFrame:
         F.col("entity_id").alias("store_id"), "page", "status",
         is_empty_json_container("body").alias("_end"),
         is_json_array_text("body", parsed).alias("_array"),
-        F.try_variant_get(parsed, "$", LISTING_PAGE_SCHEMA.simpleString()).alias("items"))
+        F.try_variant_get(parsed, "$[0]", LISTING_PAGE_SCHEMA.simpleString()).alias("items"))
 
 
 def _listing_read_pages(pages: DataFrame) -> DataFrame:
@@ -234,7 +234,7 @@ def _parse_seller_pages(pages: DataFrame) -> DataFrame:
     latest = latest_pages(pages, SELLER_FEED)
     parsed = parse_body("body")
     reviews_type = SELLER_PAGE_SCHEMA["sellerReviews"].dataType.simpleString()
-    section = F.try_variant_get(parsed, "$.sellerReviews", reviews_type)
+    section = F.try_variant_get(parsed, "$[0].sellerReviews", reviews_type)
     ok = (F.col("status") == 200) & is_complete_json("body", parsed)
     return latest.select(
         F.col("entity_id").alias("store_id"), "page", "status",

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from bazaarlens.functions.json import without_fields
 from bazaarlens.sources import feeds
 from bazaarlens.sources.storage import partition_values
 
@@ -108,7 +109,9 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # names and shipment numbers of buyers are never written, not even to the log
         pages = (batch.where(F.col("feed") == feed)
+                      .withColumn("body", without_fields("body", "userFullName", "shipmentNumber"))
                       .withColumn("bucket", _bucket("entity_id", buckets))
                       .withColumn("batch_id", F.lit(batch_id).cast("long"))
                       .persist())

@@ -16,6 +16,7 @@ def spark():
                .appName("bazaarlens-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.variant.allowDuplicateKeys", "true")
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.checkpoint.dir", checkpoints)

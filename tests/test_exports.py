@@ -43,16 +43,28 @@ def _failing_summariser():
     return failing
 
 
+def _mended_summariser():
+    return lambda prompt: "fine"
+
+
+def _name(summarizer):
+    return f"{summarizer.__module__}.{summarizer.__qualname__}"
+
+
 def test_summaries_are_answered_once_and_failures_recorded(spark):
     store = os.path.join(tempfile.mkdtemp(prefix="bazaarlens-summaries-"), "answers")
     prompts = reviews.summary_prompts(reviews.tail_reviews(product_reviews(spark)))
-    first = summaries.summarize_reviews(spark, prompts, lambda p: p.upper()[:20], store=store).collect()
+    first = summaries.summarize_reviews(spark, prompts, lambda p: p.upper()[:20], store=store, name="upper").collect()
     assert [(r.summary, r.error) for r in first] == [("ÖZETLE: ***KARGO HIZ", None)]
-    again = summaries.summarize_reviews(spark, prompts, _failing_summariser(), store=store).collect()
+    again = summaries.summarize_reviews(spark, prompts, _failing_summariser(), store=store, name="upper").collect()
     assert [(r.summary, r.error) for r in again] == [("ÖZETLE: ***KARGO HIZ", None)]
     other = reviews.summary_prompts(reviews.tail_reviews(product_reviews(spark, product_id="p2")))
     failed = summaries.summarize_reviews(spark, other, _failing_summariser(), store=store).collect()
     assert failed[0].summary is None and "summariser unavailable" in failed[0].error
+    retried = summaries.summarize_reviews(spark, other, _mended_summariser(), store=store, name=_name(_failing_summariser())).collect()
+    assert [(r.summary, r.error) for r in retried] == [("fine", None)]
+    own = summaries.summarize_reviews(spark, prompts, _mended_summariser(), store=store).collect()
+    assert [r.summary for r in own] == ["fine"]
 
 
 def test_report_writers(spark, sf001):

@@ -4,10 +4,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from bazaarlens.functions import (
-    day_month_swapped, epoch_ms_to_local_date, extract_store_id, is_complete_json,
+    day_month_swapped, epoch_ms_to_local_date, extract_store_id, is_complete_json, is_json_array_text,
     is_empty_json_container, month_name, percent_label, review_date, round_rating, star_bucket,
     vote_rate, weekday_index, weekday_name,
 )
+from bazaarlens.functions.json import without_fields
 
 
 def test_round_rating_uses_exact_binary_value_ties_to_even(spark):
@@ -96,3 +97,20 @@ def test_json_checks(spark):
     got = [tuple(r) for r in df.select(is_complete_json("b"), is_empty_json_container("b")).collect()]
     assert got == [(True, False), (False, False), (False, False), (True, True), (True, True),
                    (False, False), (True, False), (False, False), (False, False)]
+
+
+def test_json_bodies_with_white_space_and_trailing_values(spark):
+    valid = ['{"a":1}\n', "\n[1]", '{"a":1,"a":2}', "\t{}\r\n"]
+    invalid = ["429 Too Many Requests", '{"a":1} {"b":2}', '{"a":1}}', "[1][2]", "1,2", " \n"]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(valid + invalid)], "i int, b string").orderBy("i")
+    got = df.select(is_complete_json("b").alias("ok"), is_json_array_text("b").alias("array")).collect()
+    assert [r.ok for r in got] == [True] * len(valid) + [False] * len(invalid)
+    assert [r.array for r in got] == [False, True] + [False] * (len(valid) + len(invalid) - 2)
+
+
+def test_personal_fields_are_blanked(spark):
+    # invented buyer data, once cut off in the middle
+    bodies = [r'{"userFullName":"A \" B","shipmentNumber":123,"x":"y"}', '[{"x":1,"userFullName":"Ay']
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    got = [r[0] for r in df.select(without_fields("b", "userFullName", "shipmentNumber")).collect()]
+    assert got == ['{"userFullName":null,"shipmentNumber":null,"x":"y"}', '[{"x":1,"userFullName":null']
