@@ -23,7 +23,6 @@ TOP_WORDS = 10
 MARKETPLACE_TOP_WORDS = 100
 
 
-
 def review_tokens(slots: DataFrame, key: Sequence[str] = ("product_id", "page", "pos"),
                   removed: Sequence[str] = REMOVED_WORDS,
                   carry: Sequence[str] = ()) -> DataFrame:
