@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaarlens.session import ensure_window_group_limit
 
 PRODUCT_SLOT = ("product_id", "page", "pos")
 STORE_SLOT = ("store_id", "page", "pos")
@@ -40,14 +39,13 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     ``order`` must be a total order within a group so the result is
     deterministic.  The cut runs in two rounds: rows are limited to k within
     (group, hash bucket of ``spread_by``) and then within the group, and each
-    round is also limited map-side before its shuffle by the optimizer's
-    window group limit.  No task sees more than ``spread * k`` rows of one
+    round is also limited map-side before its shuffle by the optimizer, if
+    ``spark.sql.optimizer.windowGroupLimitThreshold`` is above k (``build_session``
+    sets it so).  No task sees more than ``spread * k`` rows of one
     group in the second round, however large the group.
     """
     group = list(group)
     order = list(order)
-    spark = df.sparkSession
-    ensure_window_group_limit(spark, k)
     out = df
     if spread_by:
         bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(spread))

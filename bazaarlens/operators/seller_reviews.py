@@ -141,8 +141,8 @@ STORE_REPLY_RATE_SQL = f"""
 WITH {SELLER_SLOTS_CTE},
 dated AS (SELECT store_id, customer_satisfaction_response AS reply, {LOCAL_DATE_SQL} AS d FROM seller_slots)
 SELECT store_id, date_trunc('month', d)::DATE AS month_start, count(*)::BIGINT AS reviews,
-       count(*) FILTER (WHERE reply IS NOT NULL AND trim(reply) <> '')::BIGINT AS replied,
-       (count(*) FILTER (WHERE reply IS NOT NULL AND trim(reply) <> '') / count(*))::DOUBLE AS reply_rate
+       count(*) FILTER (WHERE regexp_matches(reply, '[^\\s\\p{{Z}}]'))::BIGINT AS replied,
+       (count(*) FILTER (WHERE regexp_matches(reply, '[^\\s\\p{{Z}}]')) / count(*))::DOUBLE AS reply_rate
 FROM dated WHERE d IS NOT NULL GROUP BY ALL
 """
 
@@ -171,7 +171,7 @@ def store_reply_rate(seller_slots: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame
     blanks.  Slots carry only the store, date and reply columns.
     """
     reply = F.col("customer_satisfaction_response")
-    answered = reply.isNotNull() & (F.trim(reply) != "")
+    answered = F.coalesce(reply.rlike(r"[^\s\p{Z}]"), F.lit(False))
     dated = (seller_slots.withColumn("_date", epoch_ms_to_local_date("creation_ms", tz))
                          .where(F.col("_date").isNotNull()))
     counts = dated.groupBy("store_id", month_start("_date").alias("month_start")).agg(

@@ -125,18 +125,17 @@ def seller_marketplace_stats(slots: DataFrame) -> DataFrame:
                                .alias("average_rating")))
 
 
-def approx_seller_reach(reviews: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct products per seller with HyperLogLog++ sketches.
+def approx_seller_reach(reviews: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Estimated distinct products per seller with HyperLogLog sketches.
 
-    Memory per seller is a fixed-size sketch, merged across tasks; with
-    ``rsd=0.01`` the relative error is about 1% (well under 5% for almost all
-    sellers).  Copies of a slot do not change a distinct count, so no
-    de-duplication pass is needed.
+    A sketch of a small seller holds just its products' hashes and grows up to
+    2^``lg_size`` cells (about 1% error).  Copies of a slot do not change a
+    distinct count, so no de-duplication pass is needed.
     """
+    sketch = F.hll_sketch_agg("product_id", F.lit(lg_size))
     return (reviews.where(F.col("seller_name").isNotNull())
                    .groupBy("seller_name")
-                   .agg(F.approx_count_distinct("product_id", rsd).cast("bigint")
-                        .alias("est_products")))
+                   .agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("est_products")))
 
 
 SELLER_MONTHLY_RATING_SQL = f"""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +16,6 @@ from bazaarlens.functions.text import (
     EXTENDED_REMOVED_WORDS, REMOVED_WORDS, comment_pieces, is_letters, lowercase, strip_trailing,
 )
 from bazaarlens.operators.common import top_k_per_group
-from bazaarlens.session import ship_package
 
 TOP_WORDS = 10
 MARKETPLACE_TOP_WORDS = 100
@@ -99,55 +97,27 @@ def marketplace_top_words(tokens: DataFrame, k: int = MARKETPLACE_TOP_WORDS) ->
         (F.col("_i") + 1).cast("int").alias("rank"), "_t.word", "_t.occurrences", "_t.products")
 
 
-# Counters kept per task by the heavy-hitter sketch.  Estimates fall short of
-# the true count by at most N / (capacity + 1), N being the number of words.
-SKETCH_CAPACITY = 2000
+# Words tracked by the heavy-hitter sketch.  An estimate exceeds the true count
+# by at most 3.5 * N / SKETCH_WORDS, N being the number of words.
+SKETCH_WORDS = 10000
 
 # Words are reported when their estimated share reaches this fraction of N.
 HEAVY_HITTER_SHARE = 0.005
 
 
-def _misra_gries(batches, capacity: int):
-    counters: dict[str, int] = {}
-    total = 0
-    for pdf in batches:
-        counts = pdf["word"].value_counts()
-        total += int(counts.sum())
-        for word, n in counts.items():
-            counters[word] = counters.get(word, 0) + int(n)
-        if len(counters) > capacity:
-            cut = sorted(counters.values(), reverse=True)[capacity]
-            counters = {w: n - cut for w, n in counters.items() if n > cut}
-    yield pd.DataFrame({"word": pd.Series(list(counters.keys()), dtype="object"),
-                        "count": pd.Series(list(counters.values()), dtype="int64"),
-                        "words": pd.Series([0] * len(counters), dtype="int64")})
-    yield pd.DataFrame({"word": pd.Series([None], dtype="object"),
-                        "count": pd.Series([0], dtype="int64"),
-                        "words": pd.Series([total], dtype="int64")})
-
-
-def approx_heavy_hitters(tokens: DataFrame, capacity: int = SKETCH_CAPACITY,
+def approx_heavy_hitters(tokens: DataFrame, tracked: int = SKETCH_WORDS,
                          share: float = HEAVY_HITTER_SHARE) -> DataFrame:
     """Estimated frequent words and their counts in one bounded-memory pass.
 
-    Each task folds its words into a Misra-Gries summary of ``capacity``
-    counters (pandas inside the task); the summaries are merged by summing,
-    which keeps the same error bound, and words whose estimate reaches
-    ``share`` of all words are reported.  With the defaults an estimate is
-    within 0.05% of N of the truth, so every word above 0.6% is reported and
-    none below 0.4% is.
+    One aggregate keeps a frequent-items sketch and the number of words, so
+    the comments are read once.  Fewer than ``2 / share`` words can reach
+    ``share`` of all, so that many candidates lose none.
     """
-    ship_package(tokens.sparkSession)
-    sketches = tokens.select("word").mapInPandas(
-        lambda it: _misra_gries(it, capacity), "word string, count long, words long")
-    merged = (sketches.groupBy("word")
-                      .agg(F.sum("count").alias("est_occurrences"), F.sum("words").alias("_n")))
-    total = merged.where(F.col("word").isNull()).select(F.col("_n").alias("_total"),
-                                                        F.lit(1).alias("_one"))
-    words = merged.where(F.col("word").isNotNull()).withColumn("_one", F.lit(1))
-    return (words.join(F.broadcast(total), "_one")
-                 .where(F.col("est_occurrences") >= F.col("_total") * F.lit(share))
-                 .select("word", F.col("est_occurrences").cast("bigint")))
+    sketch = tokens.agg(F.expr(f"approx_top_k(word, {int(2 / share)}, {tracked})").alias("_top"),
+                        F.count("*").alias("_total"))
+    return (sketch.select("_total", F.inline("_top").alias("word", "est_occurrences"))
+                  .where(F.col("est_occurrences") >= F.col("_total") * F.lit(share))
+                  .select("word", F.col("est_occurrences").cast("bigint")))
 
 
 # ---------------------------------------------------------------- DuckDB check SQL

@@ -38,18 +38,23 @@ def failed_stores(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.failed_stores(_pages(spark, folder))
 
 
+def _by_key(df: DataFrame, key: str) -> DataFrame:
+    """Files that each hold a range of keys; a hot key spans several by page and position."""
+    return df.repartitionByRange(key, "page", "pos").sortWithinPartitions(key, "page", "pos")
+
+
 def write_ingested_feeds(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Parse all feeds and write each table as a new snapshot version under ``out_dir``.
 
-    Tables are keyed (and sorted within files) by product or store so later
-    reads prune by key.  A rerun writes an identical new version; readers
+    Tables are split and sorted by product or store, so a read of one skips
+    the other files.  A rerun writes an identical new version; readers
     only ever see complete versions.
     """
     pages = _pages(spark, folder)
     tables = {
-        "product_reviews": feeds.read_product_reviews(pages).sortWithinPartitions("product_id", "page", "pos"),
-        "store_products": feeds.ingest_store_listings(pages).sortWithinPartitions("store_id", "page", "pos"),
-        "seller_reviews": feeds.ingest_seller_reviews(pages).sortWithinPartitions("store_id", "page", "pos"),
+        "product_reviews": _by_key(feeds.read_product_reviews(pages), "product_id"),
+        "store_products": _by_key(feeds.ingest_store_listings(pages), "store_id"),
+        "seller_reviews": _by_key(feeds.ingest_seller_reviews(pages), "store_id"),
         "feed_page_rejects": feeds.feed_page_rejects(pages),
         "failed_stores": feeds.failed_stores(pages),
     }

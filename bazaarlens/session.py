@@ -9,6 +9,7 @@ only when it is unset (a laptop or a test run) is a fresh local folder made.
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -49,11 +50,16 @@ def build_session(master: str | None = None, app_name: str = "bazaarlens",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, set to a fresh local one only if unset."""
+    """The shared checkpoint folder; a fresh local one only if unset and Spark runs in one process.
+
+    On a cluster each executor would write to its own disk, so the setting is required there.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="bazaarlens-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -80,14 +86,6 @@ def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ensure_window_group_limit(spark: SparkSession, k: int) -> None:
-    """Let the optimizer cut rank <= k map-side (it only does so below a threshold)."""
-    key = "spark.sql.optimizer.windowGroupLimitThreshold"
-    current = int(spark.conf.get(key, "1000"))
-    if current <= k:
-        spark.conf.set(key, str(k + 1))
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -6,9 +6,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FORMATS = ("parquet", "json", "csv", "orc")
 
+# Line breaks, quotes and outer blanks of comments survive with these.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def _csv_ready(df: DataFrame) -> DataFrame:
     """CSV holds no arrays or structs: those columns are written as JSON text."""
@@ -29,18 +34,34 @@ def write_report(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet"
         out = _csv_ready(df) if fmt == "csv" else df
         writer = out.write.mode("overwrite").format(fmt)
         if fmt == "csv":
-            writer = writer.option("header", "true")
+            writer = writer.options(**CSV_OPTIONS)
         writer.save(path)
         paths[name] = path
     return paths
 
 
-def read_report(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read written report tables back."""
+def _from_csv(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns as the types they were written from."""
+    return df.select(*[
+        (F.from_json(f.name, f.dataType) if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType))
+         else F.col(f.name).cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def read_report(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet",
+                schemas: dict[str, T.StructType] | None = None) -> dict[str, DataFrame]:
+    """Read written report tables back.
+
+    CSV holds no types: its columns are text, unless ``schemas`` names those
+    of the written tables.  Types are never guessed, so an id like 007 stays.
+    An empty text cannot be told from null in CSV and is read as null.
+    """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("inferSchema", "true")
-    return {name: reader.load(path) for name, path in paths.items()}
+        reader = reader.options(**CSV_OPTIONS)
+    tables = {name: reader.load(path) for name, path in paths.items()}
+    if fmt == "csv" and schemas:
+        tables = {name: _from_csv(df, schemas[name]) if name in schemas else df for name, df in tables.items()}
+    return tables
 
 
 def manifest(spark: SparkSession, paths: dict[str, str], fmt: str = "parquet") -> DataFrame:

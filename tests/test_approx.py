@@ -47,13 +47,13 @@ def test_heavy_hitters_meet_the_share_bands(spark, sf001):
         assert abs(e - truth[w]) <= 0.001 * total
 
 
-def test_heavy_hitters_with_few_counters_stay_within_bound(spark):
+def test_heavy_hitters_of_a_small_sketch_stay_within_bound(spark):
     from bazaarlens.operators.words import approx_heavy_hitters
     # Skewed made-up word stream: a few frequent words and a long tail.
     data = [("w0",)] * 3000 + [("w1",)] * 2000 + [("w2",)] * 1000 + [(f"t{i}",) for i in range(4000)]
     tokens = spark.createDataFrame(data, "word string").repartition(4)
-    est = {r.word: r.est_occurrences for r in approx_heavy_hitters(tokens, capacity=50, share=0.05).collect()}
+    est = {r.word: r.est_occurrences for r in approx_heavy_hitters(tokens, tracked=500, share=0.05).collect()}
     n = len(data)
     assert set(est) == {"w0", "w1", "w2"}
     for w, true in (("w0", 3000), ("w1", 2000), ("w2", 1000)):
-        assert true - n / 51 <= est[w] <= true
+        assert true <= est[w] <= true + 3.5 * n / 500

@@ -28,6 +28,18 @@ def test_round_trip_in_each_format(spark):
                 assert _same(df, back[name]), (fmt, name)
 
 
+def test_csv_keeps_line_breaks_quotes_blanks_and_leading_zeros(spark):
+    # Made-up rows with everything that a naive CSV file breaks on.
+    rows = [("007", 'two\nlines, "quoted"', ["a", 'b"c'], 1.5), ("008", "  outer blanks ", [], None), ("009", None, None, 0.0),
+            ("010", "", ["x\ny"], 2.0), ("011", "back\\slash\\", None, 3.0)]
+    table = spark.createDataFrame(rows, "product_id string, comment string, words array<string>, rate double")
+    paths = write_report({"t": table}, tempfile.mkdtemp(prefix="bazaarlens-export-csv-"), "csv")
+    back = read_report(spark, paths, "csv", {"t": table.schema})["t"]
+    want = [(i, comment or None, words, rate) for i, comment, words, rate in rows]  # an empty text is read as null
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
+    assert {r.product_id for r in read_report(spark, paths, "csv")["t"].collect()} == {r[0] for r in rows}
+
+
 def test_snapshots_become_visible_when_complete(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="bazaarlens-snapshot-"), "registry")
     assert read_snapshot(spark, table) is None

@@ -114,3 +114,13 @@ def test_personal_fields_are_blanked(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "b string")
     got = [r[0] for r in df.select(without_fields("b", "userFullName", "shipmentNumber")).collect()]
     assert got == ['{"userFullName":null,"shipmentNumber":null,"x":"y"}', '[{"x":1,"userFullName":null']
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+    import pytest
+    from bazaarlens.session import checkpoint_root
+    context = SimpleNamespace(master="local-cluster[2,1,1024]", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
