@@ -34,6 +34,7 @@ from bazaarlens.session import ship_package, stage
 END = np.uint64(0x2545F4914F6CDD1D)
 ORDERS = (1, 2, 3)
 _GROUP_TOKENS = 3_000_000
+_GROUP_BYTES = 20 << 20  # of text with about as many words
 _LEAST = 4  # occurrences below which no divergence is evident
 
 
@@ -71,7 +72,8 @@ def _frequent(documents: DataFrame, share: float) -> tuple[pd.DataFrame, int]:
 
     A group of texts reports what makes up half the share within it.  What is
     frequent in the corpus then has half its count reported, and at most
-    2 / ``share`` sequences of each length do.
+    2 / ``share`` sequences of each length do.  In a small group every sequence
+    makes up that much, so small partitions are read together.
     """
     def report(held: list) -> pa.RecordBatch:
         total, parts = sum(len(t) for t, _ in held), []
@@ -102,7 +104,9 @@ def _frequent(documents: DataFrame, share: float) -> tuple[pd.DataFrame, int]:
         if held:
             yield report(held)
 
-    found = (documents.where("train").select("text").mapInArrow(run, "length int, gram long, context long, suffix long, n long")
+    texts = documents.where("train").select("text")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    found = (texts.coalesce(size // _GROUP_BYTES + 1).mapInArrow(run, "length int, gram long, context long, suffix long, n long")
              .groupBy("length", "gram").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"), F.sum("n").alias("n")))
     found = stage(found, documents.sparkSession, "suffix-candidates")
     total = (found.where("length = 0").first() or {"n": 0})["n"]
