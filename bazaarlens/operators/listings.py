@@ -6,7 +6,7 @@ position); the other operators take its output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.ratings import percent_label, round_rating, share_pct, star_bucket
@@ -138,6 +138,25 @@ def products_by_rating(rated: DataFrame, limit: int = RANKED_LIMIT) -> DataFrame
         "average_rating", "total_rating")
 
 
+def all_products_by_rating(rated: DataFrame) -> DataFrame:
+    """Every rated row with its worst-first ``rank`` in the store, without a limit.
+
+    A rank is the number of rows with a lower rating plus the place among those
+    with the same one.  Ratings have two decimals, so a store has a few hundred
+    at most, and no task sorts all products of a large store.
+    """
+    counts = rated.groupBy("store_id", "average_rating").agg(F.count("*").alias("_n"))
+    lower = Window.partitionBy("store_id").orderBy("average_rating").rowsBetween(Window.unboundedPreceding, -1)
+    below = counts.select("store_id", "average_rating",
+                          F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_below"))
+    same = Window.partitionBy("store_id", "average_rating").orderBy("page", "pos")
+    return (rated.withColumn("_place", F.row_number().over(same))
+                 .join(below, ["store_id", "average_rating"])
+                 .select("store_id", (F.col("_below") + F.col("_place")).cast("int").alias("rank"),
+                         "page", "pos", "id", "brand", "title", "current", "total_rating",
+                         "average_rating", "link"))
+
+
 def rating_bubble_points(rated: DataFrame, limit: int = RANKED_LIMIT) -> DataFrame:
     """Chart points of the ranked products: rating, rating count, brand, title, price."""
     return ranked_products(rated, limit).select(

@@ -103,6 +103,13 @@ def with_review_date(slots: DataFrame) -> DataFrame:
     return slots.withColumn("review_date", review_date("comment_date"))
 
 
+def review_table(slots: DataFrame) -> DataFrame:
+    """Every review slot with its date and month (1 to 12), text and seller exactly as stored."""
+    return with_review_date(slots).select(
+        "product_id", "page", "pos", "review_date", F.month("review_date").alias("month"),
+        "rate", "comment", "seller_name")
+
+
 def rating_distribution(slots: DataFrame, key: str = "product_id") -> DataFrame:
     """Count and percentage of slots per observed non-null rate; no zero rows."""
     counts = (slots.where(F.col("rate").isNotNull())

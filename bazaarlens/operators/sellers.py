@@ -190,3 +190,37 @@ def product_rating_gap(stats: DataFrame, key: str = "product_id") -> DataFrame:
     return (stats.join(best, key)
                  .select(key, "seller_name", "total_reviews", "average_rating", "best_rating",
                          (F.col("average_rating") - F.col("best_rating")).alias("gap")))
+
+
+SELLER_RIVALS_SQL = f"""
+WITH rated AS (SELECT * FROM ({SELLER_STATS_SQL}) WHERE average_rating IS NOT NULL)
+SELECT a.seller_name, b.seller_name AS rival_name, count(*)::BIGINT AS shared_products,
+       count(*) FILTER (WHERE a.average_rating > b.average_rating)::BIGINT AS better_on,
+       count(*) FILTER (WHERE a.average_rating < b.average_rating)::BIGINT AS worse_on
+FROM rated a JOIN rated b ON a.product_id = b.product_id AND a.seller_name <> b.seller_name
+GROUP BY a.seller_name, b.seller_name
+"""
+
+
+def seller_rivals(stats: DataFrame) -> DataFrame:
+    """Sellers that share products, with the products on which either is rated higher.
+
+    ``stats`` is ``seller_stats``, so a product counts each seller once however
+    many reviews it has.  Each pair is matched and counted in name order and
+    then shown from both sides, which halves the join.
+    """
+    rated = stats.where(F.col("average_rating").isNotNull())
+    first = rated.select("product_id", F.col("seller_name").alias("a"), F.col("average_rating").alias("_a"))
+    second = rated.select("product_id", F.col("seller_name").alias("b"), F.col("average_rating").alias("_b"))
+    pairs = (first.join(second, "product_id").where(F.col("a") < F.col("b"))
+                  .groupBy("a", "b")
+                  .agg(F.count("*").alias("shared"), F.count_if(F.col("_a") > F.col("_b")).alias("a_better"),
+                       F.count_if(F.col("_a") < F.col("_b")).alias("b_better")))
+
+    def side(seller: str, rival: str, better: str, worse: str):
+        return F.struct(F.col(seller).alias("seller_name"), F.col(rival).alias("rival_name"),
+                        F.col("shared").alias("shared_products"), F.col(better).alias("better_on"),
+                        F.col(worse).alias("worse_on"))
+
+    return pairs.select(F.inline(F.array(side("a", "b", "a_better", "b_better"),
+                                         side("b", "a", "b_better", "a_better"))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.sources import feeds
-from bazaarlens.sources.storage import write_snapshot
+from bazaarlens.sources.storage import split_by_key, write_snapshot
 from bazaarlens.sources.tables import FEED_PAGES, PRODUCT_REVIEWS, read_table
 
 
@@ -38,11 +38,6 @@ def failed_stores(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.failed_stores(_pages(spark, folder))
 
 
-def _by_key(df: DataFrame, key: str) -> DataFrame:
-    """Files that each hold a range of keys; a hot key spans several by page and position."""
-    return df.repartitionByRange(key, "page", "pos").sortWithinPartitions(key, "page", "pos")
-
-
 def write_ingested_feeds(spark: SparkSession, folder: str, out_dir: str) -> dict[str, str]:
     """Parse all feeds and write each table as a new snapshot version under ``out_dir``.
 
@@ -52,15 +47,20 @@ def write_ingested_feeds(spark: SparkSession, folder: str, out_dir: str) -> dict
     """
     pages = _pages(spark, folder)
     tables = {
-        "product_reviews": _by_key(feeds.read_product_reviews(pages), "product_id"),
-        "store_products": _by_key(feeds.ingest_store_listings(pages), "store_id"),
-        "seller_reviews": _by_key(feeds.ingest_seller_reviews(pages), "store_id"),
+        "product_reviews": split_by_key(feeds.read_product_reviews(pages), "product_id"),
+        "store_products": split_by_key(feeds.ingest_store_listings(pages), "store_id"),
+        "seller_reviews": split_by_key(feeds.ingest_seller_reviews(pages), "store_id"),
         "feed_page_rejects": feeds.feed_page_rejects(pages),
         "failed_stores": feeds.failed_stores(pages),
     }
     return {name: write_snapshot(df, f"{out_dir.rstrip('/')}/{name}") for name, df in tables.items()}
 
 
+def recrawl_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The page to fetch again for every product and store whose saved feed breaks off."""
+    return feeds.recrawl_plan(_pages(spark, folder))
+
+
 def merge_reviews(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     """Replace re-crawled products whole: new rows, plus stored products the crawl lacks.
 

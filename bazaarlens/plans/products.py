@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bazaarlens.operators import quality, reviews, sellers, words
 from bazaarlens.operators.common import PRODUCT_SLOT, distinct_slots, ranked_list
 from bazaarlens.session import stage
+from bazaarlens.sources.storage import split_by_key
 from bazaarlens.sources.tables import PRODUCT_REVIEWS, read_table
 
 
@@ -65,6 +66,11 @@ def product_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     return sellers.product_rating_gap(sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS)))
 
 
+def seller_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sellers that share products, and on how many each is rated higher."""
+    return sellers.seller_rivals(sellers.seller_stats(product_slots(spark, folder, SELLER_COLUMNS)))
+
+
 def seller_monthly_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Every seller's mean star rating per calendar month across its products."""
     return sellers.seller_monthly_rating(product_slots(spark, folder, DATE_COLUMNS + ("seller_name",)))
@@ -140,6 +146,8 @@ def product_report_tables(slots: DataFrame) -> dict[str, DataFrame]:
         "product_reviews_by_month": reviews.reviews_by_month(slots),
         "top_words": top,
         "seller_review_share": sellers.seller_review_share(stats),
+        "review_table": split_by_key(reviews.review_table(slots), "product_id"),
+        "review_field_issues": split_by_key(quality.review_field_issues(slots), "product_id"),
     }
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.urls import SITE_ORIGIN
-from bazaarlens.operators import listings, seller_reviews
-from bazaarlens.operators.common import STORE_SLOT, distinct_slots
-from bazaarlens.sources.tables import SELLER_REVIEWS, STORE_PRODUCTS, read_table
+from bazaarlens.operators import listings, offers, seller_reviews
+from bazaarlens.operators.common import PRODUCT_SLOT, STORE_SLOT, distinct_slots
+from bazaarlens.sources.storage import split_by_key
+from bazaarlens.sources.tables import (
+    PRODUCT_REVIEWS, SELLER_REVIEW_ITEMS, SELLER_REVIEWS, STORE_OFFERS, STORE_PRODUCTS, read_table,
+)
 
 
 LISTING_COLUMNS = ("id", "brand", "title", "link", "price", "rating")
@@ -137,6 +140,19 @@ def store_review_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return seller_reviews.store_review_forecast(facts(spark, folder))
 
 
+def store_product_review_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How buyers review the products that each store sells: its own sales, its rivals' and issues."""
+    slots = distinct_slots(read_table(spark, folder, PRODUCT_REVIEWS), PRODUCT_SLOT,
+                           ("rate", "comment", "seller_name"))
+    return offers.store_product_review_report(read_table(spark, folder, STORE_OFFERS), slots)
+
+
+def product_seller_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller and shipping votes of each store's products beside the products' own ratings."""
+    return offers.product_seller_satisfaction(
+        facts(spark, folder), read_table(spark, folder, SELLER_REVIEW_ITEMS), rated(spark, folder))
+
+
 def store_headline_report(rated_rows: DataFrame, seller_rows: DataFrame) -> DataFrame:
     """The store report's headline row per store with rated products."""
     reviews = seller_rows.groupBy("store_id").agg(F.count("*").alias("_reviews"))
@@ -156,6 +172,8 @@ def store_report_tables(rated_rows: DataFrame, seller_facts: DataFrame) -> dict[
         "rating_bubble_points": listings.rating_bubble_points(rated_rows),
         "seller_reviews_by_month": seller_reviews.seller_reviews_by_month(seller_facts),
         "seller_reviews_by_weekday": seller_reviews.seller_reviews_by_weekday(seller_facts),
+        "rated_products": split_by_key(rated_rows, "store_id"),
+        "seller_review_facts": split_by_key(seller_facts, "store_id"),
     }
 
 

@@ -18,7 +18,7 @@ the staged pages, so no branch repeats the copy selection or the parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -96,19 +96,22 @@ def latest_pages(pages: DataFrame, feed: str | None = None) -> DataFrame:
                  .where(F.col("_copy") == 1).drop("_copy"))
 
 
-def first_missing_page(pages: DataFrame, entity: str = "entity_id") -> DataFrame:
-    """Per entity, the smallest page number >= 0 not among ``pages`` (entity_id, page).
+def first_missing_page(pages: DataFrame, *entity: str) -> DataFrame:
+    """Per entity, the smallest page number >= 0 not among ``pages``.
+
+    ``entity`` names the columns that tell entities apart (default: entity_id).
 
     Entities with no page 0 get 0.  Computed from the candidates {0} and
     {p + 1} minus the set, then a min: two hash-partitioned steps and a
     partially aggregated min.
     """
-    present = pages.select(entity, "page").where(F.col("page") >= 0).distinct()
-    candidates = (present.select(entity, (F.col("page") + 1).alias("page"))
-                  .unionByName(present.select(entity, F.lit(0).alias("page")))
+    entity = entity or ("entity_id",)
+    present = pages.select(*entity, "page").where(F.col("page") >= 0).distinct()
+    candidates = (present.select(*entity, (F.col("page") + 1).alias("page"))
+                  .unionByName(present.select(*entity, F.lit(0).alias("page")))
                   .distinct())
-    missing = candidates.join(present, [entity, "page"], "left_anti")
-    return missing.groupBy(entity).agg(F.min("page").alias("stop_page"))
+    missing = candidates.join(present, [*entity, "page"], "left_anti")
+    return missing.groupBy(*entity).agg(F.min("page").alias("stop_page"))
 
 
 def feed_page_rejects(pages: DataFrame) -> DataFrame:
@@ -123,6 +126,48 @@ def feed_page_rejects(pages: DataFrame) -> DataFrame:
                   .where(F.col("reason").isNotNull()))
 
 
+def _page_state() -> Column:
+    """What a reader of the feed finds in a saved page.
+
+    ``status`` or ``unparsable`` for a broken page, ``end`` for one that ends
+    the feed and ``more`` for one that leads on to the next.
+    """
+    parsed = parse_body("body")
+    feed = F.col("feed")
+    reviews = F.try_variant_get(parsed, "$[0].result.productReviews.content", "array<variant>")
+    total_pages = F.try_variant_get(parsed, "$[0].sellerReviews.totalPages", "bigint")
+    empty = is_empty_json_container("body")
+    ends = (F.when(feed == PRODUCT_FEED, reviews.isNull() | (F.size(reviews) == 0))
+             .when(feed == LISTING_FEED, empty)
+             .when(feed == SELLER_FEED, F.coalesce(total_pages, F.lit(0)) <= F.col("page") + 1))
+    return (F.when(F.col("status") != 200, "status")
+             .when(~is_complete_json("body", parsed), "unparsable")
+             .when((feed == LISTING_FEED) & ~empty & ~is_json_array_text("body", parsed), "unparsable")
+             .when(ends, "end").otherwise("more"))
+
+
+def recrawl_plan(pages: DataFrame) -> DataFrame:
+    """The first broken page of every feed that breaks off before its end.
+
+    Pages are walked from 0 to the first that is absent (``missing``), has an
+    error status (``status``), does not parse (``unparsable``) or ends the
+    feed; complete feeds have no row.  ``pages_beyond`` counts the saved pages
+    after the broken one.  Bodies are judged where they are read, so only page
+    numbers and states are shuffled.
+    """
+    key = ["feed", "entity_id"]
+    states = pages.select(*key, "page", "fetched_at", "fetch_id", _page_state().alias("state"))
+    latest = stage(latest_pages(states).select(*key, "page", "state"), pages.sparkSession, "page_states")
+    stops = first_missing_page(latest.where("state = 'more'"), *key)
+    walked = latest.join(stops, key, "left").select(
+        *key, F.coalesce("stop_page", F.lit(0)).cast("int").alias("page"), F.col("page").alias("saved_page"), "state")
+    at_stop = F.max(F.when(F.col("saved_page") == F.col("page"), F.col("state")))
+    return (walked.groupBy(*key, "page")
+                  .agg(F.coalesce(at_stop, F.lit("missing")).alias("reason"),
+                       F.count_if(F.col("saved_page") > F.col("page")).alias("pages_beyond"))
+                  .where("reason <> 'end'"))
+
+
 # ---------------------------------------------------------------- product reviews
 
 def _product_pages(pages: DataFrame) -> DataFrame:
@@ -435,3 +480,31 @@ SELECT '{LISTING_FEED}' AS feed, store_id, page::INTEGER AS page, reason FROM li
 UNION ALL
 SELECT '{SELLER_FEED}' AS feed, store_id, page::INTEGER AS page, reason FROM seller_failed
 """
+
+RECRAWL_PLAN_SQL = f"""
+WITH latest AS (
+    SELECT * FROM feed_pages
+    QUALIFY row_number() OVER (PARTITION BY feed, entity_id, page ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+states AS (
+    SELECT feed, entity_id, page,
+           CASE WHEN status <> 200 THEN 'status'
+                WHEN NOT json_valid(body) THEN 'unparsable'
+                WHEN feed = '{LISTING_FEED}' AND json_type(body) <> 'ARRAY'
+                     AND NOT regexp_full_match(body, '\\s*\\{{\\s*\\}}\\s*') THEN 'unparsable'
+                WHEN feed = '{PRODUCT_FEED}'
+                     AND coalesce(json_array_length(body, '$.result.productReviews.content'), 0) = 0 THEN 'end'
+                WHEN feed = '{LISTING_FEED}' AND json_array_length(body) = 0 THEN 'end'
+                WHEN feed = '{SELLER_FEED}'
+                     AND coalesce(json_extract(body, '$.sellerReviews.totalPages')::BIGINT, 0) <= page + 1 THEN 'end'
+                ELSE 'more' END AS state
+    FROM latest),
+stops AS (
+    SELECT feed, entity_id, min(page) AS stop FROM (
+        SELECT feed, entity_id, 0 AS page FROM states
+        UNION SELECT feed, entity_id, page + 1 FROM states WHERE state = 'more'
+        EXCEPT SELECT feed, entity_id, page FROM states WHERE state = 'more') GROUP BY ALL)
+SELECT feed, entity_id, stop::INTEGER AS page,
+       coalesce(max(state) FILTER (WHERE page = stop), 'missing') AS reason,
+       count(*) FILTER (WHERE page > stop)::BIGINT AS pages_beyond
+FROM states JOIN stops USING (feed, entity_id) GROUP BY feed, entity_id, stop HAVING reason <> 'end'
+"""

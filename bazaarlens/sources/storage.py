@@ -40,6 +40,11 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(versions)
 
 
+def split_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Files that each hold a range of keys; a hot key spans several by page and position."""
+    return df.repartitionByRange(key, "page", "pos").sortWithinPartitions(key, "page", "pos")
+
+
 def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
     """Write ``df`` as the next version of a snapshot table and return its path."""
     spark = df.sparkSession

@@ -11,9 +11,12 @@ SELLER_REVIEWS = "seller_reviews"
 STORE_REGISTRY = "store_registry"
 URL_SUBMISSIONS = "url_submissions"
 REPORT_REQUESTS = "report_requests"
+STORE_OFFERS = "store_offers"
+SELLER_REVIEW_ITEMS = "seller_review_items"
 
 TABLES = (PRODUCT_REVIEWS, FEED_PAGES, STORE_PRODUCTS, SELLER_REVIEWS,
-          STORE_REGISTRY, URL_SUBMISSIONS, REPORT_REQUESTS)
+          STORE_REGISTRY, URL_SUBMISSIONS, REPORT_REQUESTS,
+          STORE_OFFERS, SELLER_REVIEW_ITEMS)
 
 
 def table_path(folder: str, name: str) -> str:
