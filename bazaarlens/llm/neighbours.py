@@ -22,6 +22,9 @@ from bazaarlens.session import ship_package, stage
 
 SHARD_SIZE, QUERY_BLOCK = 8192, 2048
 
+# Tasks that share the candidates of one shard, several hundred per node in the first step.
+PARTS = 3
+
 
 def usable(vector: Column) -> Column:
     """True for vectors of finite numbers, not all of them zero."""
@@ -57,7 +60,9 @@ def _starting(k: int):
 
 def _improve(k: int):
     def run(links: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
-        """Keep the best of the present links and the candidates of one shard."""
+        """Keep the best of the present links and the candidates of some nodes of one shard."""
+        if links.empty or vectors.empty:
+            return pd.DataFrame({"shard": [], "node": [], "near": [], "score": [], "fresh": []})
         vectors = vectors.sort_values("node")
         nodes, matrix = vectors["node"].to_numpy(), _matrix(vectors["vector"])
         a, b = np.searchsorted(nodes, links["node"].to_numpy()), np.searchsorted(nodes, links["near"].to_numpy())
@@ -80,6 +85,9 @@ def neighbour_graph(vectors: DataFrame, k: int = 12, steps: int = 6, settled: fl
     spark = vectors.sparkSession
     schema = "shard int, node long, near long, score double, fresh boolean"
     graph = stage(vectors.groupBy("shard").applyInPandas(_starting(k), schema), spark, "neighbours")
+    # a node's best links do not depend on other nodes, so each task takes some nodes and all vectors of its shard
+    part = F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")
+    ends = vectors.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).groupBy("shard", "part")
     for _ in range(steps):
         to = graph.select("shard", "node", F.col("near").alias("via"), "fresh")
         back = graph.select("shard", F.col("near").alias("node"), F.col("node").alias("via"), "fresh")
@@ -87,7 +95,7 @@ def neighbour_graph(vectors: DataFrame, k: int = 12, steps: int = 6, settled: fl
         found = (to.union(back).join(onward, ["shard", "via"]).where("(fresh or fresh_too) and node <> far")
                  .select("shard", "node", F.col("far").alias("near"), F.lit(None).cast("double").alias("score")))
         merged = graph.select("shard", "node", "near", "score").union(found)
-        graph = stage(merged.groupBy("shard").cogroup(vectors.groupBy("shard")).applyInPandas(_improve(k), schema), spark, "neighbours")
+        graph = stage(merged.groupBy("shard", part.alias("part")).cogroup(ends).applyInPandas(_improve(k), schema), spark, "neighbours")
         changed = graph.agg(F.avg(F.col("fresh").cast("double"))).first()[0]
         if changed is None or changed < settled:
             break
