@@ -5,7 +5,9 @@ then by their leading tokens.  Tokens with a digit always count as a variable
 field.  Within a leaf, a token that recurs at its place in enough documents is a
 constant and any other is a variable field, written ``<*>``; the constants and
 fields make the line's template.  Templates found in enough documents are
-boilerplate, and only their first document keeps the line.
+boilerplate, and only their first document keeps the line.  A line of few tokens
+says too little with a field in it, so it is a template of its own, digits
+included, and recurs only word for word.
 
 The tree is a set of keys, not an object: leaves and templates are counted with
 partial aggregation, so a leaf with a third of all lines loads no single task.
@@ -27,6 +29,11 @@ def _tokens(line: Column) -> Column:
     return F.transform(F.filter(F.split(line, r"\s+"), lambda t: t != ""), lambda t: F.when(t.rlike("[0-9]"), FIELD).otherwise(t))
 
 
+def _squeezed(line: Column) -> Column:
+    """The line trimmed, with one space for each run of white space."""
+    return F.trim(F.regexp_replace(line, r"[\t\x0B\f\r]\s*| \s+", " "))
+
+
 def _leaf(line: str, depth: int) -> Column:
     """Key of a trimmed line in the tree: its number of tokens and the leading ones, fields masked."""
     return F.xxhash64("n", F.regexp_replace(F.substring_index(line, " ", depth), r"\S*[0-9]\S*", FIELD))
@@ -35,11 +42,12 @@ def _leaf(line: str, depth: int) -> Column:
 def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens: int, min_constant: float) -> DataFrame:
     """Lines of recurring templates: ``row``, ``at``, ``template`` and ``first`` (the row that keeps it).
 
-    ``lines`` has ``row`` (a number per document), ``at`` (place of the line) and ``line`` (trimmed).
+    ``lines`` has ``row`` (a number per document), ``at`` (place of the line) and ``line`` (trimmed, one space between tokens).
     """
     spark = lines.sparkSession
-    sized = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).where(F.col("n") >= min_tokens)
-    placed = sized.withColumn("leaf", _leaf("line", depth))
+    sized = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
+    brief = sized.where((F.col("n") < min_tokens) & (F.col("line") != "")).select("row", "at", F.col("line").alias("template"))
+    placed = sized.where(F.col("n") >= min_tokens).withColumn("leaf", _leaf("line", depth))
     # a leaf seen in one document only cannot hold a recurring line; the test needs two numbers per leaf
     shared = (placed.groupBy("leaf").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("lines"))
               .where((F.col("a") != F.col("b")) & (F.col("lines") >= min_documents)).select("leaf"))
@@ -51,10 +59,11 @@ def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens:
     masked = F.transform("tokens", lambda t, i: F.when(F.array_contains("constants", F.concat_ws(" ", i, t)), t).otherwise(FIELD))
     fixed = F.size(F.filter("template", lambda t: t != FIELD))
     known = (kept.join(constant, "leaf").select("row", "at", masked.alias("template"))
-             .where(fixed >= min_constant * F.size("template")).withColumn("template", F.array_join("template", " ")))
+             .where(fixed >= min_constant * F.size("template")).withColumn("template", F.array_join("template", " "))
+             .unionByName(brief))
     recurring = (known.select("template", "row").distinct().groupBy("template")
                  .agg(F.count("*").alias("documents"), F.min("row").alias("first")).where(F.col("documents") >= min_documents))
-    return known.join(recurring, "template")
+    return stage(known.join(recurring, "template"), spark, "recurring-lines")
 
 
 def drop_recurring_lines(documents: DataFrame, id_: str = "doc_id", text: str = "text", depth: int = 3, min_documents: int = 10,
@@ -63,7 +72,8 @@ def drop_recurring_lines(documents: DataFrame, id_: str = "doc_id", text: str =
 
     The document with the smallest id keeps the first line of each template, so
     no wording is lost from the corpus.  Lines of fewer than ``min_tokens``
-    tokens and templates with less than ``min_constant`` constant tokens stay.
+    tokens must recur word for word; blank lines and templates with less than
+    ``min_constant`` constant tokens stay.
     Adds ``n_lines``, ``n_dropped`` and ``templates`` (those dropped); existing
     columns of these names are replaced.  Null texts have no lines; rows without
     an id keep theirs; rows with one id count as one document.
@@ -71,7 +81,7 @@ def drop_recurring_lines(documents: DataFrame, id_: str = "doc_id", text: str =
     base = without(documents, "n_lines", "n_dropped", "templates", "_id", "_gone")
     body = F.split(text, "\n", -1)
     lines = (base.where(F.col(id_).isNotNull()).select(F.col(id_).alias("row"), F.posexplode(body).alias("at", "line"))
-             .withColumn("line", F.trim(F.col("line"))))
+             .withColumn("line", _squeezed(F.col("line"))))
     found = find_templates(lines, depth, min_documents, min_tokens, min_constant)
     keepers = found.where("row = first").groupBy("template").agg(F.min("at").alias("kept_at"))
     gone = (found.join(keepers, "template").where("row <> first or at <> kept_at")

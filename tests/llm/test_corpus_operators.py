@@ -75,6 +75,12 @@ def test_recurring_lines_keep_their_first_document(spark):
     assert out[12] == (None, 0) and out[13] == ("", 0)
 
 
+def test_short_and_tabbed_lines_recur_too(spark):
+    docs = documents(spark, [f"All rights reserved.\n\nown {i}\nname\tprice\tstock\tcolour\tsize  {i}\nSince 1999" for i in range(12)])
+    out = by_id(templates.drop_recurring_lines(docs), "text", "n_dropped")
+    assert out[0][1] == 0 and all(out[i] == (f"\nown {i}", 3) for i in range(1, 12))
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = np.random.default_rng(3)
     base = [" ".join(f"w{x}" for x in draw.integers(0, 500, 80)) for _ in range(6)]
