@@ -53,10 +53,10 @@ def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens:
               .where((F.col("a") != F.col("b")) & (F.col("lines") >= min_documents)).select("leaf"))
     kept = stage(placed.join(shared, "leaf").select("leaf", "row", "at", _tokens(F.col("line")).alias("tokens")), spark, "template-lines")
     places = kept.select("leaf", "row", F.posexplode("tokens").alias("place", "token")).where(F.col("token") != FIELD)
-    constant = (places.groupBy("leaf", "place", "token").agg(F.approx_count_distinct("row", 0.02).alias("documents"))
-                .where(F.col("documents") >= min_documents).groupBy("leaf")
-                .agg(F.collect_set(F.concat_ws(" ", "place", "token")).alias("constants")))
-    masked = F.transform("tokens", lambda t, i: F.when(F.array_contains("constants", F.concat_ws(" ", i, t)), t).otherwise(FIELD))
+    constant = (places.select("leaf", "row", F.xxhash64("place", "token").alias("placed")).distinct()
+                .groupBy("leaf", "placed").agg(F.count("*").alias("documents"))
+                .where(F.col("documents") >= min_documents).groupBy("leaf").agg(F.collect_list("placed").alias("constants")))
+    masked = F.transform("tokens", lambda t, i: F.when(F.array_contains("constants", F.xxhash64(i, t)), t).otherwise(FIELD))
     fixed = F.size(F.filter("template", lambda t: t != FIELD))
     known = (kept.join(constant, "leaf").select("row", "at", masked.alias("template"))
              .where(fixed >= min_constant * F.size("template")).withColumn("template", F.array_join("template", " "))

@@ -81,6 +81,14 @@ def test_short_and_tabbed_lines_recur_too(spark):
     assert out[0][1] == 0 and all(out[i] == (f"\nown {i}", 3) for i in range(1, 12))
 
 
+def test_lines_in_just_enough_documents_recur(spark):
+    # 4,096 hash buckets, as in a sketch of distinct values, hold 69 and 72 in one
+    held = [*range(8), 69, 72]
+    docs = documents(spark, ["all of this line recurs here" if i in held else "" for i in range(73)])
+    out = by_id(templates.drop_recurring_lines(docs), "n_dropped")
+    assert sorted(i for i in out if out[i]) == held[1:]
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = np.random.default_rng(3)
     base = [" ".join(f"w{x}" for x in draw.integers(0, 500, 80)) for _ in range(6)]
