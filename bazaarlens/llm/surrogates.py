@@ -79,17 +79,17 @@ def _pick(words: str, n: Column) -> Column:
     return F.element_at(F.array(*[F.lit(w) for w in words.split()]), (F.pmod(n, F.lit(len(words.split()))) + 1).cast("int"))
 
 
-def _person(key: str, round_: int) -> Column:
-    """``given surname`` or ``surname``; each name depends on that name alone, so that later mentions agree."""
-    names = F.split("core", " ")
+def _name(key: str, round_: int) -> Column:
+    """A surname made of syllables, or a given name of the same gender, which later rounds lengthen by syllables."""
     script = F.when(F.col("core").rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
     tries = [F.lit(str(round_))] if round_ else []
-    last, first = _digest(key, F.lit("surname"), F.element_at(names, -1), *tries), _digest(key, F.lit("given"), F.element_at(names, 1), *tries)
-    def surname(kind: str) -> Column:
-        return F.initcap(F.concat(*[_pick(_SYLLABLES[kind], _nth(last, F.lit(i), 1 << 20)) for i in range(4 + round_ // 4)]))
-    given = F.coalesce(*[F.when((F.col("kind") == g) & (script == s), _pick(w, _nth(first, F.lit(0), 1 << 20))) for (g, s), w in GIVEN.items()])
-    family = F.when(script == "cyrillic", surname("cyrillic")).otherwise(surname("latin"))
-    return F.when(F.size(names) > 1, F.concat_ws(" ", given, family)).otherwise(family)
+    last, first = _digest(key, F.lit("surname"), F.col("core"), *tries), _digest(key, F.lit("given"), F.col("core"), *tries)
+    def syllables(digest: Column, kind: str, places: range) -> list[Column]:
+        return [_pick(_SYLLABLES[kind], _nth(digest, F.lit(i), 1 << 20)) for i in places]
+    given = [F.when((F.col("kind") == g) & (script == s), F.concat(_pick(w, _nth(first, F.lit(0), 1 << 20)), *syllables(first, s, range(1, 1 + min(round_, 3) + round_ // 8))))
+             for (g, s), w in GIVEN.items()]
+    surname = [F.when((F.col("kind") == "surname") & (script == s), F.initcap(F.concat(*syllables(last, s, range(4 + round_ // 4))))) for s in _SYLLABLES]
+    return F.coalesce(*given, *surname)
 
 
 def _candidate(key: str, round_: int) -> Column:
@@ -103,7 +103,7 @@ def _candidate(key: str, round_: int) -> Column:
     return (F.when(F.col("kind") == "email", mail).when(F.col("kind") == "ip", octets)
             .when(F.col("kind") == "card", F.concat(card, missing.cast("string")))
             .when(F.col("kind") == "account", F.concat(F.substr("core", F.lit(1), F.lit(2)), F.substr(masked, F.lit(3))))
-            .when(F.col("kind").isin("man", "woman"), _person(key, round_)).otherwise(masked))
+            .when(F.col("kind").isin("man", "woman", "surname"), _name(key, round_)).otherwise(masked))
 
 
 def _cores(surfaces: DataFrame) -> DataFrame:
@@ -116,14 +116,30 @@ def _cores(surfaces: DataFrame) -> DataFrame:
     return surfaces.withColumn("kind", kind).withColumn("core", core)
 
 
-def draw_replacements(entities: DataFrame, key: str, rounds: int = 40) -> DataFrame:
-    """One replacement per (``kind``, ``core``), all different and none a real value of that kind."""
+def draw_replacements(entities: DataFrame, key: str) -> DataFrame:
+    """One replacement per (``kind``, ``core``), all different and none a real value of that kind.
+
+    Surnames and given names are drawn apart, so that all mentions of a person and of a family agree.
+    """
+    person, names = F.col("kind").isin("man", "woman"), F.split("core", " ")
+    people = entities.where(person).select("kind", "core", F.element_at(names, -1).alias("last"), F.when(F.size(names) > 1, names[0]).alias("first"))
+    parts = (people.select(F.lit("surname").alias("kind"), F.col("last").alias("core"))
+             .unionByName(people.where("first is not null").select("kind", F.col("first").alias("core"))).distinct())
+    drawn = _draw(entities.where(~person).unionByName(parts), key)
+    family = drawn.where("kind = 'surname'").select(F.col("core").alias("last"), F.col("new").alias("family"))
+    given = drawn.where(person).select("kind", F.col("core").alias("first"), F.col("new").alias("given"))
+    named = people.join(family, "last").join(given, ["kind", "first"], "left").select("kind", "core", F.concat_ws(" ", "given", "family").alias("new"))
+    return drawn.where(~person & (F.col("kind") != "surname")).unionByName(named)
+
+
+def _draw(entities: DataFrame, key: str, rounds: int = 40) -> DataFrame:
+    """A replacement per (``kind``, ``core``), drawn again until all differ; only given names may occur as real ones of others."""
     spark = entities.sparkSession
-    real = entities.select("kind", F.lower("core").alias("taken"))
+    real = entities.where(~F.col("kind").isin("man", "woman")).select("kind", F.lower("core").alias("taken"))
     left, settled = entities, None
     for round_ in range(rounds):
         drawn = left.withColumn("new", _candidate(key, round_))
-        won = (drawn.groupBy("kind", F.lower("new").alias("taken")).agg(F.min(F.struct("core", "new")).alias("w"))
+        won = (drawn.where(F.lower("new") != F.lower("core")).groupBy("kind", F.lower("new").alias("taken")).agg(F.min(F.struct("core", "new")).alias("w"))
                .join(real, ["kind", "taken"], "left_anti"))
         if settled is not None:
             won = won.join(settled.select("kind", F.lower("new").alias("taken")), ["kind", "taken"], "left_anti")

@@ -68,6 +68,15 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_people_of_one_surname_stay_a_family(spark):
+    # invented persons
+    people = [f"Mr. {a}{b} Smith" for a in ("Al", "Ber", "Con", "Dor", "Ed", "Fre") for b in ("an", "bert", "do", "fried", "mund", "ric", "win")]
+    out = by_id(surrogates.replace_entities(documents(spark, [*people, "Mr. Smith", "Mrs. Smith", "Mrs. Alan Jones"]), "key"), "text")
+    family = out[len(people)].split()[-1]
+    assert {out[i].split()[-1] for i in range(len(people) + 2)} == {family} != {out[len(people) + 2].split()[-1]}
+    assert len({out[i] for i in range(len(people))}) == len(people)
+
+
 def test_recurring_lines_keep_their_first_document(spark):
     docs = documents(spark, [f"own words of {'abcdefghijkl'[i]}\nposted on day {i} by the editor" for i in range(12)] + [None, ""])
     out = by_id(templates.drop_recurring_lines(docs), "text", "n_dropped")
