@@ -7,17 +7,20 @@ words get a probability of their own there, discounted, and all others share
 the rest in proportion to the shorter context.  A text's score uses the longest
 retained context before each word.
 
-Contexts and next words must make up at least ``min_share`` of the corpus, so
-the tree has at most a few entries per unit of 1 / ``min_share``, whatever the
-size of the corpus, and can be sent to every task.  Counts of all other words
-are exchanged between tasks: each task packs its rare words by hash bucket, the
-buckets count them over the whole corpus, and send back sums per text.
+Sequences need a few occurrences, whatever the size of the corpus, so the tree
+grows with it and stays a table.  Each sequence has one value there, by which it
+changes the score of a text that holds it.  Only the words and values of
+sequences that make up ``min_share`` of the corpus are sent to every task.  All
+others are exchanged: each task packs its rare words and sequences by hash
+bucket, the buckets look them up for the whole corpus, and send back sums per
+text.  Bit maps of fixed size keep most sequences without a value out of that
+exchange; a full map costs time, not results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,6 +39,7 @@ ORDERS = (1, 2, 3)
 _GROUP_TOKENS = 3_000_000
 _GROUP_BYTES = 20 << 20  # of text with about as many words
 _LEAST = 4  # occurrences below which no divergence is evident
+_MAP_BITS = 27
 
 
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,36 +71,46 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-def _frequent(documents: DataFrame, share: float) -> tuple[pd.DataFrame, int]:
-    """Word sequences that may make up ``share`` of the training words, and the number of those words.
+def _bit_map(grams: DataFrame) -> np.ndarray:
+    """Bits at the leading ``_MAP_BITS`` of all hashes in ``gram``."""
+    cell = F.shiftrightunsigned("gram", 64 - _MAP_BITS)
+    rows = (grams.select(F.shiftright(cell, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - _MAP_BITS}) & 63 as int))").alias("bit"))
+            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
+    out = np.zeros(1 << (_MAP_BITS - 6), "<i8")
+    out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    return out.view(np.uint8)
 
-    A group of texts reports what makes up half the share within it.  What is
-    frequent in the corpus then has half its count reported, and at most
-    2 / ``share`` sequences of each length do.  In a small group every sequence
-    makes up that much, so small partitions are read together.
+
+def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell = hashes >> np.uint64(64 - _MAP_BITS)
+    return (bits[(cell >> np.uint64(3)).astype(np.int64)] >> (cell & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _count(texts: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame:
+    """Sequences of ``order`` words with their context, suffix and count ``n``.
+
+    Those whose parts are not in ``shorter`` are as rare as these and may be left out.
     """
+    spark = texts.sparkSession
+    bits = None if shorter is None else spark.sparkContext.broadcast(_bit_map(shorter))
+
     def report(held: list) -> pa.RecordBatch:
-        total, parts = sum(len(t) for t, _ in held), []
         tokens = np.concatenate([t for t, _ in held])
         doc = np.concatenate([d + i * (1 << 32) for i, (_, d) in enumerate(held)])
         grams = _grams(tokens, doc)
-        for order, (hashes, whole) in grams.items():
-            at = np.flatnonzero(whole)
-            found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
-            keep = n >= share / 2 * total
-            place = at[first[keep]]
-            none = np.zeros(len(place), np.uint64)
-            context, suffix = (grams[order - 1][0][place - 1], grams[order - 1][0][place]) if order > 1 else (none, none)
-            parts.append((np.full(len(place), order), found[keep], context, suffix, n[keep]))
-        parts.append((np.zeros(1), np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.zeros(1, np.uint64), np.array([total])))
-        columns = [np.concatenate(c) for c in zip(*parts, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array(columns[0].astype(np.int32)), *[pa.array(c.astype(np.uint64).view(np.int64)) for c in columns[1:]]],
-                                          ["length", "gram", "context", "suffix", "n"])
+        hashes, whole = grams[order]
+        at = np.flatnonzero(whole)
+        if bits is not None:
+            parts = _marked(bits.value, grams[order - 1][0])
+            at = at[parts[at] & parts[at - 1]]
+        found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
+        columns = [found] if bits is None else [found, grams[order - 1][0][at[first] - 1], grams[order - 1][0][at[first]]]
+        return pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n)], [*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for _, texts in chunks(batches):
-            held.append(tokens_of(texts))
+        for _, part in chunks(batches):
+            held.append(tokens_of(part))
             size += len(held[-1][0])
             if size >= _GROUP_TOKENS:
                 yield report(held)
@@ -104,137 +118,120 @@ def _frequent(documents: DataFrame, share: float) -> tuple[pd.DataFrame, int]:
         if held:
             yield report(held)
 
-    texts = documents.where("train").select("text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = (texts.coalesce(size // _GROUP_BYTES + 1).mapInArrow(run, "length int, gram long, context long, suffix long, n long")
-             .groupBy("length", "gram").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"), F.sum("n").alias("n")))
-    found = stage(found, documents.sparkSession, "suffix-candidates")
-    total = (found.where("length = 0").first() or {"n": 0})["n"]
-    return found.where((F.col("length") > 0) & (F.col("n") >= max(share / 2 * total, _LEAST))).toPandas(), total
+    names = ["gram"] if shorter is None else ["gram", "context", "suffix"]
+    found = texts.mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy("gram")
+    counts = found.agg(F.sum("n").alias("n"), *[F.min(c).alias(c) for c in names[1:]])
+    return stage(counts if shorter is None else counts.where(F.col("n") >= _LEAST), spark, "sequences")
 
 
-def _exact_counts(documents: DataFrame, tables: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """How often each of the listed sequences occurs in the training texts."""
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
+def _retain(grams: DataFrame, shorter: DataFrame, ratio: float, evidence: float) -> tuple[DataFrame, DataFrame]:
+    """Retain contexts by divergence: the probabilities ``p`` of all sequences, and the values of the tree.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {k: np.zeros(len(t), np.int64) for k, t in shared.value.items()}
-        for _, texts in chunks(batches):
-            for order, (hashes, whole) in _grams(*tokens_of(texts)).items():
-                at = _find(shared.value[order], hashes[whole])
-                totals[order] += np.bincount(at[at >= 0], minlength=len(totals[order]))
-        for order, n in totals.items():
-            at = np.flatnonzero(n)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), order, np.int32)), pa.array(at), pa.array(n[at])], ["length", "at", "n"])
-
-    rows = (documents.where("train").select("text").mapInArrow(run, "length int, at long, n long")
-            .groupBy("length", "at").agg(F.sum("n").alias("n")).toPandas())
-    out = {k: np.zeros(len(t), np.int64) for k, t in tables.items()}
-    for order, part in rows.groupby("length"):
-        out[order][part["at"].to_numpy()] = part["n"].to_numpy()
-    return out
+    A next word counts if its probability differs from that after the shorter
+    context by ``ratio`` and the training texts gain ``evidence`` nats by it.
+    """
+    spark = grams.sparkSession
+    own, apart = F.greatest(F.col("n") - 0.5, F.lit(0.1)) / F.col("whole"), F.abs(F.log(F.col("own") / F.col("expected")))
+    tested = (grams.join(shorter.select(F.col("gram").alias("context"), F.col("n").alias("whole")), "context")
+              .join(shorter.select(F.col("gram").alias("suffix"), F.col("p").alias("expected")), "suffix")
+              .withColumn("own", own).withColumn("keep", (apart >= float(np.log(ratio))) & (F.col("n") * apart >= evidence)))
+    tested = stage(tested.drop("suffix"), spark, "tested-sequences")
+    rest = lambda c: F.greatest(1 - F.sum(c), F.lit(1e-6))
+    nodes = stage(tested.where("keep").groupBy("context").agg((rest("own") / rest("expected")).alias("left"), F.max("whole").alias("whole")), spark, "contexts")
+    spread = F.col("expected") * F.coalesce("left", F.lit(1.0))
+    judged = tested.drop("whole").join(nodes.select("context", "left"), "context", "left")
+    known = stage(judged.select("gram", "n", "keep", F.when(F.col("keep"), F.col("own")).otherwise(spread).alias("p"), F.log10(F.col("own") / spread).alias("value")), spark, "probabilities")
+    values = known.where("keep").select("gram", "n", "value").unionByName(nodes.select(F.col("context").alias("gram"), F.col("whole").alias("n"), F.log10("left").alias("value")))
+    return known.select("gram", "n", "p"), values
+
+
+def grow_tree(texts: DataFrame, ratio: float = 1.5, evidence: float = 12.0) -> tuple[DataFrame, DataFrame, int, int]:
+    """Words with their counts, the tree's sequences with their values, and the numbers of all and of different tokens."""
+    words = _count(texts, 1, None)
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shorter = words.where(F.col("n") >= _LEAST).withColumn("p", (F.col("n") + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
+    values = []
+    for order in ORDERS[1:]:
+        shorter, found = _retain(_count(texts, order, shorter), shorter, ratio, evidence)
+        values.append(found)
+    tree = values[0].unionByName(values[1]).groupBy("gram").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
+    return words, stage(tree, texts.sparkSession, "suffix-tree"), total, distinct
 
 
 @dataclass
-class SuffixTree:
-    """Sorted hashes with their values: frequent words, own probabilities (log10) and shares left to shorter contexts."""
+class Frequent:
+    """Sorted hashes of frequent words and sequences with their counts and values, and a bit map of all others that have a value."""
 
     words: np.ndarray
     counts: np.ndarray
-    entries: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
-    contexts: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    grams: np.ndarray
+    values: np.ndarray
+    others: np.ndarray
 
-    def gains(self, tokens: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Log10 of each token's probability, or only of its ratio to the root's, and which of them are the former."""
-        grams = _grams(tokens, doc)
-        gain, full = np.zeros(len(tokens)), np.zeros(len(tokens), bool)
-        for order, (hashes, own) in self.entries.items():
-            contexts, left = self.contexts[order]
-            joined, whole = grams[order]
-            before = np.full(len(tokens), -1)
-            before[1:] = _find(contexts, grams[order - 1][0][:-1])
-            known = np.flatnonzero(whole & (before >= 0))
-            gain[known] += left[before[known]]
-            at = _find(hashes, joined[known])
-            hit = known[at >= 0]
-            gain[hit], full[hit] = own[at[at >= 0]], True
-        return gain, full
-
-
-def grow_tree(found: pd.DataFrame, counts: dict[int, np.ndarray], tables: dict[int, np.ndarray], total: int,
-              ratio: float = 1.5, evidence: float = 12.0) -> SuffixTree:
-    """Retain contexts by divergence.
 
-    A next word counts if its probability differs from that after the shorter
-    context by ``ratio`` and the training texts gain ``evidence`` nats by it.
-    """
-    tree = SuffixTree(tables[1], counts[1])
-    shorter = (counts[1] + 0.5) / max(total, 1)
-    for order in ORDERS[1:]:
-        rows = found[found["length"] == order]
-        gram, context, suffix = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("gram", "context", "suffix"))
-        sort = np.argsort(gram)
-        gram, context, suffix = gram[sort], context[sort], suffix[sort]
-        above, below = _find(tables[order - 1], context), _find(tables[order - 1], suffix)
-        listed = (above >= 0) & (below >= 0)
-        whole = np.where(listed, counts[order - 1][above] if len(counts[order - 1]) else 0, 0)
-        expected = np.where(listed, shorter[below] if len(shorter) else 0, 1.0)
-        own = np.maximum(counts[order] - 0.5, 0.1) / np.maximum(whole, 1)
-        apart = np.abs(np.log(own / np.maximum(expected, 1e-300)))
-        keep = (whole > 0) & (apart >= np.log(ratio)) & (counts[order] * apart >= evidence)
-        nodes, node = np.unique(context[keep], return_inverse=True)
-        used, covered = np.bincount(node, own[keep], len(nodes)), np.bincount(node, expected[keep], len(nodes))
-        left = np.maximum(1 - used, 1e-6) / np.maximum(1 - covered, 1e-6)
-        tree.entries[order], tree.contexts[order] = (gram[keep], np.log10(own[keep])), (nodes, np.log10(left))
-        at = _find(nodes, context)
-        shorter = np.where(keep, own, expected * np.where(at >= 0, left[at] if len(left) else 1, 1))
-    return tree
-
-
-def train(documents: DataFrame, min_share: float) -> tuple[SuffixTree, int]:
-    """The tree of the rows marked ``train`` and their number of tokens; ``text`` is binary."""
-    found, total = _frequent(documents, min_share)
-    tables = {k: np.sort(found.loc[found["length"] == k, "gram"].to_numpy(np.int64).view(np.uint64)) for k in ORDERS}
-    return grow_tree(found, _exact_counts(documents, tables), tables, total), total
-
-
-_PACKED = ("bucket int, part string, ids array<{id}>, trained binary, size binary, known binary, base binary, gain binary, full binary, "
-           "words binary, runs binary, docs binary, times binary")
-_SUMS = "part string, ids array<{id}>, size binary, known binary, base binary, gain binary, full binary, doc binary, total long, distinct long"
-
-
-def _pack(tree, buckets: int, id_: str, schema: pa.Schema):
-    """Per few megabytes of texts: sums over frequent words, and the rare words by bucket with the texts that hold them."""
+def _sorted(rows: pd.DataFrame, column: str) -> tuple[np.ndarray, np.ndarray]:
+    hashes = rows["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return hashes[order], rows[column].to_numpy()[order]
+
+
+_PACKED = "bucket int, part string, ids array<{id}>, trained binary, size binary, known binary, base binary, gain binary, words binary, runs binary, docs binary, times binary"
+_SUMS = "part string, ids array<{id}>, size binary, known binary, base binary, gain binary, doc binary"
+
+
+def _deal(hashes: np.ndarray, owner: np.ndarray, buckets: int) -> Iterator[dict[str, object]]:
+    """Per bucket, the different hashes, the number of texts that hold each, those texts, and how often they do."""
+    order = np.lexsort((owner, hashes, hashes % np.uint64(buckets)))
+    hashes, owner = hashes[order], owner[order]
+    first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
+    times = np.diff(np.append(first, len(hashes)))
+    hashes, owner = hashes[first], owner[first]
+    cut = np.searchsorted(hashes % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+    for b in np.flatnonzero(np.diff(cut)):
+        word, who, often = (x[cut[b]:cut[b + 1]] for x in (hashes, owner, times))
+        start = np.flatnonzero(np.diff(word, prepend=~word[:1]).astype(bool))
+        yield {"bucket": int(b), "words": word[start], "runs": np.diff(np.append(start, len(word))).astype(np.int32),
+               "docs": who.astype(np.int32), "times": often.astype(np.int32)}
+
+
+def _pack(shared, buckets: int, id_: str, schema: pa.Schema):
+    """Per few megabytes of texts: sums over what is frequent, and the rest by bucket with the texts that hold it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, task = tree.value, TaskContext.get().partitionId()
+        model, task = shared.value, TaskContext.get().partitionId()
         for number, (rows, texts) in enumerate(chunks(batches, limit=6 << 20)):
             tokens, doc = tokens_of(texts)
-            n = len(texts)
-            gain, full = model.gains(tokens, doc)
+            n, gain, others = len(texts), np.zeros(len(texts)), []
+            for hashes, whole in _grams(tokens, doc).values():
+                at = _find(model.grams, hashes)
+                hit = whole & (at >= 0)
+                gain += np.bincount(doc[hit], model.values[at[hit]], n)
+                left = np.flatnonzero(whole & (at < 0) & _marked(model.others, hashes))
+                others.append((hashes[left], doc[left]))
             at = _find(model.words, tokens)
             seen = at >= 0
-            base = np.bincount(doc[seen], np.log10(model.counts[at[seen]] + 0.5), n)
-            # a full probability replaces the root's value of the word, which is in ``base``
-            gain[full] -= np.log10(model.counts[at[full]] + 0.5)
             train = rows.column("train").to_numpy(zero_copy_only=False)
             name = f"{task}-{number}"
-            head = {"bucket": number % buckets, "part": name, "ids": rows.column(id_), "size": np.bincount(doc, minlength=n),
-                    "known": np.bincount(doc[seen & (model.counts[at] > 0 if len(model.counts) else False)], minlength=n), "base": base,
-                    "gain": np.bincount(doc, gain, n), "full": np.bincount(doc[full], minlength=n)}
-            yield _row(head, schema)
-            rare, owner = tokens[~seen], doc[~seen]
-            order = np.lexsort((owner, rare, rare % np.uint64(buckets)))
-            rare, owner = rare[order], owner[order]
-            first = np.flatnonzero(np.diff(rare, prepend=~rare[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
-            times = np.diff(np.append(first, len(rare)))
-            rare, owner = rare[first], owner[first]
-            cut = np.searchsorted(rare % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+            yield _row({"bucket": number % buckets, "part": name, "ids": rows.column(id_), "size": np.bincount(doc, minlength=n),
+                        "known": np.bincount(doc[seen], minlength=n), "base": np.bincount(doc[seen], np.log10(model.counts[at[seen]] + 0.5), n), "gain": gain}, schema)
+            for packed in _deal(tokens[~seen], doc[~seen], buckets):
+                yield _row({"part": name, "trained": train, **packed}, schema)
+            for packed in _deal(*map(np.concatenate, zip(*others, strict=True)), buckets):
+                yield _row({"part": name, **packed}, schema)
+
+    return run
+
+
+def _pack_values(buckets: int, schema: pa.Schema):
+    """Sequences by bucket with their values."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            hashes, values = rows.column("gram").to_numpy().view(np.uint64), rows.column("value").to_numpy()
+            bucket = hashes % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            cut = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
             for b in np.flatnonzero(np.diff(cut)):
-                word, who, often = (x[cut[b]:cut[b + 1]] for x in (rare, owner, times))
-                start = np.flatnonzero(np.diff(word, prepend=~word[:1]).astype(bool))
-                yield _row({"bucket": int(b), "part": name, "trained": train, "words": word[start],
-                            "runs": np.diff(np.append(start, len(word))).astype(np.int32), "docs": who.astype(np.int32),
-                            "times": often.astype(np.int32)}, schema)
+                at = order[cut[b]:cut[b + 1]]
+                yield _row({"bucket": int(b), "words": hashes[at], "gain": values[at]}, schema)
 
     return run
 
@@ -248,25 +245,35 @@ def _row(values: dict[str, object], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([cell(f) for f in schema], schema=schema)
 
 
-def _count_rare(rows: pd.DataFrame) -> pd.DataFrame:
-    """Count the words of one bucket over all texts and send each text's sums back."""
+def _look_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """Count the words of one bucket over all texts, find the values of its sequences, and send each text's sums back."""
+    columns = ["part", "ids", "size", "known", "base", "gain", "doc"]
     heads, packed = rows[rows["ids"].notna()], rows[rows["ids"].isna()]
-    out = [heads.reindex(columns=["part", "ids", "size", "known", "base", "gain", "full"])]
-    if len(packed):
-        unpack = lambda column, kind: [np.frombuffer(x, kind) for x in packed[column]]
-        words, runs, docs, times, trained = (unpack(c, k) for c, k in (("words", np.uint64), ("runs", np.int32), ("docs", np.int32), ("times", np.int32), ("trained", bool)))
+    out = [heads.reindex(columns=columns)]
+    words, grams, values = packed[packed["trained"].notna()], packed[packed["trained"].isna() & packed["part"].notna()], packed[packed["part"].isna()]
+    unpack = lambda part, column, kind: [np.frombuffer(x, kind) for x in part[column]]
+    if len(words):
+        held, runs, docs, times, trained = (unpack(words, c, k) for c, k in (("words", np.uint64), ("runs", np.int32), ("docs", np.int32), ("times", np.int32), ("trained", bool)))
         parts = [np.add.reduceat(t * m[d], np.append(0, np.cumsum(r)[:-1])) for r, d, t, m in zip(runs, docs, times, trained, strict=True)]
-        known, place = np.unique(np.concatenate(words), return_inverse=True)
+        known, place = np.unique(np.concatenate(held), return_inverse=True)
         counts = np.bincount(place, np.concatenate(parts), len(known)).astype(np.int64)
         begin = 0
-        for name, w, r, d, t in zip(packed["part"], words, runs, docs, times, strict=True):
+        for name, w, r, d, t in zip(words["part"], held, runs, docs, times, strict=True):
             c = np.repeat(counts[place[begin:begin + len(w)]], r)
             begin += len(w)
             who, at = np.unique(d, return_inverse=True)
             out.append(pd.DataFrame({"part": [name], "doc": [who.astype(np.int32).tobytes()], "known": [np.bincount(at, t * (c > 0)).astype(np.int64).tobytes()],
                                      "base": [np.bincount(at, t * np.log10(c + 0.5)).tobytes()]}))
-        out.append(pd.DataFrame({"part": [None], "total": [int(counts.sum())], "distinct": [int((counts > 0).sum())]}))
-    return pd.concat(out).reindex(columns=["part", "ids", "size", "known", "base", "gain", "full", "doc", "total", "distinct"]).astype(object).where(lambda x: x.notna(), None)
+    if len(grams) and len(values):
+        hashes, value = np.concatenate(unpack(values, "words", np.uint64)), np.concatenate(unpack(values, "gain", float))
+        order = np.argsort(hashes)
+        hashes, value = hashes[order], value[order]
+        for name, w, r, d, t in zip(grams["part"], *(unpack(grams, c, k) for c, k in (("words", np.uint64), ("runs", np.int32), ("docs", np.int32), ("times", np.int32))), strict=True):
+            at = _find(hashes, w)
+            gain = np.repeat(np.where(at >= 0, value[at], 0.0), r)
+            who, at = np.unique(d, return_inverse=True)
+            out.append(pd.DataFrame({"part": [name], "doc": [who.astype(np.int32).tobytes()], "gain": [np.bincount(at, t * gain).tobytes()]}))
+    return pd.concat(out).reindex(columns=columns).astype(object).where(lambda x: x.notna(), None)
 
 
 def score_texts(documents: DataFrame, train_column: str, id_: str = "doc_id", text: str = "text", min_share: float = 5e-6,
@@ -284,26 +291,28 @@ def score_texts(documents: DataFrame, train_column: str, id_: str = "doc_id", te
     spark = documents.sparkSession
     ship_package(spark)
     rows = documents.select(F.col(id_).alias("id"), F.col(text).cast("binary").alias("text"), F.coalesce(train_column, F.lit(False)).alias("train"))
-    tree, _ = train(rows, min_share)
+    words, tree, total, distinct = grow_tree(rows.where("train").select("text"))
+    frequent, whole = F.col("n") >= min_share * total, float(np.log10(total + 0.5 * (distinct + 1)))
+    model = Frequent(*_sorted(words.where(frequent).toPandas(), "n"), *_sorted(tree.where(frequent).toPandas(), "value"), _bit_map(tree.where(~frequent)))
     buckets = buckets or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     kind = dict(documents.select(F.col(id_).alias("id")).dtypes)["id"]
     fields = StructType.fromDDL(_PACKED.format(id=kind))
-    packed = rows.mapInArrow(_pack(spark.sparkContext.broadcast(tree), buckets, "id", to_arrow_schema(fields)), fields)
-    sums = stage(packed.groupBy("bucket").applyInPandas(_count_rare, _SUMS.format(id=kind)), spark, "word-sums")
-    rare = sums.where("part is null").agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    total, distinct = rare[0] + int(tree.counts.sum()), rare[1] + int((tree.counts > 0).sum())
-    whole = float(np.log10(total + 0.5 * (distinct + 1)))
+    schema = to_arrow_schema(fields)
+    packed = (rows.mapInArrow(_pack(spark.sparkContext.broadcast(model), buckets, "id", schema), fields)
+              .unionByName(tree.where(~frequent).select("gram", "value").mapInArrow(_pack_values(buckets, schema), fields)))
+    sums = packed.groupBy("bucket").applyInPandas(_look_up, _SUMS.format(id=kind))
 
     def finish(part: pd.DataFrame) -> pd.DataFrame:
         head = part[part["ids"].notna()].iloc[0]
-        size, known, full = (np.frombuffer(head[c], np.int64).copy() for c in ("size", "known", "full"))
-        base, gain = np.frombuffer(head["base"]).copy(), np.frombuffer(head["gain"])
+        size, known = (np.frombuffer(head[c], np.int64).copy() for c in ("size", "known"))
+        base, gain = (np.frombuffer(head[c]).copy() for c in ("base", "gain"))
         for _, r in part[part["ids"].isna()].iterrows():
             who = np.frombuffer(r["doc"], np.int32)
-            known[who] += np.frombuffer(r["known"], np.int64)
-            base[who] += np.frombuffer(r["base"])
+            for column, sums_, type_ in (("known", known, np.int64), ("base", base, float), ("gain", gain, float)):
+                if r[column] is not None:
+                    sums_[who] += np.frombuffer(r[column], type_)
         base -= size * whole
-        return pd.DataFrame({id_: head["ids"], "n_tokens": size, "n_known": known, "train_tokens": total, "base_score": base, "score": base + gain + full * whole})
+        return pd.DataFrame({id_: head["ids"], "n_tokens": size, "n_known": known, "train_tokens": total, "base_score": base, "score": base + gain})
 
-    return sums.where("part is not null").groupBy("part").applyInPandas(
+    return sums.groupBy("part").applyInPandas(
         finish, f"`{id_}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

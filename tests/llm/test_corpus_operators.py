@@ -167,6 +167,12 @@ def test_language_model_base_and_gain(spark):
     assert got[0][4] > got[0][3]
 
 
+def test_contexts_with_evidence_stay_in_a_large_corpus(spark):
+    docs = documents(spark, ["new york city"] * 20 + [f"x{i} y{i} z{i}" for i in range(400)]).selectExpr("*", "true as train")
+    rare, frequent = (by_id(language_model.score_texts(docs, "train", min_share=share), "base_score", "score") for share in (0.2, 1e-6))
+    assert rare[0][1] > rare[0][0] + 2 and all(rare[i] == pytest.approx(frequent[i]) for i in frequent)
+
+
 @pytest.mark.parametrize("apply", [
     templates.drop_recurring_lines, near_duplicates.group_near_duplicates, mixing.mix_sources, repeats.remove_repeats,
     lambda d: surrogates.replace_entities(d, "key"), lambda d: language_model.score_texts(d.selectExpr("*", "true as train"), "train")])
