@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, repeats, surrogates, templates, toxicity
+from bazaarlens.llm import decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, repeats, surrogates, templates, toxicity, whitening
 
 #: Host, path and verdict of the standing URL rules.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
@@ -91,3 +91,15 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how much of it repeats earlier documents, and a digest of what remains."""
     kept = repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.coalesce("text", F.lit("").cast("binary")), 256).alias("kept_sha256"))
+
+
+def whitened_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector and leading component: its whitened value, with figures on the fit."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    projected, model, identity_error = whitening.whiten(vectors)
+    explained = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    rows = projected.select("vec_id", F.lit(model.count).cast("long").alias("n"),
+                            whitening.squared_deviation(F.col("x"), model.count, model.sums).alias("deviation"),
+                            F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "whitened",
+                       F.get(explained, "place").alias("explained"), F.lit(identity_error).alias("identity_error"))
