@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.ratings import percent_label, round_rating, share_pct, star_bucket
 from bazaarlens.functions.urls import SITE_ORIGIN, absolute_link
-from bazaarlens.operators.common import top_k_per_group
+from bazaarlens.operators.common import rank_within
+from bazaarlens.session import stage
 
 # The store report's product table holds the worst-rated products, this many.
 RANKED_LIMIT = 3000
@@ -125,10 +126,33 @@ def _worst_first():
     return [F.col("average_rating").asc_nulls_last(), F.col("page").asc(), F.col("pos").asc()]
 
 
+def worst_rated(rated: DataFrame, limit: int = RANKED_LIMIT) -> DataFrame:
+    """Rows of each store among its ``limit`` worst-rated ones, and at most a feed page more; copies of a slot once.
+
+    Counts per rating tell up to which rating a store's rows are needed, and
+    counts per page how many pages of those with that very rating.  These
+    cut-offs, of stores with more than ``limit`` rows only, are written first.
+    Spark then knows their size and broadcasts them if it can, so that whole
+    rows are filtered where they are read and only the needed ones shuffled.
+    """
+    slots = rated.select("store_id", "page", "pos", "average_rating").distinct()
+    by_rating = Window.partitionBy("store_id").orderBy(F.col("average_rating").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    upto, n = F.col("_upto"), F.col("_n")
+    last = (slots.groupBy("store_id", "average_rating").agg(F.count("*").alias("_n")).withColumn("_upto", F.sum("_n").over(by_rating))
+            .where((upto > limit) & (upto - n < limit)).select(F.col("store_id").alias("_store"), F.col("average_rating").alias("_rating"), (limit - upto + n).alias("_left")))
+    by_page = Window.partitionBy("_store").orderBy("page").rowsBetween(Window.unboundedPreceding, 0)
+    same = (F.col("store_id") == F.col("_store")) & F.col("average_rating").eqNullSafe(F.col("_rating"))
+    cuts = (slots.join(last, same).groupBy("_store", "_rating", "_left", "page").agg(F.count("*").alias("_n")).withColumn("_upto", F.sum("_n").over(by_page))
+            .where((upto >= F.col("_left")) & (upto - n < F.col("_left"))).select(F.col("_store").alias("store_id"), "_rating", F.col("page").alias("_page")))
+    cuts = stage(cuts, rated.sparkSession, "worst-rated-cuts")
+    rating, cut = F.col("average_rating"), F.col("_rating")
+    needed = F.col("_page").isNull() | (rating < cut) | (cut.isNull() & rating.isNotNull()) | (rating.eqNullSafe(cut) & (F.col("page") <= F.col("_page")))
+    return rated.join(cuts, "store_id", "left").where(needed).drop("_rating", "_page").distinct()
+
+
 def ranked_products(rated: DataFrame, limit: int = RANKED_LIMIT) -> DataFrame:
     """Rated rows with their worst-first ``rank`` per store, the first ``limit`` only."""
-    return top_k_per_group(rated, ["store_id"], _worst_first(), limit,
-                           spread_by=["page", "pos"])
+    return rank_within(worst_rated(rated, limit), ["store_id"], _worst_first()).where(F.col("rank") <= limit)
 
 
 def products_by_rating(rated: DataFrame, limit: int = RANKED_LIMIT) -> DataFrame:

@@ -45,37 +45,34 @@ def word_counts(tokens: DataFrame, group: Sequence[str] = ("product_id",)) -> Da
     return tokens.groupBy(*group, "word").agg(F.count("*").alias("occurrences"))
 
 
-def first_seen_counts(tokens: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Occurrences of each word per group with its first (page, pos, token_pos).
-
-    Two hash aggregations: per (group, word, slot) the count and first token
-    position, then per (group, word) the total and the earliest slot with its
-    first position.  ``min`` over a struct would force a sort-based aggregate.
-    """
-    slot = F.col("page").cast("long") * F.lit(1 << 32) + F.col("pos").cast("long")
-    per_slot = (tokens.groupBy(*group, "word", slot.alias("_slot"))
-                      .agg(F.count("*").alias("_n"), F.min("token_pos").alias("_token")))
-    return (per_slot.groupBy(*group, "word")
-                    .agg(F.sum("_n").alias("occurrences"),
-                         F.min("_slot").alias("_first_slot"),
-                         F.min_by("_token", "_slot").alias("_first_token")))
+def slot_word_counts(tokens: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Occurrences of each word per review slot (``key`` includes page and pos), and its first token position."""
+    return tokens.groupBy(*key, "word").agg(F.count("*").alias("_n"), F.min("token_pos").alias("_token"))
 
 
-def top_words(tokens: DataFrame, group: Sequence[str] = ("product_id",), k: int = TOP_WORDS,
-              bounded: bool = False) -> DataFrame:
-    """The ``k`` most frequent words per group; ties go to the earlier first occurrence
-    in (page, pos, token_pos) order.
+def top_counted_words(counts: DataFrame, group: Sequence[str], k: int = TOP_WORDS, bounded: bool = False) -> DataFrame:
+    """The ``k`` most frequent words per group from counts per slot; ties go to the earlier
+    first occurrence in (page, pos, token_pos) order.
 
     ``bounded=True`` says every group holds the words of a bounded number of
     reviews (a 70-review tail), so the hash-bucket round of the cut is skipped.
+    The earliest slot is kept as a number, because ``min`` over a struct would
+    force a sort-based aggregate.
     """
-    group = list(group)
-    counts = first_seen_counts(tokens, group)
+    slot = F.col("page").cast("long") * F.lit(1 << 32) + F.col("pos").cast("long")
+    totals = counts.withColumn("_slot", slot).groupBy(*group, "word").agg(
+        F.sum("_n").alias("occurrences"), F.min("_slot").alias("_first_slot"), F.min_by("_token", "_slot").alias("_first_token"))
     order = [F.col("occurrences").desc(), F.col("_first_slot").asc(), F.col("_first_token").asc()]
-    ranked = top_k_per_group(counts, group, order, k, spread_by=None if bounded else ["word"])
+    ranked = top_k_per_group(totals, group, order, k, spread_by=None if bounded else ["word"])
     return ranked.select(*group, F.col("rank").cast("int"), "word", "occurrences")
 
 
+def top_words(tokens: DataFrame, group: Sequence[str] = ("product_id",), k: int = TOP_WORDS,
+              bounded: bool = False) -> DataFrame:
+    """The ``k`` most frequent words per group of tokens (see ``top_counted_words``)."""
+    return top_counted_words(slot_word_counts(tokens, [*group, "page", "pos"]), group, k, bounded)
+
+
 def tail_tokens(tail: DataFrame, key: Sequence[str] = ("product_id", "page", "pos")) -> DataFrame:
     """Words of tail rows with the longer filler list of the filtered report."""
     return review_tokens(tail, key=key, removed=EXTENDED_REMOVED_WORDS)

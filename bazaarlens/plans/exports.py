@@ -12,7 +12,7 @@ from bazaarlens.plans.requests import filtered_product_report_tables
 from bazaarlens.plans.stores import facts, rated, store_report_tables
 from bazaarlens.session import stage, work_path
 from bazaarlens.sources.sinks import manifest, write_report
-from bazaarlens.sources.tables import REPORT_REQUESTS, read_table
+from bazaarlens.sources.tables import PRODUCT_REVIEWS, REPORT_REQUESTS, read_table
 
 
 def report_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -56,8 +56,7 @@ def write_filtered_product_report(spark: SparkSession, folder: str, out_dir: str
     Prompts are answered once through the caller's summariser and kept, so
     rewriting the report does not ask again.
     """
-    slots = stage(product_slots(spark, folder), spark, "product_slots")
-    tables = filtered_product_report_tables(read_table(spark, folder, REPORT_REQUESTS), slots)
+    tables = filtered_product_report_tables(read_table(spark, folder, REPORT_REQUESTS), read_table(spark, folder, PRODUCT_REVIEWS))
     prompts = stage(tables["request_summary_prompts"], spark, "request_prompts")
     tables["request_summaries"] = summaries.summarize_reviews(
         spark, prompts, summarizer or summaries.central_sentence, key="request_id")

@@ -37,6 +37,11 @@ def rated(spark: SparkSession, folder: str, base_url: str = SITE_ORIGIN) -> Data
     return listings.rated_products(store_slots(spark, folder), base_url)
 
 
+def _listed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated listed products as stored, copies included, for operators that drop copies later themselves."""
+    return listings.rated_products(read_table(spark, folder, STORE_PRODUCTS))
+
+
 def rated_products(spark: SparkSession, folder: str) -> DataFrame:
     """Every store's listed products with enough ratings."""
     return rated(spark, folder)
@@ -44,7 +49,7 @@ def rated_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def products_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's 3,000 worst-rated products, worst first."""
-    return listings.products_by_rating(rated(spark, folder))
+    return listings.products_by_rating(_listed(spark, folder))
 
 
 def highest_rated_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +59,7 @@ def highest_rated_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def highest_rated_product_compat(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's last product of the 3,000 worst-rated, as the dashboard picks it."""
-    return listings.highest_rated_product_compat(rated(spark, folder))
+    return listings.highest_rated_product_compat(_listed(spark, folder))
 
 
 def lowest_rated_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +79,7 @@ def store_star_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def rating_bubble_points(spark: SparkSession, folder: str) -> DataFrame:
     """Chart points of each store's ranked products."""
-    return listings.rating_bubble_points(rated(spark, folder))
+    return listings.rating_bubble_points(_listed(spark, folder))
 
 
 def store_brand_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,3 +58,20 @@ PRODUCT_ROWS = [
 def product_reviews(spark, rows=PRODUCT_ROWS, product_id="p1"):
     data = [(100 + i, product_id, 0, i, d, r, c, s) for i, d, r, s, c in rows]
     return spark.createDataFrame(data, REVIEW_SCHEMA)
+
+
+def shuffled_rows(df):
+    """Run ``df`` and return how many rows its plan wrote to shuffles."""
+    df.collect()
+
+    def written(node):
+        name = node.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return written(node.plan())
+        metric = node.metrics().get("shuffleRecordsWritten")
+        children = node.children()
+        return (metric.get().value() if metric.isDefined() else 0) + sum(written(children.apply(i)) for i in range(children.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())

@@ -21,9 +21,7 @@ def test_no_python_evaluation_in_batch_jobs(spark, sf001):
 
 
 def test_top_k_cuts_map_side_before_the_shuffle(spark, sf001):
-    for job in (products.tail_reviews, stores.products_by_rating):
-        plan = _plan(job(spark, sf001))
-        assert "WindowGroupLimit" in plan, job.__name__
+    assert "WindowGroupLimit" in _plan(products.tail_reviews(spark, sf001))
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
