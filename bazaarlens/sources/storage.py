@@ -45,10 +45,20 @@ def split_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.repartitionByRange(key, "page", "pos").sortWithinPartitions(key, "page", "pos")
 
 
-def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as the next version of a snapshot table and return its path."""
+def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet", version: int | None = None) -> str:
+    """Write ``df`` as the next version of a snapshot table and return its path.
+
+    With ``version`` the number is given by the caller: a complete version of
+    that number stays as it is, and one left behind by a failed write is
+    written anew.
+    """
     spark = df.sparkSession
     fs, hpath = _fs_path(spark, table_dir)
+    if version is not None:
+        path = f"{table_dir.rstrip('/')}/v={version:08d}"
+        if version not in committed_versions(spark, table_dir):
+            df.write.format(fmt).mode("overwrite").save(path)
+        return path
     taken = []
     if fs.exists(hpath):
         taken = [int(s.getPath().getName()[2:]) for s in fs.listStatus(hpath)

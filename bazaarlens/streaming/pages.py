@@ -5,25 +5,22 @@ page already seen (a 200 copy may replace an earlier error).  A product's or
 store's rows depend on all of its newest page copies, so each micro-batch
 
 1. appends its pages to a page log partitioned by ``bucket`` (a hash of the
-   entity id) and ``batch_id`` — a replayed batch overwrites its own folder;
-2. recomputes the batch job (the same function as the batch ingest) for the
-   buckets the batch touched, reading only those log partitions;
-3. replaces those buckets of the output and of the rejects table with
-   dynamic partition overwrite.
-
-Each recomputed bucket also writes one placeholder row (all columns null),
-so a bucket whose entities all failed still replaces, and so retracts, its
-old rows.  Readers drop placeholders (``read_ingested``).  Progress lives in
-the streaming checkpoint; a restart replays at most the last batch, whose
-writes are idempotent.  The number of buckets bounds how much one batch
-recomputes.
-
-Every ``compact_every`` batches the newest page copies of the touched
-buckets are written as a compacted snapshot (``upto=<batch>``); later
-batches read a bucket's newest snapshot plus only the log batches after it,
-so the pages read per batch stop growing with superseded copies.  A batch
-never reads the snapshot it writes itself, so a replayed batch rewrites the
-same snapshot from the same input.
+   entity id) and ``batch_id``; a replayed batch overwrites its own folder;
+2. reads the logged pages of the products or stores in the batch, and of no
+   others, and runs the same function on them as the batch ingest;
+3. writes their new rows as a change set of its own, with one marker row per
+   product or store, so that one without rows any more loses its old ones.
+
+What earlier batches wrote is never touched.  ``read_ingested`` takes each
+entity's rows from the last change set that marks it.  Progress lives in the
+streaming checkpoint; a restart replays at most the last batch, whose writes
+are idempotent.
+
+Every ``compact_every`` batches the newest page copies of the touched buckets
+are written as a snapshot (``upto=<batch>``), and the current rows of all
+entities as a new base table, so that readers and later batches don't go
+through all earlier ones.  A batch never reads the page snapshot it writes
+itself, so a replayed batch rewrites the same snapshot from the same input.
 """
 
 from __future__ import annotations
@@ -36,8 +33,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.functions.json import without_fields
+from bazaarlens.operators.wanted import keep_wanted
 from bazaarlens.sources import feeds
-from bazaarlens.sources.storage import partition_values
+from bazaarlens.sources.storage import committed_versions, partition_values, write_snapshot
+from bazaarlens.streaming.changelog import write_changes
 
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -62,17 +61,6 @@ def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _placeholders(spark: SparkSession, schema: T.StructType, buckets: list[int]) -> DataFrame:
-    rows = spark.createDataFrame([(b,) for b in buckets], "bucket int")
-    return rows.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], "bucket")
-
-
-def _replace_buckets(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the buckets present in ``df``, one file set per bucket."""
-    (df.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("bucket").parquet(path))
-
-
 def _any_of(conditions):
     out = F.lit(False)
     for c in conditions:
@@ -100,12 +88,22 @@ def _logged_pages(spark: SparkSession, log_dir: str, snapshot_dir: str, touched:
     return logged.unionByName(snapshots)
 
 
+def _write_change_set(rows: DataFrame, changed: DataFrame, key: str, path: str, batch_id: int) -> None:
+    """Write the new rows of all ``changed`` entities, and a marker for each (all other columns null)."""
+    marks = changed.select(*[F.col("entity_id").alias(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
+    marked = rows.withColumn("is_mark", F.lit(False)).unionByName(marks.withColumn("is_mark", F.lit(True)))
+    write_changes(marked, path, batch_id)
+
+
+def _write_base(spark: SparkSession, out_dir: str, key: str, table: str, batch_id: int) -> None:
+    """Write the current rows as the base that change sets after ``batch_id`` build on."""
+    write_snapshot(read_ingested(spark, out_dir, key, table), f"{out_dir}/{table}_base", version=batch_id)
+
+
 def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, out_dir: str,
                   buckets: int, compact_every: int):
     log_dir = f"{out_dir}/page_log"
     snapshot_dir = f"{out_dir}/page_snapshots"
-    table_dir = f"{out_dir}/table"
-    rejects_dir = f"{out_dir}/rejects"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -113,32 +111,26 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
         pages = (batch.where(F.col("feed") == feed)
                       .withColumn("body", without_fields("body", "userFullName", "shipmentNumber"))
                       .withColumn("bucket", _bucket("entity_id", buckets))
-                      .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                      .persist())
-        try:
-            touched = [r["bucket"] for r in pages.select("bucket").distinct().collect()]
-            if touched:
-                (pages.repartition("bucket").write.mode("overwrite")
-                      .option("partitionOverwriteMode", "dynamic")
-                      .partitionBy("bucket", "batch_id").parquet(log_dir))
-        finally:
-            pages.unpersist()
+                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        (pages.repartition("bucket").sortWithinPartitions("bucket", "entity_id").write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic")
+              .partitionBy("bucket", "batch_id").parquet(log_dir))
+        arrived = spark.read.schema(_LOG_SCHEMA).parquet(log_dir).where(F.col("batch_id") == batch_id)
+        touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         if not touched:
             return
+        changed = arrived.select("entity_id").distinct()
         logged = _logged_pages(spark, log_dir, snapshot_dir, touched, batch_id)
+        own_pages = keep_wanted(logged, changed, ["entity_id"]).join(changed, "entity_id", "left_semi").drop("bucket")
+        _write_change_set(job(own_pages), changed, key, f"{out_dir}/table", batch_id)
+        _write_change_set(feeds.feed_page_rejects(own_pages), changed, "entity_id", f"{out_dir}/rejects", batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             (feeds.latest_pages(logged).withColumn("upto", F.lit(batch_id).cast("long"))
-                  .repartition("bucket").write.mode("overwrite")
+                  .repartition("bucket").sortWithinPartitions("bucket", "entity_id").write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("bucket", "upto").parquet(snapshot_dir))
-        logged_pages = logged.drop("bucket")
-        result = job(logged_pages).withColumn("bucket", _bucket(key, buckets))
-        marks = _placeholders(spark, T.StructType(result.schema.fields[:-1]), touched)
-        _replace_buckets(result.unionByName(marks), table_dir)
-        rejects = (feeds.feed_page_rejects(logged_pages)
-                   .withColumn("bucket", _bucket("entity_id", buckets)))
-        reject_marks = _placeholders(spark, T.StructType(rejects.schema.fields[:-1]), touched)
-        _replace_buckets(rejects.unionByName(reject_marks), rejects_dir)
+            _write_base(spark, out_dir, key, "table", batch_id)
+            _write_base(spark, out_dir, "entity_id", "rejects", batch_id)
 
     return run
 
@@ -163,7 +155,7 @@ def start_product_review_ingest(spark: SparkSession, source_dir: str, out_dir: s
                                 max_files_per_trigger: int | None = None,
                                 available_now: bool = False,
                                 compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Keep ``out_dir/table`` equal to the batch product review ingest of all pages seen."""
+    """Keep the table that ``read_ingested`` reads equal to the batch product review ingest of all pages seen."""
     return _start(spark, source_dir, out_dir, checkpoint_dir, feeds.PRODUCT_FEED,
                   feeds.read_product_reviews, "product_id", buckets, max_files_per_trigger,
                   available_now, compact_every)
@@ -174,7 +166,7 @@ def start_seller_review_ingest(spark: SparkSession, source_dir: str, out_dir: st
                                max_files_per_trigger: int | None = None,
                                available_now: bool = False,
                                compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
-    """Keep ``out_dir/table`` equal to the batch seller review ingest of all pages seen.
+    """Keep the table that ``read_ingested`` reads equal to the batch seller review ingest of all pages seen.
 
     A store that becomes failed under a newer copy loses its rows.
     """
@@ -184,6 +176,13 @@ def start_seller_review_ingest(spark: SparkSession, source_dir: str, out_dir: st
 
 
 def read_ingested(spark: SparkSession, out_dir: str, key: str, table: str = "table") -> DataFrame:
-    """The current streamed table without placeholder rows and bucket column."""
-    df = spark.read.parquet(f"{out_dir.rstrip('/')}/{table}")
-    return df.where(F.col(key).isNotNull()).drop("bucket")
+    """The current rows: each entity's from the last change set that marks it, others from the base table."""
+    out_dir = out_dir.rstrip("/")
+    bases = committed_versions(spark, f"{out_dir}/{table}_base")
+    changes = spark.read.parquet(f"{out_dir}/{table}").where(F.col("batch_id") > (bases[-1] if bases else -1))
+    last = changes.where("is_mark").groupBy(key).agg(F.max("batch_id").alias("batch_id"))
+    current = changes.where("NOT is_mark").join(last, [key, "batch_id"], "left_semi").drop("batch_id", "is_mark")
+    if not bases:
+        return current
+    base = spark.read.parquet(f"{out_dir}/{table}_base/v={bases[-1]:08d}")
+    return base.join(last, key, "left_anti").unionByName(current)

@@ -82,6 +82,33 @@ def test_page_streams_equal_batch_after_restart(spark, compact_every):
     assert os.path.isdir(f"{base}/prod/page_snapshots") == (compact_every <= 2)
 
 
+def _files(folder):
+    """Every data file below ``folder`` with the time of its last change."""
+    return {os.path.join(where, name): os.stat(os.path.join(where, name)).st_mtime_ns
+            for where, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_batch_recomputes_only_products_whose_pages_it_brings(spark):
+    base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
+    src, out = f"{base}/src", f"{base}/out"
+
+    def ingest():
+        pages.start_product_review_ingest(spark, src, out, f"{base}/ck", buckets=1, available_now=True).awaitTermination()
+
+    _write_arrivals(spark, src, [[("product_reviews", f"p{i}", 0, 200, _review_page(i)) for i in range(20)]])
+    ingest()
+    before = _files(f"{out}/table")
+    _write_arrivals(spark, src, [[("product_reviews", "p3", 1, 200, _review_page(103))]])
+    ingest()
+    after = _files(f"{out}/table")
+    assert before.items() <= after.items() and len(after) > len(before)
+    written = spark.read.parquet(*sorted(after.keys() - before.keys()))
+    assert {r.product_id for r in written.collect()} == {"p3"}
+    current = pages.read_ingested(spark, out, "product_id")
+    assert sorted(map(tuple, current.collect())) == sorted(map(tuple, feeds.read_product_reviews(_all_pages(spark, src)).collect()))
+    assert current.count() == 21
+
+
 def test_month_count_stream_counts_late_and_repeated_rows_once(spark):
     base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
     src = f"{base}/src"
