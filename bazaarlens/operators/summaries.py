@@ -4,8 +4,13 @@ The summariser is any function from prompt text to summary text (for
 example a client of a hosted language model).  It runs on the executors in
 Arrow batches; a failure of one prompt is reported in ``error`` and does not
 fail the job.  Answers are kept under the summariser's name and the prompt's
-hash: equal prompts are asked once, reruns reuse earlier answers, another
-summariser gets its own, and failures are never kept, so the next run asks again.
+hash: equal prompts are asked once, reruns reuse earlier answers, and another
+summariser gets its own.  A failed prompt is asked again by the next run.
+
+Answers are kept in a ledger of small batches.  Each batch is a task, whose
+answers are in the ledger for good once it ends.  So neither a retried task nor
+a rerun after a stop asks for answers of other batches again, and the number of
+tasks follows the number of prompts.
 
 The summariser is shipped to the executors with the task: lambdas and
 closures travel by value, module-level functions by reference, so their
@@ -15,6 +20,7 @@ module must be importable on the executors.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Callable
 
@@ -25,7 +31,10 @@ from pyspark.sql import functions as F
 from bazaarlens.session import ship_package, stage, work_path
 from bazaarlens.sources.storage import path_exists
 
-ANSWER_SCHEMA = "summarizer string, prompt_hash string, summary string, error string"
+ANSWER_SCHEMA = "summarizer string, prompt_hash string, summary string, error string, run string"
+
+#: Prompts that a task answers before they are kept.
+BATCH_PROMPTS = 20
 
 
 def central_sentence(prompt: str) -> str:
@@ -36,7 +45,7 @@ def central_sentence(prompt: str) -> str:
     return max(sentences, key=lambda s: sum(counts[w] for w in set(s.lower().split())) / (len(set(s.split())) + 3), default="")
 
 
-def _answer(summarizer: Callable[[str], str], name: str):
+def _answer(summarizer: Callable[[str], str], name: str, run_id: str):
     def run(batches):
         for pdf in batches:
             out_summary, out_error = [], []
@@ -48,28 +57,41 @@ def _answer(summarizer: Callable[[str], str], name: str):
                     out_summary.append(None)
                     out_error.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"summarizer": name, "prompt_hash": pdf["prompt_hash"],
-                                "summary": out_summary, "error": out_error})
+                                "summary": out_summary, "error": out_error, "run": run_id})
     return run
 
 
+def kept_answers(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """``prompt_hash`` and ``summary`` of every prompt that the summariser ``name`` has answered."""
+    if not path_exists(spark, store):
+        return spark.createDataFrame([], "prompt_hash string, summary string")
+    answers = spark.read.schema(ANSWER_SCHEMA).parquet(store).where((F.col("summarizer") == name) & F.col("error").isNull())
+    return answers.groupBy("prompt_hash").agg(F.min("summary").alias("summary"))
+
+
 def summarize_reviews(spark: SparkSession, prompts: DataFrame,
                       summarizer: Callable[[str], str], store: str | None = None,
-                      key: str = "product_id", name: str | None = None, parallelism: int = 32) -> DataFrame:
-    """``key, summary, error`` for every prompt; new prompts are answered and stored.
+                      key: str = "product_id", name: str | None = None, batch_prompts: int = BATCH_PROMPTS) -> DataFrame:
+    """``key, summary, error`` for every prompt; new prompts are answered and kept in ``store``.
 
     ``name`` tells summarisers apart in the store (by default the function's own
-    name); prompts are spread over ``parallelism`` tasks.
+    name).  A task answers ``batch_prompts`` prompts, and its answers are kept
+    when it ends, whatever becomes of the other tasks or the job.
     """
     store = store or work_path(spark, "summary-answers")
     name = name or f"{summarizer.__module__}.{summarizer.__qualname__}"
+    run_id = uuid.uuid4().hex
     ship_package(spark)
-    keyed = prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"))
-    pending = keyed.select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
-    known = None
-    if path_exists(spark, f"{store}/_SUCCESS"):
-        known = spark.read.schema(ANSWER_SCHEMA).parquet(store).where(F.col("summarizer") == name).dropDuplicates(["prompt_hash"])
-        pending = pending.join(known, "prompt_hash", "left_anti")
-    answers = stage(pending.repartition(parallelism, "prompt_hash").mapInPandas(_answer(summarizer, name), ANSWER_SCHEMA), spark, "answers")
-    answers.where("error is null").write.mode("append").parquet(store)
-    answers = answers if known is None else answers.unionByName(known)
-    return keyed.join(answers, "prompt_hash").select(key, "summary", "error")
+    keyed = stage(prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash")), spark, "prompts")
+    asked = keyed.select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
+    pending = stage(asked.join(kept_answers(spark, store, name), "prompt_hash", "left_anti"), spark, "pending-prompts")
+    tasks = -(-pending.count() // batch_prompts)
+    if tasks:
+        answers = pending.repartition(tasks).mapInPandas(_answer(summarizer, name, run_id), ANSWER_SCHEMA)
+        # this version of the commit protocol moves a task's file into place when the task ends, not when the job does
+        answers.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("append").parquet(store)
+    failures = spark.read.schema(ANSWER_SCHEMA).parquet(store).where((F.col("run") == run_id) & F.col("error").isNotNull()) if tasks else (
+        spark.createDataFrame([], ANSWER_SCHEMA))
+    failures = failures.groupBy("prompt_hash").agg(F.min("error").alias("error"))
+    answered = keyed.join(kept_answers(spark, store, name), "prompt_hash", "left").join(failures, "prompt_hash", "left")
+    return answered.select(key, "summary", F.when(F.col("summary").isNull(), F.col("error")).alias("error"))

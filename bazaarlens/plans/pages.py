@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from bazaarlens.functions.urls import STORE_ID_PATTERN
 from bazaarlens.operators import listings, registry, reviews
-from bazaarlens.plans.feeds import MERGE_PRODUCT_REVIEWS_SQL, merge_reviews
+from bazaarlens.operators.wanted import keep_wanted
+from bazaarlens.plans.feeds import MERGE_PRODUCT_REVIEWS_SQL
 from bazaarlens.plans.products import PRODUCT_REPORT_SQL, product_report_tables, product_slots
 from bazaarlens.plans.stores import facts, rated, store_report_tables
 from bazaarlens.session import stage, work_path
-from bazaarlens.sources import feeds
+from bazaarlens.sources import entities, feeds
 from bazaarlens.sources.sinks import write_report
 from bazaarlens.sources.storage import split_by_key, write_snapshot
 from bazaarlens.sources.tables import (
@@ -79,22 +80,37 @@ def store_page(spark: SparkSession, folder: str, url: str | None = None,
 
 
 def refresh_product_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Take in a new crawl: merged review table, rejected pages and every product's report.
-
-    Each table is written as a new snapshot version under ``out_dir``, visible
-    once complete.  The inputs are never changed, so a run after a stop gives
-    the same tables.  ``recrawled`` tells which products the crawl renewed.
+    """Take in a new crawl: the review table, the rejected pages and every product's report.
+
+    The first run copies the stored review table to ``out_dir`` and reports on
+    every product.  Later runs with the same ``out_dir`` go on from there: they
+    write the re-crawled products' reviews, and report again only on products
+    whose reviews changed since the last report, those of a run that stopped
+    half-way included.  The inputs are never changed, and a run after a stop
+    gives the same tables.  ``recrawled`` tells which products the crawl renewed.
     """
     out_dir = (out_dir or work_path(spark, "refresh", unique=True)).rstrip("/")
+    reviews_dir, report_dir = f"{out_dir}/product_reviews", f"{out_dir}/product_report"
     pages = read_table(spark, folder, FEED_PAGES)
     write_snapshot(feeds.feed_page_rejects(pages), f"{out_dir}/feed_page_rejects")
     crawled = stage(feeds.read_product_reviews(pages), spark, "crawled_reviews")
-    merged = merge_reviews(read_table(spark, folder, PRODUCT_REVIEWS), crawled)
-    slots = spark.read.parquet(write_snapshot(split_by_key(merged, "product_id"), f"{out_dir}/product_reviews"))
-    renewed = crawled.select("product_id", F.lit(True).alias("recrawled")).distinct()
-    report = (product_report_tables(slots)["product_report"].join(renewed, "product_id", "left")
-              .withColumn("recrawled", F.coalesce("recrawled", F.lit(False))))
-    return spark.read.parquet(write_snapshot(report, f"{out_dir}/product_report"))
+    renewed = stage(crawled.select("product_id").distinct(), spark, "crawled_products")
+    if entities.last_change(spark, reviews_dir) is None:
+        stored = read_table(spark, folder, PRODUCT_REVIEWS).select(*feeds.PRODUCT_REVIEW_COLUMNS).distinct()
+        entities.write_base(split_by_key(stored, "product_id"), reviews_dir, 0)
+    number = entities.last_change(spark, reviews_dir) + 1
+    entities.write_change_set(crawled, renewed, "product_id", reviews_dir, number)
+    merged = entities.read_entities(spark, reviews_dir, "product_id")
+    reported = entities.last_change(spark, report_dir)
+    if reported is None:
+        entities.write_base(product_report_tables(merged)["product_report"], report_dir, number)
+    else:
+        changed = stage(entities.changed_after(spark, reviews_dir, "product_id", reported).select("product_id"), spark, "changed_products")
+        own = keep_wanted(merged, changed, ["product_id"]).join(changed, "product_id", "left_semi")
+        report = product_report_tables(stage(own, spark, "changed_reviews"))["product_report"]
+        entities.write_change_set(report, changed, "product_id", report_dir, number)
+    report = entities.read_entities(spark, report_dir, "product_id").join(renewed.withColumn("recrawled", F.lit(True)), "product_id", "left")
+    return report.withColumn("recrawled", F.coalesce("recrawled", F.lit(False)))
 
 
 # Equivalent DuckDB SQL with the default choices, used to check the jobs.

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators import reviews, summaries, words
 from bazaarlens.plans.products import TEXT_COLUMNS, product_slots
+from bazaarlens.session import stage
+from bazaarlens.sources import feeds
+from bazaarlens.sources.tables import FEED_PAGES, read_table
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +73,24 @@ def summarize_reviews(spark: SparkSession, folder: str,
     prompts = reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS)))
     return summaries.summarize_reviews(spark, prompts, summarizer or summaries.central_sentence,
                                        store=store)
+
+
+def refresh_review_summaries(spark: SparkSession, folder: str,
+                             summarizer: Callable[[str], str] | None = None,
+                             store: str | None = None) -> DataFrame:
+    """After a new crawl: every product's summary, asked for again only where its last reviews changed.
+
+    Re-crawled products are replaced whole, so only their prompts are built
+    anew.  ``changed`` is true where that gives another prompt than the stored
+    reviews do.  The other products' answers are found in ``store``, unless
+    they are missing there or failed.
+    """
+    crawled = stage(feeds.read_product_reviews(read_table(spark, folder, FEED_PAGES)), spark, "crawled_reviews")
+    before = stage(reviews.summary_prompts(reviews.tail_reviews(product_slots(spark, folder, TEXT_COLUMNS))), spark, "stored_prompts")
+    after = reviews.summary_prompts(reviews.tail_reviews(crawled))
+    prompts = before.select("product_id", F.col("prompt").alias("old")).join(
+        after.select("product_id", F.col("prompt").alias("new")), "product_id", "full")
+    prompts = stage(prompts.select("product_id", F.coalesce("new", "old").alias("prompt"),
+                                   (F.col("new").isNotNull() & ~F.col("new").eqNullSafe(F.col("old"))).alias("changed")), spark, "refreshed_prompts")
+    answers = summaries.summarize_reviews(spark, prompts, summarizer or summaries.central_sentence, store=store)
+    return prompts.select("product_id", "changed").join(answers, "product_id")

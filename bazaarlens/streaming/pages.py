@@ -34,9 +34,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.functions.json import without_fields
 from bazaarlens.operators.wanted import keep_wanted
+from bazaarlens.session import stage
 from bazaarlens.sources import feeds
-from bazaarlens.sources.storage import committed_versions, partition_values, write_snapshot
-from bazaarlens.streaming.changelog import write_changes
+from bazaarlens.sources.entities import read_entities, write_base, write_change_set
+from bazaarlens.sources.storage import partition_values
 
 FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("fetch_id", T.LongType()),
@@ -88,18 +89,6 @@ def _logged_pages(spark: SparkSession, log_dir: str, snapshot_dir: str, touched:
     return logged.unionByName(snapshots)
 
 
-def _write_change_set(rows: DataFrame, changed: DataFrame, key: str, path: str, batch_id: int) -> None:
-    """Write the new rows of all ``changed`` entities, and a marker for each (all other columns null)."""
-    marks = changed.select(*[F.col("entity_id").alias(key) if f.name == key else F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema])
-    marked = rows.withColumn("is_mark", F.lit(False)).unionByName(marks.withColumn("is_mark", F.lit(True)))
-    write_changes(marked, path, batch_id)
-
-
-def _write_base(spark: SparkSession, out_dir: str, key: str, table: str, batch_id: int) -> None:
-    """Write the current rows as the base that change sets after ``batch_id`` build on."""
-    write_snapshot(read_ingested(spark, out_dir, key, table), f"{out_dir}/{table}_base", version=batch_id)
-
-
 def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, out_dir: str,
                   buckets: int, compact_every: int):
     log_dir = f"{out_dir}/page_log"
@@ -119,18 +108,18 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
         touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         if not touched:
             return
-        changed = arrived.select("entity_id").distinct()
+        changed = stage(arrived.select("entity_id").distinct(), spark, "changed-entities")
         logged = _logged_pages(spark, log_dir, snapshot_dir, touched, batch_id)
         own_pages = keep_wanted(logged, changed, ["entity_id"]).join(changed, "entity_id", "left_semi").drop("bucket")
-        _write_change_set(job(own_pages), changed, key, f"{out_dir}/table", batch_id)
-        _write_change_set(feeds.feed_page_rejects(own_pages), changed, "entity_id", f"{out_dir}/rejects", batch_id)
+        write_change_set(job(own_pages), changed.withColumnRenamed("entity_id", key), key, f"{out_dir}/table", batch_id)
+        write_change_set(feeds.feed_page_rejects(own_pages), changed, "entity_id", f"{out_dir}/rejects", batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
             (feeds.latest_pages(logged).withColumn("upto", F.lit(batch_id).cast("long"))
                   .repartition("bucket").sortWithinPartitions("bucket", "entity_id").write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("bucket", "upto").parquet(snapshot_dir))
-            _write_base(spark, out_dir, key, "table", batch_id)
-            _write_base(spark, out_dir, "entity_id", "rejects", batch_id)
+            write_base(read_ingested(spark, out_dir, key), f"{out_dir}/table", batch_id)
+            write_base(read_ingested(spark, out_dir, "entity_id", "rejects"), f"{out_dir}/rejects", batch_id)
 
     return run
 
@@ -176,13 +165,5 @@ def start_seller_review_ingest(spark: SparkSession, source_dir: str, out_dir: st
 
 
 def read_ingested(spark: SparkSession, out_dir: str, key: str, table: str = "table") -> DataFrame:
-    """The current rows: each entity's from the last change set that marks it, others from the base table."""
-    out_dir = out_dir.rstrip("/")
-    bases = committed_versions(spark, f"{out_dir}/{table}_base")
-    changes = spark.read.parquet(f"{out_dir}/{table}").where(F.col("batch_id") > (bases[-1] if bases else -1))
-    last = changes.where("is_mark").groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    current = changes.where("NOT is_mark").join(last, [key, "batch_id"], "left_semi").drop("batch_id", "is_mark")
-    if not bases:
-        return current
-    base = spark.read.parquet(f"{out_dir}/{table}_base/v={bases[-1]:08d}")
-    return base.join(last, key, "left_anti").unionByName(current)
+    """The current rows of all products or stores (``table="rejects"``: their unusable pages)."""
+    return read_entities(spark, f"{out_dir.rstrip('/')}/{table}", key)

@@ -2,6 +2,9 @@
 
 import os
 import tempfile
+from collections import Counter
+
+import pytest
 
 from bazaarlens.operators import reviews, sellers, summaries, words
 from bazaarlens.plans import exports, products, stores
@@ -79,11 +82,43 @@ def test_summaries_are_answered_once_and_failures_recorded(spark):
     assert [r.summary for r in own] == ["fine"]
 
 
+def _counting_summariser(log, broken):
+    """Notes every prompt that it gets; while ``broken`` exists, its process dies at one of them."""
+    def answer(prompt):
+        with open(log, "a") as calls:
+            calls.write(prompt + "\n")
+        if prompt == "p7" and os.path.exists(broken):
+            os._exit(1)
+        return prompt.upper()
+    return answer
+
+
+def test_answers_of_finished_tasks_survive_a_task_that_dies(spark):
+    base = tempfile.mkdtemp(prefix="bazaarlens-summaries-")
+    log, broken, store = f"{base}/calls", f"{base}/broken", f"{base}/answers"
+    open(broken, "w").close()
+    prompts = spark.createDataFrame([(str(i), f"p{i}") for i in range(40)], "product_id string, prompt string")
+
+    def run():
+        return summaries.summarize_reviews(spark, prompts, _counting_summariser(log, broken), store=store, name="counting", batch_prompts=2)
+
+    with pytest.raises(Exception):
+        run()
+    kept = {r.summary.lower() for r in summaries.kept_answers(spark, store, "counting").collect()}
+    os.rename(broken, f"{base}/mended")
+    answers = {r.product_id: (r.summary, r.error) for r in run().collect()}
+    assert answers == {str(i): (f"P{i}", None) for i in range(40)}
+    calls = Counter(open(log).read().split())
+    assert kept and "p7" not in kept and all(calls[prompt] == 1 for prompt in kept)
+    written = [name for name in os.listdir(store) if name.endswith(".parquet")]
+    assert len(written) >= 20  # one file per task of two prompts
+
+
 def test_report_writers(spark, sf001):
     out = tempfile.mkdtemp(prefix="bazaarlens-reports-")
     paths = exports.write_product_report(spark, sf001, f"{out}/product")
     assert set(paths) == {"product_report", "seller_stats", "rating_distribution", "product_reviews_by_month",
-                          "top_words", "seller_review_share"}
+                          "top_words", "seller_review_share", "review_table", "review_field_issues"}
     assert _same(products.product_report(spark, sf001), read_report(spark, paths)["product_report"])
     paths = exports.write_store_report(spark, sf001, f"{out}/store")
     assert _same(stores.store_report(spark, sf001), read_report(spark, paths)["store_report"])
