@@ -13,6 +13,9 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,18 +77,43 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
     return "/".join(pieces)
 
 
+_STAGED: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
 def stage(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` once to the shared folder and read it back.
 
     Used where several outputs come from one input: the input is computed
     once, survives executor loss, and later stages start from the files
-    rather than from the whole lineage.
+    rather than from the whole lineage.  Inside ``temporary_stages`` the files
+    are removed at the end of the block.
     """
     path = work_path(spark, "stage", name, unique=True)
+    staged = _STAGED.get()
+    if staged is not None:
+        staged.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged in the block when the block ends, also after an error.
+
+    For jobs whose results are written by then.  Only folders that ``stage``
+    made in this very block are removed, so other running jobs lose nothing.
+    """
+    staged: list[str] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for path in staged:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bazaarlens.sources.storage import commit_version, committed_versions, next_version, subfolders
+
 FORMATS = ("parquet", "json", "csv", "orc")
 
 # Line breaks, quotes and outer blanks of comments survive with these.
@@ -25,21 +27,34 @@ def _csv_ready(df: DataFrame) -> DataFrame:
 
 
 def write_report(tables: dict[str, DataFrame], folder: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write every table to ``folder/<name>`` in ``fmt``, replacing earlier output of that name."""
+    """Write the tables as one set, ``folder/v=<number>/<name>``, and return their paths.
+
+    The set is complete once all tables are written; until then
+    ``newest_report`` keeps finding the one before, never a mix of both.
+    """
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}; choose one of {FORMATS}")
-    paths = {}
+    spark = next(iter(tables.values())).sparkSession
+    version = next_version(spark, folder)
+    paths = {name: f"{version}/{name}" for name in tables}
     for name, df in tables.items():
-        path = f"{folder.rstrip('/')}/{name}"
-        out = _csv_ready(df) if fmt == "csv" else df
-        writer = out.write.mode("overwrite").format(fmt)
+        writer = (_csv_ready(df) if fmt == "csv" else df).write.format(fmt)
         if fmt == "csv":
             writer = writer.options(**CSV_OPTIONS)
-        writer.save(path)
-        paths[name] = path
+        writer.save(paths[name])
+    commit_version(spark, version)
     return paths
 
 
+def newest_report(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Paths of the tables of the newest complete set in ``folder``, by name; none before the first."""
+    versions = committed_versions(spark, folder)
+    if not versions:
+        return {}
+    newest = f"{folder.rstrip('/')}/v={versions[-1]:08d}"
+    return {name: f"{newest}/{name}" for name in subfolders(spark, newest)}
+
+
 def _from_csv(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Text columns as the types they were written from."""
     return df.select(*[

@@ -45,6 +45,28 @@ def split_by_key(df: DataFrame, key: str) -> DataFrame:
     return df.repartitionByRange(key, "page", "pos").sortWithinPartitions(key, "page", "pos")
 
 
+def next_version(spark: SparkSession, table_dir: str) -> str:
+    """Path of a version after all that exist, complete or not."""
+    fs, hpath = _fs_path(spark, table_dir)
+    taken = []
+    if fs.exists(hpath):
+        taken = [int(s.getPath().getName()[2:]) for s in fs.listStatus(hpath)
+                 if s.getPath().getName().startswith("v=")]
+    return f"{table_dir.rstrip('/')}/v={max(taken, default=0) + 1:08d}"
+
+
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Mark a version that several jobs wrote as complete."""
+    fs, done = _fs_path(spark, f"{path}/_SUCCESS")
+    fs.create(done, True).close()
+
+
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder``."""
+    fs, hpath = _fs_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet", version: int | None = None) -> str:
     """Write ``df`` as the next version of a snapshot table and return its path.
 
@@ -53,17 +75,12 @@ def write_snapshot(df: DataFrame, table_dir: str, fmt: str = "parquet", version:
     written anew.
     """
     spark = df.sparkSession
-    fs, hpath = _fs_path(spark, table_dir)
     if version is not None:
         path = f"{table_dir.rstrip('/')}/v={version:08d}"
         if version not in committed_versions(spark, table_dir):
             df.write.format(fmt).mode("overwrite").save(path)
         return path
-    taken = []
-    if fs.exists(hpath):
-        taken = [int(s.getPath().getName()[2:]) for s in fs.listStatus(hpath)
-                 if s.getPath().getName().startswith("v=")]
-    path = f"{table_dir.rstrip('/')}/v={max(taken, default=0) + 1:08d}"
+    path = next_version(spark, table_dir)
     df.write.format(fmt).mode("errorifexists").save(path)
     return path
 

@@ -34,7 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.functions.json import without_fields
 from bazaarlens.operators.wanted import keep_wanted
-from bazaarlens.session import stage
+from bazaarlens.session import stage, temporary_stages
 from bazaarlens.sources import feeds
 from bazaarlens.sources.entities import read_entities, write_base, write_change_set
 from bazaarlens.sources.storage import partition_values
@@ -128,11 +128,17 @@ def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: s
            job: Callable[[DataFrame], DataFrame], key: str, buckets: int,
            max_files_per_trigger: int | None, available_now: bool,
            compact_every: int) -> StreamingQuery:
+    ingest = _ingest_batch(feed, job, key, out_dir.rstrip("/"), buckets, compact_every)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            ingest(batch, batch_id)
+
     reader = spark.readStream.schema(FEED_PAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     writer = (reader.parquet(source_dir).writeStream
-              .foreachBatch(_ingest_batch(feed, job, key, out_dir.rstrip("/"), buckets, compact_every))
+              .foreachBatch(run)
               .option("checkpointLocation", checkpoint_dir))
     if available_now:
         writer = writer.trigger(availableNow=True)

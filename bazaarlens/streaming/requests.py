@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.operators.summaries import central_sentence, summarize_reviews
 from bazaarlens.plans.requests import filtered_product_report_tables
-from bazaarlens.session import stage
+from bazaarlens.session import stage, temporary_stages
 from bazaarlens.streaming.changelog import read_current, write_changes
 
 
@@ -39,8 +39,9 @@ def start_request_answers(spark: SparkSession, source_dir: str, schema: T.Struct
     out_dir = out_dir.rstrip("/")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        requests = stage(batch.dropDuplicates(["request_id"]), batch.sparkSession, "requests")
-        write_changes(answer_requests(requests, reviews, summarizer, f"{out_dir}/summary-answers"), f"{out_dir}/reports", batch_id)
+        with temporary_stages(batch.sparkSession):
+            requests = stage(batch.dropDuplicates(["request_id"]), batch.sparkSession, "requests")
+            write_changes(answer_requests(requests, reviews, summarizer, f"{out_dir}/summary-answers"), f"{out_dir}/reports", batch_id)
 
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

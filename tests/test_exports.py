@@ -8,7 +8,8 @@ import pytest
 
 from bazaarlens.operators import reviews, sellers, summaries, words
 from bazaarlens.plans import exports, products, stores
-from bazaarlens.sources.sinks import read_report, write_report
+from bazaarlens.session import checkpoint_root, stage
+from bazaarlens.sources.sinks import newest_report, read_report, write_report
 from bazaarlens.sources.storage import read_snapshot, write_snapshot
 from helpers import product_reviews
 
@@ -52,6 +53,31 @@ def test_snapshots_become_visible_when_complete(spark):
     assert read_snapshot(spark, table).count() == 2
 
 
+def test_readers_find_a_whole_set_of_tables_while_the_next_is_written(spark):
+    out = tempfile.mkdtemp(prefix="bazaarlens-sets-")
+    assert newest_report(spark, out) == {}
+    old, new = spark.range(3), spark.range(5)
+    broken = spark.range(5).selectExpr("raise_error('stopped') AS id")
+    first = write_report({"a": old, "b": old}, out)
+    with pytest.raises(Exception):
+        write_report({"a": new, "b": broken}, out)
+    assert newest_report(spark, out) == first
+    assert [df.count() for df in read_report(spark, newest_report(spark, out)).values()] == [3, 3]
+    assert newest_report(spark, out) != write_report({"a": new, "b": new}, out) == newest_report(spark, out)
+
+
+def test_finished_reports_leave_no_staged_inputs(spark, sf001):
+    kept = stage(spark.range(3), spark, "of-another-job")
+    folder = f"{checkpoint_root(spark)}/bazaarlens/stage"
+
+    def staged():
+        return {os.path.join(name, run) for name in os.listdir(folder) for run in os.listdir(f"{folder}/{name}")}
+
+    before = staged()
+    exports.write_store_report(spark, sf001, tempfile.mkdtemp(prefix="bazaarlens-reports-"))
+    assert staged() == before and kept.count() == 3
+
+
 def _failing_summariser():
     def failing(prompt):
         raise RuntimeError("summariser unavailable")

@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 
 from bazaarlens.plans import exports, feeds, pages, products, registry, stores, words
-from bazaarlens.sources.sinks import read_report
+from bazaarlens.sources.sinks import newest_report, read_report
 from helpers import LISTING_SCHEMA, PAGE_SCHEMA, VOTES, product_reviews
 
 SECOND_PRODUCT = [(0, "2023-01-02", 3, "Beta", "kumaş"), (1, "2023-01-02", 3, "Alfa", "")]
@@ -161,7 +161,7 @@ def test_written_reports_hold_their_full_tables(spark, shop):
     assert manifest["review_table"] == 8 and manifest["review_field_issues"] == 2
     assert manifest["rated_products"] == 3 and manifest["seller_review_facts"] == 4
     assert manifest["product_report"] == 2 and manifest["seller_stats"] == 5
-    facts = read_report(spark, {"f": f"{out}/seller_review_facts"})["f"]
+    facts = read_report(spark, newest_report(spark, out))["seller_review_facts"]
     assert "customer_satisfaction_response" not in facts.columns
 
 
