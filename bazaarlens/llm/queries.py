@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,10 +44,14 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return hosts.judge_pages(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
-def private_data_replaced(spark: SparkSession, folder: str, key: str = "surrogates") -> DataFrame:
-    """Every document with its personal data replaced by surrogates, and how many places changed."""
+def private_data_replaced(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """Every document with its personal data replaced by surrogates, and how many places changed.
+
+    Who knows ``key`` can try which name gives a surrogate.  Without one a new
+    random key is drawn, and two runs give different surrogates.
+    """
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    return surrogates.replace_entities(documents, key)
+    return surrogates.replace_entities(documents, key or secrets.token_hex(16))
 
 
 def recurring_lines_dropped(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,8 @@
 Emails, phone and card numbers, IP addresses, account numbers, access tokens
 and names after a title are found by pattern.  Each distinct entity gets one
 replacement derived from a secret key: digits become digits, letters letters of
-the same case, card numbers keep their checksum, names keep gender and script.
+the same case, card numbers keep their checksum, names keep the gender of their
+title, their script and capitals.  Initials and middle names count as given names.
 The same entity reads the same everywhere, however it is punctuated, and two
 entities never share a replacement: replacements that coincide, or that occur as
 real values, are drawn again until none does.
@@ -19,21 +20,31 @@ from pyspark.sql import functions as F
 from bazaarlens.llm.texts import without
 from bazaarlens.session import stage
 
-_MALE = r"Mr|Herr|Monsieur|Señor|Sr|Don|господин|Господин"
-_FEMALE = r"Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|Doña|госпожа|Госпожа"
-_NAME = r"\p{Lu}[\p{L}'’-]*\p{Ll}"
+# Titles by the gender that they tell; in texts they also stand in capitals.
+_TITLES = {
+    "man": "Mr Herr Monsieur Señor Sr Don господин Господин",
+    "woman": "Mrs Ms Miss Frau Madame Mme Mlle Señora Sra Doña госпожа Госпожа",
+    "person": "Dr Prof Professor Доктор Профессор доктор профессор",
+}
+_PEOPLE = tuple(_TITLES)
+_NAME = r"\p{Lu}(?:[\p{L}'’-]*\p{L}|\.)?"
+_ADDRESS = r"\p{L}\p{N}._%+-"
+
+
+def _titles(kind: str) -> str:
+    return "|".join(sorted({form for title in _TITLES[kind].split() for form in (title, title.upper())}, key=len, reverse=True))
+
 
 #: Kinds of entities in the order in which they are tried.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}](?:[\p{L}\p{N}._%+-]*[\p{L}\p{N}_%+-])?@[\p{L}\p{N}](?:[\p{L}\p{N}-]*\.)+[\p{L}\p{N}-]*[\p{L}\p{N}]",
+    "email": rf"(?<![{_ADDRESS}])[{_ADDRESS}]++@(?:[\p{{L}}\p{{N}}-]++\.)++[\p{{L}}\p{{N}}-]*[\p{{L}}\p{{N}}]",
     "token": r"(?<![\p{L}\p{N}])(?=[0-9A-Fa-f]*[A-Fa-f])(?=[0-9A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:25[0-5]|2[0-4]\d|1?\d?\d)(?:\.(?:25[0-5]|2[0-4]\d|1?\d?\d)){3}(?!\.?\p{N})",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\p{N})",
     "card": r"(?<![\p{L}\p{N}])\d(?:[ -]?\d){12,18}(?!\p{N})",
     "id": r"(?<![\p{L}\p{N}])\d{3}-\d{2}-\d{4}(?!\p{N})",
-    "man": rf"(?<!\p{{L}})(?:{_MALE})\.? {_NAME}(?: {_NAME})?(?!\p{{L}})",
-    "woman": rf"(?<!\p{{L}})(?:{_FEMALE})\.? {_NAME}(?: {_NAME})?(?!\p{{L}})",
+    **{kind: rf"(?<!\p{{L}})(?:{_titles(kind)})\.? {_NAME}(?: {_NAME})*+(?!\p{{L}})" for kind in _PEOPLE},
 }
 ENTITY = "|".join(PATTERNS.values())
 
@@ -41,8 +52,10 @@ ENTITY = "|".join(PATTERNS.values())
 GIVEN = {
     ("man", "latin"): "Adrian Anton Bruno Carl David Emil Felix Gabriel Hugo Jonas Leo Lucas Martin Oscar Paul Robert Simon Thomas Victor Walter",
     ("woman", "latin"): "Alice Anna Bella Clara Diana Elena Emma Flora Greta Helen Ida Julia Laura Lena Maria Nina Olivia Rosa Sara Vera",
+    ("person", "latin"): "Alex Andrea Chris Dana Jamie Jordan Kim Lee Morgan Noel Pat Robin Sam Sasha Taylor",
     ("man", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Иван Кирилл Лев Максим Олег Павел Роман Степан Фёдор",
     ("woman", "cyrillic"): "Алла Вера Галина Дарья Елена Зоя Инна Лидия Мария Нина Ольга Раиса Софья Тамара Юлия",
+    ("person", "cyrillic"): "Валя Женя Саша Слава Шура",
 }
 _SYLLABLES = {"latin": "ba bel cor dan del fen gar hol kar lam len mar mor nel ran ros sel tor van wen",
               "cyrillic": "ба бел вор гор дан зор кал лем мар мор нел пол рад сол тар ям"}
@@ -103,14 +116,14 @@ def _candidate(key: str, round_: int) -> Column:
     return (F.when(F.col("kind") == "email", mail).when(F.col("kind") == "ip", octets)
             .when(F.col("kind") == "card", F.concat(card, missing.cast("string")))
             .when(F.col("kind") == "account", F.concat(F.substr("core", F.lit(1), F.lit(2)), F.substr(masked, F.lit(3))))
-            .when(F.col("kind").isin("man", "woman", "surname"), _name(key, round_)).otherwise(masked))
+            .when(F.col("kind").isin(*_PEOPLE, "surname"), _name(key, round_)).otherwise(masked))
 
 
 def _cores(surfaces: DataFrame) -> DataFrame:
     """Kind of each entity and its text without case and punctuation."""
     kind = F.coalesce(*[F.when(F.col("surface").rlike(f"^(?:{p})$"), k) for k, p in PATTERNS.items()], F.lit("id"))
     named = F.lower(F.regexp_replace("surface", r"^\p{L}+\.? ", ""))
-    core = (F.when(F.col("kind").isin("man", "woman"), named).when(F.col("kind").isin("email", "ip"), F.lower("surface"))
+    core = (F.when(F.col("kind").isin(*_PEOPLE), named).when(F.col("kind").isin("email", "ip"), F.lower(F.regexp_replace("surface", r"^[._%+-]+", "")))
             .when(F.col("kind") == "phone", F.regexp_replace(F.regexp_replace("surface", r"^\+\d{1,3}(?=[^\d])", ""), r"\D", ""))
             .otherwise(F.lower(F.regexp_replace("surface", r"[^\p{L}\p{N}]", ""))))
     return surfaces.withColumn("kind", kind).withColumn("core", core)
@@ -121,8 +134,8 @@ def draw_replacements(entities: DataFrame, key: str) -> DataFrame:
 
     Surnames and given names are drawn apart, so that all mentions of a person and of a family agree.
     """
-    person, names = F.col("kind").isin("man", "woman"), F.split("core", " ")
-    people = entities.where(person).select("kind", "core", F.element_at(names, -1).alias("last"), F.when(F.size(names) > 1, names[0]).alias("first"))
+    person, names = F.col("kind").isin(*_PEOPLE), F.split("core", " ")
+    people = entities.where(person).select("kind", "core", F.element_at(names, -1).alias("last"), F.when(F.size(names) > 1, F.regexp_replace("core", " [^ ]+$", "")).alias("first"))
     parts = (people.select(F.lit("surname").alias("kind"), F.col("last").alias("core"))
              .unionByName(people.where("first is not null").select("kind", F.col("first").alias("core"))).distinct())
     drawn = _draw(entities.where(~person).unionByName(parts), key)
@@ -135,7 +148,7 @@ def draw_replacements(entities: DataFrame, key: str) -> DataFrame:
 def _draw(entities: DataFrame, key: str, rounds: int = 40) -> DataFrame:
     """A replacement per (``kind``, ``core``), drawn again until all differ; only given names may occur as real ones of others."""
     spark = entities.sparkSession
-    real = entities.where(~F.col("kind").isin("man", "woman")).select("kind", F.lower("core").alias("taken"))
+    real = entities.where(~F.col("kind").isin(*_PEOPLE)).select("kind", F.lower("core").alias("taken"))
     left, settled = entities, None
     for round_ in range(rounds):
         drawn = left.withColumn("new", _candidate(key, round_))
@@ -161,9 +174,10 @@ def _rendered() -> Column:
                            F.concat(s["out"], F.when((c == F.upper(c)) & (c != F.lower(c)), F.upper(F.substr(new, s["at"] + 1, F.lit(1))))
                                     .otherwise(F.substr(new, s["at"] + 1, F.lit(1)))).alias("out"), (s["at"] + 1).alias("at")))
                        .otherwise(F.struct(F.concat(s["out"], c).alias("out"), s["at"].alias("at"))), lambda s: F.concat(country, s["out"]))
-    return (F.when(F.col("kind").isin("man", "woman"), F.concat(F.regexp_extract(surface, r"^\p{L}+\.? ", 0), new))
+    capitals = surface == F.upper(surface)
+    return (F.when(F.col("kind").isin(*_PEOPLE), F.concat(F.regexp_extract(surface, r"^\p{L}+\.? ", 0), F.when(capitals, F.upper(new)).otherwise(new)))
             .when(F.col("kind") == "ip", new)
-            .when(F.col("kind") == "email", F.when(surface == F.upper(surface), F.upper(new)).otherwise(new)).otherwise(fill))
+            .when(F.col("kind") == "email", F.concat(F.regexp_extract(surface, r"^[._%+-]*", 0), F.when(capitals, F.upper(new)).otherwise(new))).otherwise(fill))
 
 
 def replace_entities(documents: DataFrame, key: str, text: str = "text", id_: str = "doc_id") -> DataFrame:
@@ -176,7 +190,7 @@ def replace_entities(documents: DataFrame, key: str, text: str = "text", id_: st
     spark = documents.sparkSession
     base = without(documents, "n_entities", "_row", "_new")
     row = F.struct(F.col(f"`{id_}`").alias("id"), F.xxhash64(text).alias("hash"), F.length(text).alias("size"))
-    found = (base.where(F.col(text).rlike(r"[0-9@]|" + f"(?:{_MALE}|{_FEMALE})\\.? ")).select(row.alias("_row"),
+    found = (base.where(F.col(text).rlike(r"[0-9@]|" + f"(?:{'|'.join(map(_titles, _PEOPLE))})\\.? ")).select(row.alias("_row"),
              F.regexp_extract_all(F.col(text), F.lit(ENTITY), F.lit(0)).alias("found")).where("size(found) > 0"))
     found = stage(found, spark, "entities")
     surfaces = stage(_cores(found.select(F.explode("found").alias("surface")).distinct()), spark, "entity-forms")

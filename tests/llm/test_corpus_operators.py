@@ -1,6 +1,7 @@
 """Corpus operators on small rows, with nulls, empty and repeated texts, no rows at all, and clashing column names."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -68,6 +69,23 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(digits)) % 10 == 0
 
 
+def test_names_are_replaced_whole_and_long_runs_take_no_time(spark):
+    # invented persons
+    people = ["Mr. John Ronald Smith", "Mr. J. Smith", "MR. JOHN SMITH", "Dr. John Smith", "Mr. John Smith", "Mr. John Peter Smith"]
+    run = "x" * 1_000_000
+    texts = [f"Then {p} left. Smoke" for p in people] + [run, f"{run}.a@b", "write to .john.@corp.org, or JOHN.@corp.org"]
+    begin = time.monotonic()
+    out = by_id(surrogates.replace_entities(documents(spark, texts), "key"), "text")
+    assert time.monotonic() - begin < 120
+    for i, person in enumerate(people):
+        assert out[i].startswith(f"Then {person.split()[0]} ") and out[i].endswith(" left. Smoke")
+        assert not {"smith", "john", "ronald", "peter", "j."} & set(out[i].lower().split())
+    families = {out[i].removesuffix(" left. Smoke").split()[-1].lower() for i in range(len(people))}
+    assert len(families) == 1 and out[2].split()[2].isupper() and out[2].lower() == out[4].lower()
+    assert len({out[i].lower() for i in (0, 1, 3, 4, 5)}) == 5
+    assert out[6] == run and "corp" not in out[8].lower()
+
+
 def test_people_of_one_surname_stay_a_family(spark):
     # invented persons
     people = [f"Mr. {a}{b} Smith" for a in ("Al", "Ber", "Con", "Dor", "Ed", "Fre") for b in ("an", "bert", "do", "fried", "mund", "ric", "win")]
