@@ -15,10 +15,13 @@ partial aggregation, so a leaf with a third of all lines loads no single task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaarlens.llm.texts import without
+from bazaarlens.operators.wanted import keep_wanted
 from bazaarlens.session import stage
 
 FIELD = "<*>"
@@ -30,8 +33,9 @@ def _tokens(line: Column) -> Column:
 
 
 def _squeezed(line: Column) -> Column:
-    """The line trimmed, with one space for each run of white space."""
-    return F.trim(F.regexp_replace(line, r"[\t\x0B\f\r]\s*| \s+", " "))
+    """The line trimmed, with one space for each run of white space; most lines need no pattern search."""
+    uneven = reduce(lambda a, b: a | b, [F.contains(line, F.lit(gap)) for gap in ("  ", "\t", "\r", "\f", "\x0b")])
+    return F.trim(F.when(uneven, F.regexp_replace(line, r"[\t\x0B\f\r]\s*| \s+", " ")).otherwise(line))
 
 
 def _leaf(line: str, depth: int) -> Column:
@@ -49,18 +53,19 @@ def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens:
     brief = sized.where((F.col("n") < min_tokens) & (F.col("line") != "")).select("row", "at", F.col("line").alias("template"))
     placed = sized.where(F.col("n") >= min_tokens).withColumn("leaf", _leaf("line", depth))
     # a leaf seen in one document only cannot hold a recurring line; the test needs two numbers per leaf
-    shared = (placed.groupBy("leaf").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("lines"))
-              .where((F.col("a") != F.col("b")) & (F.col("lines") >= min_documents)).select("leaf"))
-    kept = stage(placed.join(shared, "leaf").select("leaf", "row", "at", _tokens(F.col("line")).alias("tokens")), spark, "template-lines")
+    shared = stage(placed.groupBy("leaf").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("lines"))
+                   .where((F.col("a") != F.col("b")) & (F.col("lines") >= min_documents)).select("leaf"), spark, "template-leaves")
+    # lines are filtered where they are read and never shuffled; a few from other leaves may pass, but recur nowhere
+    kept = stage(keep_wanted(placed, shared, ["leaf"]).select("leaf", "row", "at", _tokens(F.col("line")).alias("tokens")), spark, "template-lines")
     places = kept.select("leaf", "row", F.posexplode("tokens").alias("place", "token")).where(F.col("token") != FIELD)
     constant = (places.select("leaf", "row", F.xxhash64("place", "token").alias("placed")).distinct()
                 .groupBy("leaf", "placed").agg(F.count("*").alias("documents"))
                 .where(F.col("documents") >= min_documents).groupBy("leaf").agg(F.collect_list("placed").alias("constants")))
     masked = F.transform("tokens", lambda t, i: F.when(F.array_contains("constants", F.xxhash64(i, t)), t).otherwise(FIELD))
     fixed = F.size(F.filter("template", lambda t: t != FIELD))
-    known = (kept.join(constant, "leaf").select("row", "at", masked.alias("template"))
-             .where(fixed >= min_constant * F.size("template")).withColumn("template", F.array_join("template", " "))
-             .unionByName(brief))
+    known = stage(kept.join(constant, "leaf").select("row", "at", masked.alias("template"))
+                  .where(fixed >= min_constant * F.size("template")).withColumn("template", F.array_join("template", " "))
+                  .unionByName(brief), spark, "line-templates")
     recurring = (known.select("template", "row").distinct().groupBy("template")
                  .agg(F.count("*").alias("documents"), F.min("row").alias("first")).where(F.col("documents") >= min_documents))
     return stage(known.join(recurring, "template"), spark, "recurring-lines")
