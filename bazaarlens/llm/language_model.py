@@ -36,7 +36,11 @@ from bazaarlens.session import ship_package, stage
 
 END = np.uint64(0x2545F4914F6CDD1D)
 ORDERS = (1, 2, 3)
-_GROUP_TOKENS = 3_000_000
+_GROUP_TOKENS = 500_000
+_TEXTS_AT_ONCE = 500  # copied out of a batch to be counted
+_COUNTED_BYTES = 1 << 19
+_SLICE_ROWS = 1 << 16  # sent to the JVM at a time
+_MAP_PARTS = 8  # in which a bit map is collected
 _GROUP_BYTES = 20 << 20  # of text with about as many words
 _LEAST = 4  # occurrences below which no divergence is evident
 _MAP_BITS = 27
@@ -51,10 +55,10 @@ def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(len(texts)), np.bincount(doc, minlength=len(texts)) + 1)
 
 
-def _grams(tokens: np.ndarray, doc: np.ndarray) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per order, the hash of the words up to each place and whether they lie in one text."""
+def _grams(tokens: np.ndarray, doc: np.ndarray, longest: int = ORDERS[-1]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Per order up to ``longest``, the hash of the words up to each place and whether they lie in one text."""
     out = {1: (tokens, np.ones(len(tokens), bool))}
-    for order in ORDERS[1:]:
+    for order in range(2, longest + 1):
         before, inside = out[order - 1]
         joined, whole = np.zeros_like(tokens), np.zeros(len(tokens), bool)
         joined[1:] = mix(before[:-1] * np.uint64(0x9FB21C651E98DF25) + tokens[1:])
@@ -74,10 +78,12 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _bit_map(grams: DataFrame) -> np.ndarray:
     """Bits at the leading ``_MAP_BITS`` of all hashes in ``gram``."""
     cell = F.shiftrightunsigned("gram", 64 - _MAP_BITS)
-    rows = (grams.select(F.shiftright(cell, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - _MAP_BITS}) & 63 as int))").alias("bit"))
-            .groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas())
+    rows = stage(grams.select(F.shiftright(cell, 6).cast("int").alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - _MAP_BITS}) & 63 as int))").alias("bit"))
+                 .groupBy("at").agg(F.bit_or("bit").alias("bits")), grams.sparkSession, "bit-map")
     out = np.zeros(1 << (_MAP_BITS - 6), "<i8")
-    out[rows["at"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
+    for part in range(_MAP_PARTS):
+        some = rows.where(F.col("at") % _MAP_PARTS == part).toPandas()
+        out[some["at"].to_numpy(np.int64)] = some["bits"].to_numpy(np.int64)
     return out.view(np.uint8)
 
 
@@ -94,10 +100,10 @@ def _count(texts: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame
     spark = texts.sparkSession
     bits = None if shorter is None else spark.sparkContext.broadcast(_bit_map(shorter))
 
-    def report(held: list) -> pa.RecordBatch:
+    def report(held: list) -> Iterator[pa.RecordBatch]:
         tokens = np.concatenate([t for t, _ in held])
         doc = np.concatenate([d + i * (1 << 32) for i, (_, d) in enumerate(held)])
-        grams = _grams(tokens, doc)
+        grams = _grams(tokens, doc, order)
         hashes, whole = grams[order]
         at = np.flatnonzero(whole)
         if bits is not None:
@@ -105,18 +111,21 @@ def _count(texts: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame
             at = at[parts[at] & parts[at - 1]]
         found, first, n = np.unique(hashes[at], return_index=True, return_counts=True)
         columns = [found] if bits is None else [found, grams[order - 1][0][at[first] - 1], grams[order - 1][0][at[first]]]
-        return pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(n)], [*names, "n"])
+        for at in range(0, len(n), _SLICE_ROWS):
+            some = slice(at, at + _SLICE_ROWS)
+            yield pa.RecordBatch.from_arrays([*[pa.array(c[some].view(np.int64)) for c in columns], pa.array(n[some])], [*names, "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for _, part in chunks(batches):
+        few = (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
+        for _, part in chunks(few, limit=_COUNTED_BYTES):
             held.append(tokens_of(part))
             size += len(held[-1][0])
             if size >= _GROUP_TOKENS:
-                yield report(held)
+                yield from report(held)
                 held, size = [], 0
         if held:
-            yield report(held)
+            yield from report(held)
 
     names = ["gram"] if shorter is None else ["gram", "context", "suffix"]
     found = texts.mapInArrow(run, ", ".join(f"{c} long" for c in [*names, "n"])).groupBy("gram")
