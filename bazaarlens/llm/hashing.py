@@ -32,7 +32,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     inverse = pow(_BASE, -1, 2**64)
     up, down = np.full(size, _BASE, np.uint64), np.full(size, inverse, np.uint64)
     up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+    return np.cumprod(up, out=up), np.cumprod(down, out=down)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

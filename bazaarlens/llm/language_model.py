@@ -19,6 +19,7 @@ exchange; a full map costs time, not results.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -37,13 +38,14 @@ from bazaarlens.session import ship_package, stage
 END = np.uint64(0x2545F4914F6CDD1D)
 ORDERS = (1, 2, 3)
 _GROUP_TOKENS = 500_000
-_TEXTS_AT_ONCE = 500  # copied out of a batch to be counted
+_TEXTS_AT_ONCE = 500  # copied out of a batch
 _COUNTED_BYTES = 1 << 19
 _SLICE_ROWS = 1 << 16  # sent to the JVM at a time
 _MAP_PARTS = 8  # in which a bit map is collected
-_GROUP_BYTES = 20 << 20  # of text with about as many words
 _LEAST = 4  # occurrences below which no divergence is evident
 _MAP_BITS = 27
+_PACKED_BYTES = 2 << 20  # of text whose sums travel together
+_BUCKET_TOKENS = 1_000_000  # of the corpus per hash bucket
 
 
 def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -55,6 +57,10 @@ def tokens_of(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(len(texts)), np.bincount(doc, minlength=len(texts)) + 1)
 
 
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
+
+
 def _grams(tokens: np.ndarray, doc: np.ndarray, longest: int = ORDERS[-1]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     """Per order up to ``longest``, the hash of the words up to each place and whether they lie in one text."""
     out = {1: (tokens, np.ones(len(tokens), bool))}
@@ -117,8 +123,7 @@ def _count(texts: DataFrame, order: int, shorter: DataFrame | None) -> DataFrame
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        few = (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
-        for _, part in chunks(few, limit=_COUNTED_BYTES):
+        for _, part in chunks(_few(batches), limit=_COUNTED_BYTES):
             held.append(tokens_of(part))
             size += len(held[-1][0])
             if size >= _GROUP_TOKENS:
@@ -188,26 +193,31 @@ _PACKED = "bucket int, part string, ids array<{id}>, trained binary, size binary
 _SUMS = "part string, ids array<{id}>, size binary, known binary, base binary, gain binary, doc binary"
 
 
+def _runs(bucket: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each bucket of a sorted array and where it lies."""
+    edge = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1]).astype(bool)).tolist()
+    return ((int(bucket[a]), slice(a, b)) for a, b in zip(edge, [*edge[1:], len(bucket)], strict=False))
+
+
 def _deal(hashes: np.ndarray, owner: np.ndarray, buckets: int) -> Iterator[dict[str, object]]:
     """Per bucket, the different hashes, the number of texts that hold each, those texts, and how often they do."""
-    order = np.lexsort((owner, hashes, hashes % np.uint64(buckets)))
+    order = np.lexsort((owner, hashes, hashes % np.uint64(buckets)))  # by bucket first
     hashes, owner = hashes[order], owner[order]
     first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]).astype(bool) | np.diff(owner, prepend=-1).astype(bool))
     times = np.diff(np.append(first, len(hashes)))
     hashes, owner = hashes[first], owner[first]
-    cut = np.searchsorted(hashes % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
-    for b in np.flatnonzero(np.diff(cut)):
-        word, who, often = (x[cut[b]:cut[b + 1]] for x in (hashes, owner, times))
+    for b, part in _runs(hashes % np.uint64(buckets)):
+        word, who, often = hashes[part], owner[part], times[part]
         start = np.flatnonzero(np.diff(word, prepend=~word[:1]).astype(bool))
-        yield {"bucket": int(b), "words": word[start], "runs": np.diff(np.append(start, len(word))).astype(np.int32),
+        yield {"bucket": b, "words": word[start], "runs": np.diff(np.append(start, len(word))).astype(np.int32),
                "docs": who.astype(np.int32), "times": often.astype(np.int32)}
 
 
 def _pack(shared, buckets: int, id_: str, schema: pa.Schema):
-    """Per few megabytes of texts: sums over what is frequent, and the rest by bucket with the texts that hold it."""
+    """Per run of texts: sums over what is frequent, and the rest by bucket with the texts that hold it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, task = shared.value, TaskContext.get().partitionId()
-        for number, (rows, texts) in enumerate(chunks(batches, limit=6 << 20)):
+        for number, (rows, texts) in enumerate(chunks(_few(batches), limit=_PACKED_BYTES)):
             tokens, doc = tokens_of(texts)
             n, gain, others = len(texts), np.zeros(len(texts)), []
             for hashes, whole in _grams(tokens, doc).values():
@@ -237,10 +247,8 @@ def _pack_values(buckets: int, schema: pa.Schema):
             hashes, values = rows.column("gram").to_numpy().view(np.uint64), rows.column("value").to_numpy()
             bucket = hashes % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
-            cut = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-            for b in np.flatnonzero(np.diff(cut)):
-                at = order[cut[b]:cut[b + 1]]
-                yield _row({"bucket": int(b), "words": hashes[at], "gain": values[at]}, schema)
+            for b, part in _runs(bucket[order]):
+                yield _row({"bucket": b, "words": hashes[order[part]], "gain": values[order[part]]}, schema)
 
     return run
 
@@ -303,7 +311,7 @@ def score_texts(documents: DataFrame, train_column: str, id_: str = "doc_id", te
     words, tree, total, distinct = grow_tree(rows.where("train").select("text"))
     frequent, whole = F.col("n") >= min_share * total, float(np.log10(total + 0.5 * (distinct + 1)))
     model = Frequent(*_sorted(words.where(frequent).toPandas(), "n"), *_sorted(tree.where(frequent).toPandas(), "value"), _bit_map(tree.where(~frequent)))
-    buckets = buckets or max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    buckets = buckets or max(8, math.ceil(total / _BUCKET_TOKENS))
     kind = dict(documents.select(F.col(id_).alias("id")).dtypes)["id"]
     fields = StructType.fromDDL(_PACKED.format(id=kind))
     schema = to_arrow_schema(fields)
