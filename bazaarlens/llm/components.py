@@ -14,7 +14,8 @@ def connected_components(links: DataFrame, rounds: int = 100) -> DataFrame:
     Links are rewired to the smallest neighbour, from above and from below in
     turn, until each node points at the smallest of its component.  Groups are
     only ever reduced to a minimum, so a component of any size fits; the rounds
-    grow with the logarithm of the longest path.
+    grow with the logarithm of the longest path.  Raises an error if ``rounds``
+    do not suffice.
     """
     spark = links.sparkSession
     links = stage(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), spark, "links")
@@ -30,5 +31,7 @@ def connected_components(links: DataFrame, rounds: int = 100) -> DataFrame:
         if state == before:
             break
         before = state
+    else:
+        raise RuntimeError(f"components are not settled after {rounds} rounds")
     nodes = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return nodes.union(links.select("b", "b").distinct())

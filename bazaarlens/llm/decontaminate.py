@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from bazaarlens.llm.texts import add_columns
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 512 << 10  # an automaton takes some 400 times its text
 _WORD = re.compile("[0-9A-Za-z\x80-\U0010ffff]+")
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
                for b in range(256))
@@ -37,7 +37,7 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
-def patterns(items: list[tuple[str, bytes]], window: int) -> dict[str, tuple[int, list[str]]]:
+def patterns(items: list[tuple[str | None, bytes]], window: int) -> dict[str, tuple[int, list[str]]]:
     """Each pattern with its number of words and the items it comes from."""
     found: dict[str, tuple[int, list[str]]] = {}
     for item, text in items:
@@ -46,7 +46,7 @@ def patterns(items: list[tuple[str, bytes]], window: int) -> dict[str, tuple[int
         for i in range(len(tokens) - size + 1 if size else 0):
             key = (b" " + b" ".join(tokens[i:i + size]) + b" ").decode("latin-1")
             owners = found.setdefault(key, (size, []))[1]
-            if item not in owners:
+            if item is not None and item not in owners:
                 owners.append(item)
     return found
 
@@ -97,12 +97,13 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     Adds ``n_words``, ``n_hit`` (words inside a passage), ``items`` (ids of the
     items found, sorted as strings) and ``hit_spans`` (start and end character
     of each passage); existing columns of these names are replaced.  Null and
-    empty texts have no words and no hits.  Items without an id or without a
+    empty texts have no words and no hits.  The words of items
+    without an id are hit too, but no id is listed for them.  Items without a
     word are left out; repeated items count once.
     """
     spark = documents.sparkSession
     usable = benchmark.select(F.col(item).cast("string").alias("item"), F.col(item_text).cast("binary").alias("body"))
-    usable = usable.where("item is not null and body is not null").distinct()
+    usable = usable.where("body is not null").distinct()
     size = usable.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     blocks = max(1, math.ceil(size / block_bytes))
     out = documents

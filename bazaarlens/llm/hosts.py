@@ -3,8 +3,8 @@
 Rules decide the pages they fit.  For all other pages the host graph decides:
 trust flows from hosts with allowed pages along links (personalised PageRank),
 distrust flows from hosts with blocked pages against the links, since whoever
-links to a blocked site is suspect.  A host also exchanges both with its parent
-domain.  A host whose distrust exceeds its trust by the threshold is blocked.
+links to a blocked site is suspect.  A host whose distrust exceeds its trust by
+the threshold is blocked; one that no seed reaches is allowed.
 
 Everything is built-in column functions: tables of hosts and links stay in
 Spark, and each step is one join and one partially aggregated sum.
@@ -62,22 +62,13 @@ def host_links(pages: DataFrame, html: str = "html") -> DataFrame:
             .groupBy("source", "target").agg(F.count("*").alias("links")))
 
 
-def domain_links(hosts: DataFrame) -> DataFrame:
-    """Links both ways between each host and the domain above it, up to two labels."""
-    labels = F.split("host", r"\.")
-    chain = F.transform(F.sequence(F.lit(1), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = (hosts.where(F.size(labels) > 2).select(chain.alias("chain"))
-             .select(F.explode(F.arrays_zip(F.slice("chain", 1, F.size("chain") - 1).alias("source"),
-                                            F.slice("chain", 2, F.size("chain")).alias("target"))).alias("s"))
-             .select("s.source", "s.target").distinct())
-    return steps.unionByName(steps.select(F.col("target").alias("source"), F.col("source").alias("target"))).withColumn("links", F.lit(1))
-
-
-def spread(links: DataFrame, seeds: DataFrame, steps: int = 12, damping: float = 0.85) -> DataFrame:
+def spread(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, steps: int = 400) -> DataFrame:
     """Trust and distrust of each host by personalised PageRank.
 
     ``seeds`` has ``host``, ``trust`` and ``distrust`` (shares of a whole each).
-    Trust moves along the links and distrust against them.
+    Trust moves along the links and distrust against them, a step at a time,
+    until less than ``tolerance`` of the whole is still moving.  Raises an error
+    if ``steps`` do not suffice for that.
     """
     spark = links.sparkSession
     arcs = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links").unionByName(
@@ -85,21 +76,26 @@ def spread(links: DataFrame, seeds: DataFrame, steps: int = 12, damping: float =
     out = arcs.groupBy("kind", "host").agg(F.sum("links").alias("all"))
     arcs = stage(arcs.join(out, ["kind", "host"]).select("kind", "host", "to", (F.col("links") / F.col("all")).alias("part")),
                  spark, "host-arcs")
-    start = stage(seeds.select("host", F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")), F.array("trust", "distrust"))).alias("kind", "score"))
-                  .where("score > 0"), spark, "host-seeds")
-    rank = start
+    start = seeds.select("host", F.explode(F.map_from_arrays(F.array(F.lit("trust"), F.lit("distrust")), F.array("trust", "distrust"))).alias("kind", "share"))
+    score = F.col("share") * (1 - damping)
+    rank = stage(start.where("share > 0").select("kind", "host", score.alias("score"), score.alias("moving")), spark, "host-rank")
     for step in range(1, steps + 1):
-        moved = rank.join(arcs, ["kind", "host"]).select("kind", F.col("to").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))
-        rank = (moved.unionByName(start.select("kind", "host", (F.col("score") * (1 - damping)).alias("score")))
-                .groupBy("kind", "host").agg(F.sum("score").alias("score")))
-        if step % 4 == 0 or step == steps:
+        moved = F.col("moving") * F.col("part") * damping
+        rank = (rank.join(arcs, ["kind", "host"]).select("kind", F.col("to").alias("host"), moved.alias("score"), moved.alias("moving"))
+                .unionByName(rank.withColumn("moving", F.lit(0.0)))
+                .groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("moving").alias("moving")))
+        if step % 4 == 0:
             rank = stage(rank, spark, "host-rank")
+            if (rank.agg(F.sum("moving")).first()[0] or 0.0) < tolerance:
+                break
+    else:
+        raise RuntimeError(f"trust has not settled after {steps} steps")
     return rank.groupBy("host").agg(*[F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind)
                                       for kind in ("trust", "distrust")])
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url: str = "url", html: str = "html",
-                threshold: float = 1.0, steps: int = 12) -> DataFrame:
+                threshold: float = 1.0) -> DataFrame:
     """``pages`` with the verdict on each URL.
 
     ``rules`` are (host, path, ``allow`` or ``block``); a rule fits the host and
@@ -126,9 +122,8 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str, str]], url: st
     seeds = counts.crossJoin(F.broadcast(total)).select(
         "host", F.coalesce(F.try_divide("allowed", "a"), F.lit(0.0)).alias("trust"),
         F.coalesce(F.try_divide("blocked", "b"), F.lit(0.0)).alias("distrust"))
-    links = host_links(placed.select("host", F.col(f"`{html}`").alias("html"))).unionByName(domain_links(names))
-    links = links.groupBy("source", "target").agg(F.sum("links").alias("links"))
-    scores = spread(links, seeds, steps)
+    links = host_links(placed.select("host", F.col(f"`{html}`").alias("html")))
+    scores = spread(links, seeds)
     known = names.join(ruled, "host", "left").join(scores, "host", "left")
     judged = placed.join(known, "host", "left").withColumn("won", won)
     method = F.when(F.col("distrust") > threshold * F.coalesce("trust", F.lit(0.0)), "block").otherwise("allow")

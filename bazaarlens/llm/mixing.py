@@ -57,6 +57,7 @@ def balance(counts: DataFrame, sizes: np.ndarray, documents: np.ndarray, targets
     """The multiplier of each source, by Newton steps with a bracket; one small aggregation per step.
 
     ``counts`` has ``source_no``, ``size`` and ``n`` (documents of that size).
+    Raises an error if a source still misses its target after ``steps``.
     """
     spark = counts.sparkSession
     mean = np.maximum(sizes / np.maximum(documents, 1), 1.0)
@@ -83,6 +84,8 @@ def balance(counts: DataFrame, sizes: np.ndarray, documents: np.ndarray, targets
             low[k], high[k] = (low[k], tilt[k]) if gap > 0 else (tilt[k], high[k])
             step = tilt[k] - gap / r["slope"] if r["slope"] > 0 else np.nan
             tilt[k] = step if low[k] < step < high[k] else (low[k] + high[k]) / 2
+    if open_.any():
+        raise RuntimeError(f"{int(open_.sum())} sources miss their target after {steps} steps")
     return tilt
 
 

@@ -1,10 +1,10 @@
-"""Groups of texts whose word n-grams overlap, found with a MinHash LSH forest.
+"""Groups of texts whose word n-grams overlap, found with MinHash signatures.
 
 Texts with the same words count once.  Each other text gets a signature of
-minimum hashes, arranged as the paths of several prefix trees.  Two texts become
-candidates where their paths agree on a prefix; the prefix starts at full depth
-and is shortened until texts at the similarity threshold meet in some tree with
-the target recall.  Candidates are then compared exactly.
+minimum hashes in several bands, and texts that agree on a whole band become
+candidates.  The bands are as long as the target recall allows for texts at the
+similarity threshold; this length is the same for all texts, so that none loses
+a link.  Candidates are then compared exactly.
 
 Texts under one tree node are linked to the smallest of them, not to each other,
 so the links grow with the texts.  Exact comparison works on connected

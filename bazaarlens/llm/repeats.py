@@ -214,14 +214,14 @@ def remove_repeats(documents: DataFrame, id_: str = "doc_id", text: str = "text"
     Returns, for each row, its id (a whole number), the remaining ``text`` as bytes (cuts
     may fall inside a character), ``n_bytes``, ``n_removed`` and ``n_spans``.
     Matches are judged on the input and never cross documents.  Null texts stay
-    null and have no bytes; rows without an id are left out of the comparison and of the result;
-    repeated rows with one id do not remove each other.
+    null and have no bytes; rows without an id are left out of the comparison and
+    keep their whole text; repeated rows with one id do not remove each other.
     """
     spark = documents.sparkSession
     ship_package(spark)
     shards = shards or max(8, 2 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = documents.select(F.col(id_).cast("long").alias("id"), F.col(text).cast("binary").alias("text")).where("id is not null")
-    parts = stage(rows.mapInArrow(_pack_texts, "part string, ids binary, sizes binary, body binary"), spark, "text-parts")
+    rows = documents.select(F.col(id_).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
+    parts = stage(rows.where("id is not null").mapInArrow(_pack_texts, "part string, ids binary, sizes binary, body binary"), spark, "text-parts")
     keys = parts.mapInArrow(_send_keys(width, shards), "shard long, part string, keys binary, many binary")
     shared = keys.groupBy("shard").applyInPandas(_shared_keys, "part string, shard int, marks binary")
     marked = parts.join(shared.groupBy("part").agg(F.collect_list(F.struct("shard", "marks")).alias("marks")), "part")
@@ -229,4 +229,7 @@ def remove_repeats(documents: DataFrame, id_: str = "doc_id", text: str = "text"
     found = sent.groupBy("shard").applyInPandas(_match(width), "part string, first binary, last binary")
     spans = stage(found.groupBy("part").agg(F.collect_list(F.struct("first", "last")).alias("spans")), spark, "repeated-spans")
     out = parts.join(spans, "part", "left").mapInArrow(_remove, "id long, text binary, n_bytes long, n_removed long, n_spans long")
+    none = F.lit(0).cast("long")
+    out = out.unionByName(rows.where("id is null").select("id", "text", F.coalesce(F.octet_length("text"), none).cast("long").alias("n_bytes"),
+                                                          none.alias("n_removed"), none.alias("n_spans")))
     return out.withColumnRenamed("id", id_).withColumnRenamed("text", text)

@@ -133,12 +133,13 @@ def fit_linear(matrix: np.ndarray, labels: np.ndarray, penalty: float = 0.1, rou
 
 
 def train(documents: DataFrame, labels: DataFrame, id_: str = "doc_id", max_rows: int = 12_000, max_voters: int = 400,
-          min_documents: int = 5) -> ToxicityModel:
+          min_documents: int = 5, max_features: int = 50_000) -> ToxicityModel:
     """Fit the classifier to the documents that ``labels`` marks as ``toxic`` (1 or 0).
 
     About ``max_rows`` labels are used, chosen by the hash of their id, so the
-    training texts are bounded; null ids, texts and marks are left out.  Without marks of both kinds the model gives
-    every text the share of toxic marks.
+    training texts are bounded; null ids, texts and marks are left out.  Voters are chosen from words and word
+    beginnings in at least ``min_documents`` toxic training texts; if these are more than ``max_features``, the rarest
+    are not considered.  Without marks of both kinds the model gives every text the share of toxic marks.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -155,7 +156,7 @@ def train(documents: DataFrame, labels: DataFrame, id_: str = "doc_id", max_rows
     if not toxic or not clean:
         return nothing
     common = (_document_counts(usable.where("toxic = 1"), None).where(F.col("n") >= min_documents)
-              .orderBy(F.desc("n"), "feature").limit(50_000).toPandas())
+              .orderBy(F.desc("n"), "feature").limit(max_features).toPandas())
     if common.empty:
         return nothing
     known = np.sort(common["feature"].to_numpy(np.int64).view(np.uint64))

@@ -6,7 +6,7 @@ import time
 import numpy as np
 import pytest
 
-from bazaarlens.llm import (decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, repeats, surrogates,
+from bazaarlens.llm import (components, decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, repeats, surrogates,
                             templates, toxicity)
 from bazaarlens.llm.suffix_array import suffix_array
 
@@ -56,6 +56,33 @@ def test_page_rules_and_links(spark):
                    3: ("fan.io", "/x", None, "block"), 4: ("", "", None, "allow"), 5: ("", "", None, "allow")}
 
 
+def test_distrust_passes_a_long_chain_and_spares_parent_domains(spark):
+    chain = [(i, f"http://h{i}.io/", f'<a href="http://h{i + 1}.io/">') for i in range(20)]
+    pages = spark.createDataFrame([*chain, (20, "http://h20.io/", ""), (21, "http://a.site.com/de/x", ""), (22, "http://b.site.com/", ""), (23, "http://site.com/", "")],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.verdict for r in hosts.judge_pages(pages, [("h20.io", "/", "block"), ("site.com", "/de/", "block")]).collect()}
+    assert [got[i] for i in range(24)] == ["block"] * 22 + ["allow"] * 2
+
+
+def test_unsettled_work_is_an_error(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    with pytest.raises(RuntimeError):
+        components.connected_components(links, rounds=1)
+    assert {r["component"] for r in components.connected_components(links).collect()} == {0}
+    sizes = spark.createDataFrame([(0, 3, 5), (0, 40, 5)], "source_no int, size long, n long")
+    with pytest.raises(RuntimeError):
+        mixing.balance(sizes, np.array([215.0]), np.array([10.0]), np.array([300.0]), 2, steps=1)
+
+
+def test_rows_without_an_id_count(spark):
+    passage = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(70))
+    rows = spark.createDataFrame([(1, passage), (None, passage), (None, None)], "doc_id long, text string")
+    got = {(r.doc_id, r.text and bytes(r.text), r.n_bytes, r.n_removed) for r in repeats.remove_repeats(rows).collect()}
+    assert got == {(1, passage.encode(), 70, 0), (None, passage.encode(), 70, 0), (None, None, 0, 0)}
+    found = decontaminate.find_passages(documents(spark, ["a short item"]), spark.createDataFrame([(None, "short item")], "item_id long, text string"))
+    assert by_id(found, "n_hit", "items") == {0: (2, [])}
+
+
 def test_surrogates_keep_kind_and_identity(spark):
     # invented persons and numbers
     docs = documents(spark, ["Mr. John Smith, a.b@corp.org, 4111111111111111", "Mr. Smith at a.b@corp.org or +1 (212) 555-0101", None, "", "no data 12"])
