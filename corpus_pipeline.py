@@ -8,13 +8,27 @@ costs at most one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaarlens.llm import decontaminate, mixing, near_duplicates, templates, toxicity
 from bazaarlens.session import stage
 
 
+_READ = ("doc_id", "source", "text")  # by the operators
+
+
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no operator reads in one, so that none has the name of a result."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in _READ]
+    return docs.select(*_READ, F.struct(F.lit(0).alias("_"), *others).alias("_others"))
+
+
+def _back(docs: DataFrame, *without: str) -> list[Column]:
+    """The columns of ``docs``, taken from what ``_apart`` made of it."""
+    return [F.col(c if c in _READ else f"_others.`{c}`").alias(c) for c in docs.columns if c.lower() not in without]
+
+
 def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
     """``result`` with the columns of ``docs``, the text length up to date."""
     if "n_chars" in docs.columns:
@@ -25,7 +39,7 @@ def _like(result: DataFrame, docs: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, fitted to the folder's labels, finds toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_texts(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score_texts(_apart(docs), model).where("score < 0.5").select(*_back(docs))
 
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,14 +60,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = decontaminate.find_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where("n_hit = 0").select(*docs.columns)
+    found = decontaminate.find_passages(_apart(docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.where("n_hit = 0").select(*_back(docs))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source supplies its share of words; ``copy`` counts from 1."""
-    mixed = mixing.mix_sources(docs).where("copies > 0")
-    return mixed.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    """Repeat or leave out documents so that each source supplies its share of words; ``copy`` counts from 1 and replaces a column of that name."""
+    mixed = mixing.mix_sources(_apart(docs)).where("copies > 0")
+    return mixed.select(*_back(docs, "copy"), F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
 
 
 STAGES = [
