@@ -194,6 +194,17 @@ def test_suffixes_sort_to_the_given_depth():
         assert sorted(order) == list(range(n)) and [text.tobytes()[i:i + 50] for i in order] == sorted(text.tobytes()[i:i + 50] for i in order)
 
 
+def test_texts_are_not_shuffled_to_their_repeated_spans(spark):
+    docs = spark.createDataFrame([(1, "a" * 80), (2, "b" + "a" * 80)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = repeats.remove_repeats(docs)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("SortMergeJoin") == 1 and plan.count("Exchange") == 1
+
+
 def test_repeated_passages(spark):
     passage = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(70))
     docs = documents(spark, ["start " + passage, passage + " end", passage[:49], None, "", "start " + passage, "ä" * 60])
