@@ -96,8 +96,8 @@ def refresh_product_reports(spark: SparkSession, folder: str, out_dir: str | Non
     crawled = stage(feeds.read_product_reviews(pages), spark, "crawled_reviews")
     renewed = stage(crawled.select("product_id").distinct(), spark, "crawled_products")
     if entities.last_change(spark, reviews_dir) is None:
-        stored = read_table(spark, folder, PRODUCT_REVIEWS).select(*feeds.PRODUCT_REVIEW_COLUMNS).distinct()
-        entities.write_base(split_by_key(stored, "product_id"), reviews_dir, 0)
+        stored = read_table(spark, folder, PRODUCT_REVIEWS).select(*feeds.PRODUCT_REVIEW_COLUMNS)
+        entities.write_base(split_by_key(stored, "product_id", distinct=True), reviews_dir, 0)
     number = entities.last_change(spark, reviews_dir) + 1
     entities.write_change_set(crawled, renewed, "product_id", reviews_dir, number)
     merged = entities.read_entities(spark, reviews_dir, "product_id")
