@@ -82,12 +82,14 @@ def summarize_reviews(spark: SparkSession, prompts: DataFrame,
     name = name or f"{summarizer.__module__}.{summarizer.__qualname__}"
     run_id = uuid.uuid4().hex
     ship_package(spark)
-    keyed = stage(prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash")), spark, "prompts")
-    asked = keyed.select("prompt_hash", "prompt").dropDuplicates(["prompt_hash"])
-    pending = stage(asked.join(kept_answers(spark, store, name), "prompt_hash", "left_anti"), spark, "pending-prompts")
+    keyed = stage(prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"), F.monotonically_increasing_id().alias("_row")), spark, "prompts")
+    # hashes tell what to ask, so the prompts themselves are not de-duplicated, written again and compared
+    asked = keyed.groupBy("prompt_hash").agg(F.min("_row").alias("_row"))
+    pending = stage(asked.join(kept_answers(spark, store, name), "prompt_hash", "left_anti").select("_row"), spark, "pending-prompts")
     tasks = -(-pending.count() // batch_prompts)
     if tasks:
-        answers = pending.repartition(tasks).mapInPandas(_answer(summarizer, name, run_id), ANSWER_SCHEMA)
+        texts = keyed.select("_row", "prompt_hash", "prompt").join(pending, "_row", "left_semi").drop("_row")
+        answers = texts.repartition(tasks).mapInPandas(_answer(summarizer, name, run_id), ANSWER_SCHEMA)
         # this version of the commit protocol moves a task's file into place when the task ends, not when the job does
         answers.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("append").parquet(store)
     failures = spark.read.schema(ANSWER_SCHEMA).parquet(store).where((F.col("run") == run_id) & F.col("error").isNotNull()) if tasks else (
