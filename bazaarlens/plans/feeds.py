@@ -3,12 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bazaarlens.operators.common import PRODUCT_SLOT
 from bazaarlens.sources import feeds
 from bazaarlens.sources.storage import split_by_key, write_snapshot
 from bazaarlens.sources.tables import FEED_PAGES, PRODUCT_REVIEWS, read_table
 
 
+# Stored reviews that one task compares with each other.
+TASK_ROWS = 50_000
+
+
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FEED_PAGES)
 
@@ -64,13 +70,16 @@ def recrawl_plan(spark: SparkSession, folder: str) -> DataFrame:
 def merge_reviews(stored: DataFrame, crawled: DataFrame) -> DataFrame:
     """Replace re-crawled products whole: new rows, plus stored products the crawl lacks.
 
-    The crawl's product keys are distinct product ids, joined with a
-    left-anti join (broadcast at runtime by adaptive execution when small).
+    The crawl's product keys are distinct product ids (broadcast at runtime by
+    adaptive execution when small).  Copies of slots go first, as this spreads
+    a hot product over all tasks, while a join on the product gathers it in
+    one.  An anti-join would be moved below that step, an outer join is not.
+    The number of tasks follows the number of stored rows.
     """
     columns = list(feeds.PRODUCT_REVIEW_COLUMNS)
-    crawled_products = crawled.select("product_id").distinct()
-    kept = (stored.join(crawled_products, "product_id", "left_anti")
-                  .select(*columns).distinct())
+    crawled_products = crawled.select("product_id").distinct().withColumn("_crawled", F.lit(True))
+    tasks = stored.count() // TASK_ROWS + 1
+    kept = stored.select(*columns).repartition(tasks, *PRODUCT_SLOT).distinct().join(crawled_products, "product_id", "left").where("_crawled IS NULL").select(*columns)
     return crawled.select(*columns).unionByName(kept)
 
 
