@@ -24,6 +24,11 @@ def test_words_are_counted_before_their_only_shuffle(spark):
     assert [(r.word, r.occurrences) for r in top.where("rank = 1").collect()] == [("iyi", 2)]
 
 
+def test_words_by_rate_are_counted_before_their_only_shuffle(spark):
+    tokens = spark.createDataFrame([("p", 5, 0, 0, 3, "iyi")], "product_id string, rate int, page int, pos int, token_pos int, word string")
+    assert _plan(words.top_words(tokens, ["product_id", "rate"])).count("Exchange") == 3
+
+
 def test_a_chosen_comment_travels_in_one_row(spark):
     tail = spark.createDataFrame([(b"f", "p", 1, 0, 0), (b"f", "p", 2, 0, 1)], "filter_id binary, product_id string, tail_rank int, page int, pos int")
     comments = spark.createDataFrame([("p", 0, 0, "Kargo hızlı, kargo iyi."), ("p", 0, 1, "iyi ben 5 kargo")], f"{SLOT}, comment string")
