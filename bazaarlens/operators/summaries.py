@@ -82,7 +82,7 @@ def summarize_reviews(spark: SparkSession, prompts: DataFrame,
     name = name or f"{summarizer.__module__}.{summarizer.__qualname__}"
     run_id = uuid.uuid4().hex
     ship_package(spark)
-    keyed = stage(prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"), F.monotonically_increasing_id().alias("_row")), spark, "prompts")
+    keyed = stage(prompts.select(key, "prompt", F.sha2("prompt", 256).alias("prompt_hash"), F.monotonically_increasing_id().alias("_row")), spark, "prompts", "zstd")
     # hashes tell what to ask, so the prompts themselves are not de-duplicated, written again and compared
     asked = keyed.groupBy("prompt_hash").agg(F.min("_row").alias("_row"))
     pending = stage(asked.join(kept_answers(spark, store, name), "prompt_hash", "left_anti").select("_row"), spark, "pending-prompts")

@@ -26,7 +26,7 @@ def answer_requests(requests: DataFrame, reviews: DataFrame, summarizer: Callabl
 
     Requests without chosen reviews have no prompt, and get neither a summary nor an error.
     """
-    report = stage(filtered_product_report_tables(requests, reviews)["filtered_product_report"], requests.sparkSession, "request-reports")
+    report = stage(filtered_product_report_tables(requests, reviews)["filtered_product_report"], requests.sparkSession, "request-reports", "zstd")
     prompts = report.where("prompt IS NOT NULL").select("request_id", "prompt")
     answers = summarize_reviews(requests.sparkSession, prompts, summarizer, store=store, key="request_id")
     return report.drop("prompt").join(answers, "request_id", "left")
