@@ -88,8 +88,9 @@ def summarize_reviews(spark: SparkSession, prompts: DataFrame,
     pending = stage(asked.join(kept_answers(spark, store, name), "prompt_hash", "left_anti").select("_row"), spark, "pending-prompts")
     tasks = -(-pending.count() // batch_prompts)
     if tasks:
-        texts = keyed.select("_row", "prompt_hash", "prompt").join(pending, "_row", "left_semi").drop("_row")
-        answers = texts.repartition(tasks).mapInPandas(_answer(summarizer, name, run_id), ANSWER_SCHEMA)
+        texts = keyed.select("_row", "prompt_hash", "prompt").join(pending, "_row", "left_semi")
+        # ranges of row numbers give every task as many prompts
+        answers = texts.repartitionByRange(tasks, "_row").drop("_row").mapInPandas(_answer(summarizer, name, run_id), ANSWER_SCHEMA)
         # this version of the commit protocol moves a task's file into place when the task ends, not when the job does
         answers.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2").mode("append").parquet(store)
     failures = spark.read.schema(ANSWER_SCHEMA).parquet(store).where((F.col("run") == run_id) & F.col("error").isNotNull()) if tasks else (
