@@ -127,6 +127,24 @@ def test_month_count_stream_counts_late_and_repeated_rows_once(spark):
     assert got == [("p1", 1, "Ocak", 2), ("p1", 2, "Şubat", 1)]
 
 
+@pytest.mark.parametrize("key", ["product_id", "store_id"])
+def test_month_count_stream_keeps_no_row_per_slot(spark, key):
+    base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
+    start, time, first, late = {
+        "product_id": (counts.start_product_month_counts, "comment_date string", "2023-01-05", "2023-02-05"),
+        "store_id": (counts.start_seller_month_counts, "creation_ms long", 1672900000000, 1675600000000),
+    }[key]
+    schema = f"{key} string, page int, pos int, {time}"
+    arrivals = [[("a", 0, i, first) for i in range(100)], [("a", 0, i, first) for i in range(90, 110)] + [("b", 0, 0, late)], [("a", 1, 0, late)]]
+    for rows in arrivals:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/src")
+        start(spark, f"{base}/src", schema, f"{base}/out", f"{base}/ck", available_now=True, compact_every=2).awaitTermination()
+    got = sorted(map(tuple, counts.read_month_counts(spark, f"{base}/out", key).collect()))
+    assert got == [("a", 1, "Ocak", 110), ("a", 2, "Şubat", 1), ("b", 2, "Şubat", 1)]
+    assert not os.path.exists(f"{base}/ck/state")
+    assert spark.read.parquet(f"{base}/out/slots_base").count() == 3
+
+
 def test_registry_stream_orders_by_submission_time(spark):
     base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
     src = f"{base}/src"
