@@ -8,25 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.operators import reviews, summaries, words
+from bazaarlens.operators.common import PRODUCT_SLOT, slots_by_page
 from bazaarlens.plans.products import TEXT_COLUMNS, product_slots
 from bazaarlens.session import stage
 from bazaarlens.sources import feeds
-from bazaarlens.sources.tables import FEED_PAGES, read_table
+from bazaarlens.sources.tables import FEED_PAGES, PRODUCT_REVIEWS, read_table
+
+
+def _comments(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per review slot with its comment and rating, dealt out for counting words."""
+    return slots_by_page(read_table(spark, folder, PRODUCT_REVIEWS), PRODUCT_SLOT, TEXT_COLUMNS)
 
 
 def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Every kept word of every review with its position."""
-    return words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS))
+    return words.review_tokens(_comments(spark, folder))
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each word in each product's reviews."""
-    return words.word_counts(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
+    return words.word_counts(words.review_tokens(_comments(spark, folder)))
 
 
 def top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of every product."""
-    return words.top_words(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
+    return words.top_words(words.review_tokens(_comments(spark, folder)))
 
 
 def tail_top_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +48,7 @@ def summary_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def issues_needing_action(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent words of every product's one- and two-star reviews."""
-    low = product_slots(spark, folder, TEXT_COLUMNS).where(F.col("rate").isin(1, 2))
+    low = _comments(spark, folder).where(F.col("rate").isin(1, 2))
     counts = low.groupBy("product_id").agg(F.count("*").alias("low_reviews"))
     top = words.top_words(words.review_tokens(low))
     return top.join(counts, "product_id").select("product_id", "rank", "word", "occurrences",
@@ -51,19 +57,19 @@ def issues_needing_action(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_words_by_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words per product and star rating."""
-    rated = product_slots(spark, folder, TEXT_COLUMNS).where(F.col("rate").isNotNull())
+    rated = _comments(spark, folder).where(F.col("rate").isNotNull())
     tokens = words.review_tokens(rated, carry=["rate"])
     return words.top_words(tokens, group=["product_id", "rate"])
 
 
 def marketplace_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """The hundred most frequent words of the whole marketplace."""
-    return words.marketplace_top_words(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
+    return words.marketplace_top_words(words.review_tokens(_comments(spark, folder)))
 
 
 def approx_marketplace_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """Heavy-hitter words of the whole marketplace from bounded per-task sketches."""
-    return words.approx_heavy_hitters(words.review_tokens(product_slots(spark, folder, TEXT_COLUMNS)))
+    return words.approx_heavy_hitters(words.review_tokens(_comments(spark, folder)))
 
 
 def summarize_reviews(spark: SparkSession, folder: str,
