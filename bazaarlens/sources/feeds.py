@@ -117,13 +117,13 @@ def first_missing_page(pages: DataFrame, *entity: str) -> DataFrame:
 def feed_page_rejects(pages: DataFrame) -> DataFrame:
     """Newest copies that cannot be used: an error status, or a 200 body that is not JSON.
 
-    Pages after a feed's stop are included; older copies never are.
+    Pages after a feed's stop are included; older copies never are.  Bodies
+    are judged where they are read and not shuffled.
     """
-    latest = latest_pages(pages)
     reason = (F.when(F.col("status") != 200, F.lit("status"))
                .when(~is_complete_json("body"), F.lit("unparsable")))
-    return (latest.select("fetch_id", "feed", "entity_id", "page", "status", reason.alias("reason"))
-                  .where(F.col("reason").isNotNull()))
+    judged = pages.select("fetch_id", "feed", "entity_id", "page", "status", "fetched_at", reason.alias("reason"))
+    return latest_pages(judged).where(F.col("reason").isNotNull()).drop("fetched_at")
 
 
 def _page_state() -> Column:
