@@ -1,8 +1,10 @@
 """How often rows are shuffled, and how they are spread, whatever the size of the tables."""
 
-from bazaarlens.operators import requests, summaries, words
-from bazaarlens.plans import feeds, products
-from bazaarlens.sources.feeds import PRODUCT_REVIEW_COLUMNS
+from pyspark.sql import functions as F
+
+from bazaarlens.operators import common, requests, summaries, words
+from bazaarlens.plans import feeds, products, words as word_jobs
+from bazaarlens.sources.feeds import PRODUCT_REVIEW_COLUMNS, feed_page_rejects
 from bazaarlens.sources.storage import split_by_key
 
 SLOT = "product_id string, page int, pos int"
@@ -67,3 +69,26 @@ def test_prompts_are_written_once(spark, tmp_path, monkeypatch):
     got = summaries.summarize_reviews(spark, prompts, summaries.central_sentence, store=str(tmp_path / "answers"))
     assert {r.product_id: r.summary for r in got.collect()} == {"p": "x", "q": "x", "r": "y"}
     assert sum("prompt" in columns for columns in held) == 1
+
+
+def test_tasks_that_split_comments_grow_in_number_with_the_table(spark, tmp_path, monkeypatch):
+    rows = [("p", i // 20, i % 20, i, "", 5, "iyi kargo", "s") for i in range(4000)]
+    _reviews(spark, rows + rows[:50]).write.parquet(str(tmp_path / "product_reviews.parquet"))
+    monkeypatch.setattr(common, "TASK_SLOTS", 50)
+    tokens = word_jobs.review_tokens(spark, str(tmp_path))
+    assert tokens.rdd.getNumPartitions() == 82 and tokens.count() == 8000
+
+
+def test_words_of_neighbouring_pages_are_counted_in_one_task(spark, tmp_path):
+    _reviews(spark, [("p", i // 20, i % 20, i, "", 5, "iyi kargo", "s") for i in range(1000)]).write.parquet(str(tmp_path / "product_reviews.parquet"))
+    slots = common.slots_by_page(spark.read.parquet(str(tmp_path / "product_reviews.parquet")), common.PRODUCT_SLOT, ("comment", "rate"))
+    assert slots.select(F.spark_partition_id()).distinct().count() == 1 and slots.count() == 1000
+
+
+def test_bodies_of_rejected_pages_are_not_shuffled(spark):
+    pages = spark.createDataFrame([(1, "product_reviews", "p", 0, 200, 1, "[]"), (2, "product_reviews", "p", 0, 200, 2, "[")],
+                                  "fetch_id long, feed string, entity_id string, page int, status int, fetched_at long, body string")
+    rejects = feed_page_rejects(pages)
+    plan = _plan(rejects)
+    assert "body" not in plan[:plan.index("Exchange")]
+    assert [tuple(r) for r in rejects.collect()] == [(2, "product_reviews", "p", 0, 200, "unparsable")]
