@@ -214,6 +214,14 @@ def test_repeated_passages(spark):
     assert hashlib.sha256(got[0][0]).digest() == hashlib.sha256(("start " + passage).encode()).digest()
 
 
+def test_sequences_are_exchanged_by_their_parts(spark, monkeypatch):
+    plans, plain = [], language_model.stage
+    monkeypatch.setattr(language_model, "stage", lambda df, session, name: plans.append((name, df._jdf.queryExecution().executedPlan().toString())) or plain(df, session, name))
+    _, tree, *_ = language_model.grow_tree(spark.createDataFrame([("a b c d",)] * 30 + [("c b a",)] * 30, "text string").selectExpr("cast(text as binary) as text"))
+    counted = [plan for name, plan in plans if name == "sequences"]
+    assert len(counted) == 3 and all("hashpartitioning(context" in plan for plan in counted[1:]) and tree.count() > 0
+
+
 def test_language_model_base_and_gain(spark):
     docs = documents(spark, ["the same old line"] * 40 + [f"x{i} y{i}" for i in range(20)] + [None, "unseen the"])
     got = by_id(language_model.score_texts(docs.selectExpr("*", "doc_id < 60 as train"), "train"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
