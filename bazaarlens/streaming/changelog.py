@@ -3,7 +3,8 @@
 Each micro-batch writes its changed rows into its own ``batch_id=N`` folder
 (overwritten when the batch is replayed after a restart, so a replay never
 duplicates anything).  The current table keeps, per key, the row of the
-highest batch id, computed with ``max_by`` (partial aggregation, no sort).
+highest batch id, computed with ``max_by`` (partial aggregation, without a
+sort if there is a single number to keep).
 """
 
 from __future__ import annotations
@@ -29,5 +30,7 @@ def read_current(spark: SparkSession, path: str, key: Sequence[str]) -> DataFram
         return None
     log = spark.read.parquet(path)
     values = [c for c in log.columns if c not in set(key) | {"batch_id"}]
+    if len(values) == 1:
+        return log.groupBy(*key).agg(F.max_by(values[0], "batch_id").alias(values[0]))
     latest = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*key).agg(latest.alias("_v")).select(*key, *[f"_v.{c}" for c in values])

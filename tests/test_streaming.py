@@ -13,7 +13,7 @@ from bazaarlens.operators import registry as registry_ops
 from bazaarlens.operators import reviews
 from bazaarlens.operators.common import distinct_slots
 from bazaarlens.sources import feeds
-from bazaarlens.streaming import counts, pages, registry
+from bazaarlens.streaming import changelog, counts, pages, registry
 from helpers import PAGE_SCHEMA, REVIEW_SCHEMA
 
 T0 = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -127,6 +127,15 @@ def test_month_count_stream_counts_late_and_repeated_rows_once(spark):
     assert got == [("p1", 1, "Ocak", 2), ("p1", 2, "Şubat", 1)]
 
 
+def test_current_counts_are_read_without_a_sort(spark):
+    folder = f"{tempfile.mkdtemp(prefix='bazaarlens-stream-test-')}/log"
+    for batch_id, rows in enumerate([[("a", 1, 5), ("b", 1, 2)], [("a", 1, 7), ("b", 1, None)]]):
+        changelog.write_changes(spark.createDataFrame(rows, "key string, month int, n long"), folder, batch_id)
+    current = changelog.read_current(spark, folder, ["key", "month"])
+    assert "SortAggregate" not in current._jdf.queryExecution().toString()
+    assert sorted(map(tuple, current.collect())) == [("a", 1, 7), ("b", 1, None)]
+
+
 @pytest.mark.parametrize("key", ["product_id", "store_id"])
 def test_month_count_stream_keeps_no_row_per_slot(spark, key):
     base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
