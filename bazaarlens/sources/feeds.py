@@ -82,15 +82,20 @@ SELLER_REVIEW_COLUMNS = ("store_id", "page", "pos", "review_id", "creation_ms",
                          "seller_rate", "cargo_rate", "comment")
 
 
-def latest_pages(pages: DataFrame, feed: str | None = None) -> DataFrame:
+#: What tells saved pages and their copies apart.
+PAGE_HEAD = ("fetch_id", "feed", "entity_id", "page", "status", "fetched_at")
+
+
+def latest_pages(pages: DataFrame, feed: str | None = None, dealt_by: str | None = None) -> DataFrame:
     """The newest saved copy of every (feed, entity, page).
 
     Partitioned on the page key, so copies meet in one task and a busy entity
-    spreads over many.
+    spreads over many.  Pages already partitioned by the column ``dealt_by``,
+    one value per entity, stay where they are.
     """
     if feed is not None:
         pages = pages.where(F.col("feed") == feed)
-    w = Window.partitionBy("feed", "entity_id", "page").orderBy(
+    w = Window.partitionBy(*([dealt_by] if dealt_by else []), "feed", "entity_id", "page").orderBy(
         F.col("fetched_at").desc(), F.col("fetch_id").desc())
     return (pages.withColumn("_copy", F.row_number().over(w))
                  .where(F.col("_copy") == 1).drop("_copy"))
@@ -120,10 +125,23 @@ def feed_page_rejects(pages: DataFrame) -> DataFrame:
     Pages after a feed's stop are included; older copies never are.  Bodies
     are judged where they are read and not shuffled.
     """
-    reason = (F.when(F.col("status") != 200, F.lit("status"))
-               .when(~is_complete_json("body"), F.lit("unparsable")))
-    judged = pages.select("fetch_id", "feed", "entity_id", "page", "status", "fetched_at", reason.alias("reason"))
-    return latest_pages(judged).where(F.col("reason").isNotNull()).drop("fetched_at")
+    judged = pages.select(*PAGE_HEAD, _reject_reason(is_complete_json("body")).alias("reason"))
+    return rejected(latest_pages(judged))
+
+
+def _reject_reason(valid: Column) -> Column:
+    return F.when(F.col("status") != 200, F.lit("status")).when(~valid, F.lit("unparsable"))
+
+
+def rejected(latest: DataFrame) -> DataFrame:
+    """The unusable ones among the newest copies of judged or parsed pages."""
+    return latest.where(F.col("reason").isNotNull()).select("fetch_id", "feed", "entity_id", "page", "status", "reason")
+
+
+def _parsed_once(pages: DataFrame) -> DataFrame:
+    """``pages`` with the parsed body (``_parsed``) and whether it is complete JSON (``_valid``)."""
+    return (pages.withColumn("_parsed", parse_body("body"))
+                 .withColumn("_valid", is_complete_json("body", F.col("_parsed"))))
 
 
 def _page_state() -> Column:
@@ -170,18 +188,12 @@ def recrawl_plan(pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- product reviews
 
-def _product_pages(pages: DataFrame) -> DataFrame:
-    return stage(_parse_product_pages(pages), pages.sparkSession, "product_pages")
-
-
-def _parse_product_pages(pages: DataFrame) -> DataFrame:
-    latest = latest_pages(pages, PRODUCT_FEED)
-    parsed = parse_body("body")
+def parse_product_pages(pages: DataFrame) -> DataFrame:
+    """Every saved page with its review objects (``content``) instead of its body, and why it is unusable (``reason``)."""
     content_type = PRODUCT_PAGE_SCHEMA["result"].dataType["productReviews"].dataType["content"].dataType
-    content = F.try_variant_get(parsed, "$[0].result.productReviews.content", content_type.simpleString())
-    return latest.select(
-        F.col("entity_id").alias("product_id"), "page",
-        F.when(is_complete_json("body", parsed), content).alias("content"))
+    content = F.try_variant_get("_parsed", "$[0].result.productReviews.content", content_type.simpleString())
+    return _parsed_once(pages).select(
+        *PAGE_HEAD, _reject_reason(F.col("_valid")).alias("reason"), F.when(F.col("_valid"), content).alias("content"))
 
 
 def read_product_reviews(pages: DataFrame) -> DataFrame:
@@ -192,7 +204,13 @@ def read_product_reviews(pages: DataFrame) -> DataFrame:
     ``result.productReviews.content`` array; HTTP status is ignored.  Repeats
     across pages stay separate rows and text is kept exactly as sent.
     """
-    parsed = _product_pages(pages)
+    parsed = parse_product_pages(latest_pages(pages, PRODUCT_FEED)).select("entity_id", "page", "content")
+    return product_reviews_on(stage(parsed, pages.sparkSession, "product_pages"))
+
+
+def product_reviews_on(latest: DataFrame) -> DataFrame:
+    """The rows of ``read_product_reviews`` from the newest copies of parsed pages, which are read more than once."""
+    parsed = latest.select(F.col("entity_id").alias("product_id"), "page", "content")
     usable = parsed.where(F.col("content").isNotNull() & (F.size("content") > 0))
     stops = first_missing_page(usable.withColumnRenamed("product_id", "entity_id")) \
         .withColumnRenamed("entity_id", "product_id")
@@ -271,21 +289,20 @@ def ingest_store_listings(pages: DataFrame, base_url: str = SITE_ORIGIN) -> Data
 
 # ---------------------------------------------------------------- seller reviews
 
-def _seller_pages(pages: DataFrame) -> DataFrame:
-    return stage(_parse_seller_pages(pages), pages.sparkSession, "seller_pages")
+def parse_seller_pages(pages: DataFrame) -> DataFrame:
+    """Every saved page with its reviews (``content``) and page count instead of its body, and why it is unusable (``reason``)."""
+    reviews_type = SELLER_PAGE_SCHEMA["sellerReviews"].dataType.simpleString()
+    section = F.try_variant_get("_parsed", "$[0].sellerReviews", reviews_type)
+    ok, found = F.col("_ok"), F.col("_section")
+    return (_parsed_once(pages).withColumn("_ok", (F.col("status") == 200) & F.col("_valid"))
+            .withColumn("_section", F.when(ok, section))
+            .select(*PAGE_HEAD, _reject_reason(F.col("_valid")).alias("reason"), "_ok", found["content"].alias("content"),
+                    F.when(ok, F.coalesce(found["totalPages"], F.lit(0))).alias("_total_pages")))
 
 
-def _parse_seller_pages(pages: DataFrame) -> DataFrame:
-    latest = latest_pages(pages, SELLER_FEED)
-    parsed = parse_body("body")
-    reviews_type = SELLER_PAGE_SCHEMA["sellerReviews"].dataType.simpleString()
-    section = F.try_variant_get(parsed, "$[0].sellerReviews", reviews_type)
-    ok = (F.col("status") == 200) & is_complete_json("body", parsed)
-    return latest.select(
-        F.col("entity_id").alias("store_id"), "page", "status",
-        ok.alias("_ok"),
-        F.when(ok, section["content"]).alias("content"),
-        F.when(ok, F.coalesce(section["totalPages"], F.lit(0))).alias("_total_pages"))
+def _seller_pages(pages: DataFrame) -> DataFrame:
+    parsed = parse_seller_pages(latest_pages(pages, SELLER_FEED)).select("entity_id", "page", "status", "_ok", "content", "_total_pages")
+    return stage(parsed, pages.sparkSession, "seller_pages").withColumnRenamed("entity_id", "store_id")
 
 
 def _seller_last_pages(parsed: DataFrame) -> DataFrame:
@@ -318,7 +335,10 @@ def read_seller_reviews(pages: DataFrame) -> DataFrame:
     ``totalPages > p + 1`` (0 when missing).  A needed page that is absent,
     has a status other than 200 or is not valid JSON fails the store.
     """
-    parsed = _seller_pages(pages)
+    return _seller_slots(_seller_pages(pages))
+
+
+def _seller_slots(parsed: DataFrame) -> DataFrame:
     last = _seller_last_pages(parsed)
     failed = _seller_failures(parsed, last).select("store_id")
     read = (parsed.join(last, "store_id").where(F.col("page") <= F.col("stop_page"))
@@ -331,7 +351,15 @@ def read_seller_reviews(pages: DataFrame) -> DataFrame:
 
 def ingest_seller_reviews(pages: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Seller reviews with seller and shipping votes and local dates; no personal fields."""
-    raw = read_seller_reviews(pages)
+    return _rated(read_seller_reviews(pages), tz)
+
+
+def seller_reviews_on(latest: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The rows of ``ingest_seller_reviews`` from the newest copies of parsed pages, which are read more than once."""
+    return _rated(_seller_slots(latest.withColumnRenamed("entity_id", "store_id")), tz)
+
+
+def _rated(raw: DataFrame, tz: str) -> DataFrame:
     return raw.select(
         "store_id", "page", "pos", "review_id", "creation_ms",
         epoch_ms_to_local_date("creation_ms", tz).alias("review_date"),

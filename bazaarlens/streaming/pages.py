@@ -4,10 +4,11 @@ Pages arrive in any order: late, out of page order, or as newer copies of a
 page already seen (a 200 copy may replace an earlier error).  A product's or
 store's rows depend on all of its newest page copies, so each micro-batch
 
-1. appends its pages to a page log partitioned by ``bucket`` (a hash of the
-   entity id) and ``batch_id``; a replayed batch overwrites its own folder;
+1. parses its pages, once and for all, and appends what they hold to a page log
+   partitioned by ``bucket`` (a hash of the entity id) and ``batch_id``; a
+   replayed batch overwrites its own folder;
 2. reads the logged pages of the products or stores in the batch, and of no
-   others, and runs the same function on them as the batch ingest;
+   others, and applies the same rules to them as the batch ingest;
 3. writes their new rows as a change set of its own, with one marker row per
    product or store, so that one without rows any more loses its old ones.
 
@@ -52,12 +53,6 @@ FEED_PAGE_SCHEMA = T.StructType([
 DEFAULT_BUCKETS = 64
 DEFAULT_COMPACT_EVERY = 10
 
-_LOG_SCHEMA = T.StructType(FEED_PAGE_SCHEMA.fields + [
-    T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
-_SNAPSHOT_SCHEMA = T.StructType(FEED_PAGE_SCHEMA.fields + [
-    T.StructField("bucket", T.IntegerType()), T.StructField("upto", T.LongType())])
-
-
 def _bucket(col: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
@@ -69,53 +64,61 @@ def _any_of(conditions):
     return out
 
 
-def _logged_pages(spark: SparkSession, log_dir: str, snapshot_dir: str, touched: list[int],
+def _with_long(logged: T.StructType, name: str) -> T.StructType:
+    """The log's columns with ``name`` in place of the batch number."""
+    return T.StructType([f for f in logged if f.name != "batch_id"] + [T.StructField(name, T.LongType())])
+
+
+def _logged_pages(spark: SparkSession, schema: T.StructType, log_dir: str, snapshot_dir: str, touched: list[int],
                   batch_id: int) -> DataFrame:
     """Pages of the touched buckets: newest earlier snapshot plus the log batches after it."""
-    points = {}
+    points: dict[int, list[int]] = {}  # buckets by their newest snapshot
     for b in touched:
         earlier = [u for u in partition_values(spark, f"{snapshot_dir}/bucket={b}", "upto") if u < batch_id]
-        if earlier:
-            points[b] = max(earlier)
+        points.setdefault(max(earlier, default=-1), []).append(b)
     bucket, batch = F.col("bucket"), F.col("batch_id")
-    logged = (spark.read.schema(_LOG_SCHEMA).parquet(log_dir)
-                   .where(_any_of([(bucket == b) & (batch > points.get(b, -1)) for b in touched]))
+    logged = (spark.read.schema(schema).parquet(log_dir)
+                   .where(_any_of([bucket.isin(of) & (batch > u) for u, of in points.items()]))
                    .drop("batch_id"))
-    if not points:
+    if points.keys() == {-1}:
         return logged
-    snapshots = (spark.read.schema(_SNAPSHOT_SCHEMA).parquet(snapshot_dir)
-                      .where(_any_of([(bucket == b) & (F.col("upto") == u) for b, u in points.items()]))
+    snapshots = (spark.read.schema(_with_long(schema, "upto")).parquet(snapshot_dir)
+                      .where(_any_of([bucket.isin(of) & (F.col("upto") == u) for u, of in points.items() if u >= 0]))
                       .drop("upto"))
     return logged.unionByName(snapshots)
 
 
-def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, out_dir: str,
-                  buckets: int, compact_every: int):
+def _without_buyers(pages: DataFrame) -> DataFrame:
+    return pages.withColumn("body", without_fields("body", "userFullName", "shipmentNumber"))
+
+
+def _ingest_batch(feed: str, parse: Callable[[DataFrame], DataFrame], job: Callable[[DataFrame], DataFrame], key: str,
+                  out_dir: str, buckets: int, compact_every: int):
     log_dir = f"{out_dir}/page_log"
     snapshot_dir = f"{out_dir}/page_snapshots"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         # names and shipment numbers of buyers are never written, not even to the log
-        pages = (batch.where(F.col("feed") == feed)
-                      .withColumn("body", without_fields("body", "userFullName", "shipmentNumber"))
-                      .withColumn("bucket", _bucket("entity_id", buckets))
-                      .withColumn("batch_id", F.lit(batch_id).cast("long")))
+        pages = (parse(batch.where(F.col("feed") == feed))
+                 .withColumn("bucket", _bucket("entity_id", buckets))
+                 .withColumn("batch_id", F.lit(batch_id).cast("long")))
         (pages.repartition("bucket").sortWithinPartitions("bucket", "entity_id").write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy("bucket", "batch_id").parquet(log_dir))
-        arrived = spark.read.schema(_LOG_SCHEMA).parquet(log_dir).where(F.col("batch_id") == batch_id)
+        arrived = spark.read.schema(pages.schema).parquet(log_dir).where(F.col("batch_id") == batch_id)
         touched = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         if not touched:
             return
         changed = stage(arrived.select("entity_id").distinct(), spark, "changed-entities")
-        logged = _logged_pages(spark, log_dir, snapshot_dir, touched, batch_id)
+        logged = _logged_pages(spark, pages.schema, log_dir, snapshot_dir, touched, batch_id)
         own_pages = keep_wanted(logged, changed, ["entity_id"]).join(changed, "entity_id", "left_semi").drop("bucket")
-        write_change_set(job(own_pages), changed.withColumnRenamed("entity_id", key), key, f"{out_dir}/table", batch_id)
-        write_change_set(feeds.feed_page_rejects(own_pages), changed, "entity_id", f"{out_dir}/rejects", batch_id)
+        latest = stage(feeds.latest_pages(own_pages), spark, "latest-pages")
+        write_change_set(job(latest), changed.withColumnRenamed("entity_id", key), key, f"{out_dir}/table", batch_id)
+        write_change_set(feeds.rejected(latest), changed, "entity_id", f"{out_dir}/rejects", batch_id)
         if compact_every and batch_id % compact_every == compact_every - 1:
-            (feeds.latest_pages(logged).withColumn("upto", F.lit(batch_id).cast("long"))
-                  .repartition("bucket").sortWithinPartitions("bucket", "entity_id").write.mode("overwrite")
+            (feeds.latest_pages(logged.repartition("bucket"), dealt_by="bucket").withColumn("upto", F.lit(batch_id).cast("long"))
+                  .sortWithinPartitions("bucket", "entity_id").write.mode("overwrite")
                   .option("partitionOverwriteMode", "dynamic")
                   .partitionBy("bucket", "upto").parquet(snapshot_dir))
             write_base(read_ingested(spark, out_dir, key), f"{out_dir}/table", batch_id)
@@ -125,10 +128,10 @@ def _ingest_batch(feed: str, job: Callable[[DataFrame], DataFrame], key: str, ou
 
 
 def _start(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, feed: str,
-           job: Callable[[DataFrame], DataFrame], key: str, buckets: int,
+           parse: Callable[[DataFrame], DataFrame], job: Callable[[DataFrame], DataFrame], key: str, buckets: int,
            max_files_per_trigger: int | None, available_now: bool,
            compact_every: int) -> StreamingQuery:
-    ingest = _ingest_batch(feed, job, key, out_dir.rstrip("/"), buckets, compact_every)
+    ingest = _ingest_batch(feed, parse, job, key, out_dir.rstrip("/"), buckets, compact_every)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         with temporary_stages(batch.sparkSession):
@@ -152,7 +155,7 @@ def start_product_review_ingest(spark: SparkSession, source_dir: str, out_dir: s
                                 compact_every: int = DEFAULT_COMPACT_EVERY) -> StreamingQuery:
     """Keep the table that ``read_ingested`` reads equal to the batch product review ingest of all pages seen."""
     return _start(spark, source_dir, out_dir, checkpoint_dir, feeds.PRODUCT_FEED,
-                  feeds.read_product_reviews, "product_id", buckets, max_files_per_trigger,
+                  lambda pages: feeds.parse_product_pages(_without_buyers(pages)), feeds.product_reviews_on, "product_id", buckets, max_files_per_trigger,
                   available_now, compact_every)
 
 
@@ -166,7 +169,7 @@ def start_seller_review_ingest(spark: SparkSession, source_dir: str, out_dir: st
     A store that becomes failed under a newer copy loses its rows.
     """
     return _start(spark, source_dir, out_dir, checkpoint_dir, feeds.SELLER_FEED,
-                  feeds.ingest_seller_reviews, "store_id", buckets, max_files_per_trigger,
+                  feeds.parse_seller_pages, feeds.seller_reviews_on, "store_id", buckets, max_files_per_trigger,
                   available_now, compact_every)
 
 

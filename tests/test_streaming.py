@@ -136,6 +136,22 @@ def test_current_counts_are_read_without_a_sort(spark):
     assert sorted(map(tuple, current.collect())) == [("a", 1, 7), ("b", 1, None)]
 
 
+def test_pages_are_logged_parsed_and_without_buyers(spark):
+    base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
+    review = {"id": 1, "rate": 5, "comment": "c", "userFullName": "Made Up", "shipmentNumber": 77}  # invented buyer
+    product = json.dumps({"result": {"productReviews": {"content": [review]}}})
+    seller = json.dumps({"sellerReviews": {"totalPages": 1, "content": [{"creationDate": 1677965400000, "ratings": [], **review}]}})
+    _write_arrivals(spark, f"{base}/src", [[("product_reviews", "p", 0, 200, product), ("seller_reviews", "s", 0, 200, seller),
+                                            ("seller_reviews", "s", 1, 200, '{"userFullName": "Made Up')]])
+    for start, out in ((pages.start_product_review_ingest, "prod"), (pages.start_seller_review_ingest, "sell")):
+        start(spark, f"{base}/src", f"{base}/{out}", f"{base}/{out}_ck", available_now=True).awaitTermination()
+        log = spark.read.parquet(f"{base}/{out}/page_log")
+        assert {"content", "reason"} <= set(log.columns) and "body" not in log.columns
+        assert "Made Up" not in str(log.collect()) and "77" not in str(log.select("content").collect())
+    rejects = pages.read_ingested(spark, f"{base}/sell", "entity_id", table="rejects").collect()
+    assert [(r.entity_id, r.page, r.reason) for r in rejects] == [("s", 1, "unparsable")]
+
+
 @pytest.mark.parametrize("key", ["product_id", "store_id"])
 def test_month_count_stream_keeps_no_row_per_slot(spark, key):
     base = tempfile.mkdtemp(prefix="bazaarlens-stream-test-")
