@@ -50,13 +50,17 @@ def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens:
     """
     spark = lines.sparkSession
     sized = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1)
-    brief = sized.where((F.col("n") < min_tokens) & (F.col("line") != "")).select("row", "at", F.col("line").alias("template"))
-    placed = sized.where(F.col("n") >= min_tokens).withColumn("leaf", _leaf("line", depth))
+    # a line of few tokens is a leaf of its own
+    brief = F.col("n") < min_tokens
+    placed = (sized.where(~brief | (F.col("line") != ""))
+              .withColumn("leaf", F.when(brief, F.xxhash64("line")).otherwise(_leaf("line", depth))))
     # a leaf seen in one document only cannot hold a recurring line; the test needs two numbers per leaf
     shared = stage(placed.groupBy("leaf").agg(F.min("row").alias("a"), F.max("row").alias("b"), F.count("*").alias("lines"))
                    .where((F.col("a") != F.col("b")) & (F.col("lines") >= min_documents)).select("leaf"), spark, "template-leaves")
     # lines are filtered where they are read and never shuffled; a few from other leaves may pass, but recur nowhere
-    kept = stage(keep_wanted(placed, shared, ["leaf"]).select("leaf", "row", "at", _tokens(F.col("line")).alias("tokens")), spark, "template-lines")
+    found = stage(keep_wanted(placed, shared, ["leaf"]).select("leaf", "row", "at", F.when(brief, F.col("line")).alias("brief"),
+                                                               F.when(~brief, _tokens(F.col("line"))).alias("tokens")), spark, "template-lines")
+    kept = found.where(F.col("brief").isNull())
     places = kept.select("leaf", "row", F.posexplode("tokens").alias("place", "token")).where(F.col("token") != FIELD)
     constant = (places.select("leaf", "row", F.xxhash64("place", "token").alias("placed")).distinct()
                 .groupBy("leaf", "placed").agg(F.count("*").alias("documents"))
@@ -65,7 +69,7 @@ def find_templates(lines: DataFrame, depth: int, min_documents: int, min_tokens:
     fixed = F.size(F.filter("template", lambda t: t != FIELD))
     known = stage(kept.join(constant, "leaf").select("row", "at", masked.alias("template"))
                   .where(fixed >= min_constant * F.size("template")).withColumn("template", F.array_join("template", " "))
-                  .unionByName(brief), spark, "line-templates")
+                  .unionByName(found.where(F.col("brief").isNotNull()).select("row", "at", F.col("brief").alias("template"))), spark, "line-templates")
     recurring = (known.select("template", "row").distinct().groupBy("template")
                  .agg(F.count("*").alias("documents"), F.min("row").alias("first")).where(F.col("documents") >= min_documents))
     return stage(known.join(recurring, "template"), spark, "recurring-lines")

@@ -143,6 +143,21 @@ def test_lines_in_just_enough_documents_recur(spark):
     assert sorted(i for i in out if out[i]) == held[1:]
 
 
+def test_short_and_long_lines_are_read_together(spark, monkeypatch):
+    plans = []
+
+    def stage(df, session, name):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return kept(df, session, name)
+
+    kept = templates.stage
+    monkeypatch.setattr(templates, "stage", stage)
+    docs = documents(spark, [f"same line\none two three four five {i}\nown {'x' * i}" for i in range(12)])
+    out = by_id(templates.drop_recurring_lines(docs), "n_dropped")
+    assert out == {i: 2 if i else 0 for i in range(12)}
+    assert sum("posexplode(split(" in plan for plan in plans) == 2  # once to find leaves, once to keep their lines
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = np.random.default_rng(3)
     base = [" ".join(f"w{x}" for x in draw.integers(0, 500, 80)) for _ in range(6)]
