@@ -8,7 +8,7 @@ import pytest
 
 from bazaarlens.llm import (components, decontaminate, hosts, language_model, mixing, near_duplicates, neighbours, repeats, surrogates,
                             templates, toxicity)
-from bazaarlens.llm.suffix_array import suffix_array
+from bazaarlens.llm.suffix_array import new_starts, suffix_array
 
 DOCS = "doc_id long, text string, source string, SIZE int, n_hit string"
 
@@ -209,6 +209,16 @@ def test_suffixes_sort_to_the_given_depth():
         assert sorted(order) == list(range(n)) and [text.tobytes()[i:i + 50] for i in order] == sorted(text.tobytes()[i:i + 50] for i in order)
 
 
+@pytest.mark.parametrize("width", [1, 3, 8, 9, 50])
+def test_sorted_suffixes_are_told_apart_by_their_first_bytes(width):
+    text = np.random.default_rng(5).integers(97, 99, 300).astype(np.uint8)
+    text[100:200] = text[:100]
+    order = suffix_array(text, width)
+    order = order[order + width <= len(text)]
+    starts = [text.tobytes()[i:i + width] for i in order]
+    assert new_starts(text, order, width).tolist() == [i for i, s in enumerate(starts) if not i or s != starts[i - 1]]
+
+
 def test_texts_are_not_shuffled_to_their_repeated_spans(spark):
     docs = spark.createDataFrame([(1, "a" * 80), (2, "b" + "a" * 80)], "doc_id long, text string")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
