@@ -95,7 +95,8 @@ def drop_recurring_lines(documents: DataFrame, id_: str = "doc_id", text: str =
     keepers = found.where("row = first").groupBy("template").agg(F.min("at").alias("kept_at"))
     gone = (found.join(keepers, "template").where("row <> first or at <> kept_at")
             .groupBy(F.col("row").alias("_id")).agg(F.collect_set(F.struct("at", "template")).alias("_gone")))
-    out = base.join(gone, F.col(f"`{id_}`") == F.col("_id"), "left")
+    # files hold each template once, so Spark takes these rows for far smaller than they are and would broadcast them
+    out = base.join(gone.hint("merge"), F.col(f"`{id_}`") == F.col("_id"), "left")
     places = F.transform("_gone", lambda g: g["at"])
     left = F.array_join(F.filter(body, lambda line, i: ~F.array_contains(places, i)), "\n")
     return (out.withColumn("n_lines", F.coalesce(F.when(F.col(text).isNotNull(), F.size(body)), F.lit(0)))

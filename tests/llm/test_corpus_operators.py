@@ -158,6 +158,13 @@ def test_short_and_long_lines_are_read_together(spark, monkeypatch):
     assert sum("posexplode(split(" in plan for plan in plans) == 2  # once to find leaves, once to keep their lines
 
 
+def test_dropped_lines_are_not_broadcast(spark):
+    out = templates.drop_recurring_lines(documents(spark, [f"all of this line recurs here\nown {i}" for i in range(12)]))
+    assert sorted(r["n_dropped"] for r in out.collect()) == [0] + [1] * 11
+    joins = [line for line in out._jdf.queryExecution().executedPlan().toString().splitlines() if "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_near_duplicates_match_brute_force(spark):
     draw = np.random.default_rng(3)
     base = [" ".join(f"w{x}" for x in draw.integers(0, 500, 80)) for _ in range(6)]
