@@ -2,6 +2,7 @@
 
 import hashlib
 import time
+import zlib
 
 import numpy as np
 import pytest
@@ -254,6 +255,14 @@ def test_sequences_are_exchanged_by_their_parts(spark, monkeypatch):
     assert len(counted) == 3 and all("hashpartitioning(context" in plan for plan in counted[1:]) and tree.count() > 0
 
 
+def test_exchanged_hashes_compress():
+    rng = np.random.default_rng(1)
+    hashes, owner = rng.integers(0, 2**64, 50_000, dtype=np.uint64), rng.integers(0, 500, 50_000)
+    rows = list(language_model._deal(hashes, owner, 16))
+    assert sum(len(zlib.compress(bytes(r[c]), 1)) for r in rows for c in ("words", "runs", "docs", "times")) < 8.5 * len(hashes)
+    assert np.array_equal(np.concatenate([language_model._hashes(r["words"]) for r in rows]), np.unique(hashes))
+
+
 def test_language_model_base_and_gain(spark):
     docs = documents(spark, ["the same old line"] * 40 + [f"x{i} y{i}" for i in range(20)] + [None, "unseen the"])
     got = by_id(language_model.score_texts(docs.selectExpr("*", "doc_id < 60 as train"), "train"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
